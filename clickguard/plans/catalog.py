@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickguard import schemas
 from clickguard.operators import catalog
+from clickguard.plans.reference_sql import VALID_ITEMS
 from clickguard.session import work_folder
 from clickguard.sinks.files import load_or_create, read_items_csv, read_json, write_items_csv
 from clickguard.sinks.jdbc import export_items_json
@@ -74,3 +75,32 @@ def split_item_dump(spark: SparkSession, root: str) -> DataFrame:
 def sample_item_ids(spark: SparkSession, root: str) -> DataFrame:
     """A seeded sample of 100 distinct valid item ids in random order."""
     return catalog.sample_item_ids(catalog.valid_items(read_table(spark, root, "catalog_rows")), 100, 7)
+
+
+# Reference SQL of the jobs above, over the tables by name.
+LOAD_ITEM_CATALOG_SQL = f"WITH {VALID_ITEMS} SELECT * FROM valid_items"
+LOAD_OR_BUILD_CATALOG_SQL = LOAD_ITEM_CATALOG_SQL
+WRITE_CATALOG_CSV_SQL = LOAD_ITEM_CATALOG_SQL
+EXPORT_ITEM_CATALOG_SQL = LOAD_ITEM_CATALOG_SQL
+
+REJECTED_CATALOG_ROWS_SQL = """WITH checked AS (
+  SELECT item_id, title, description, category,
+         list_filter([
+           CASE WHEN title IS NULL OR length(rtrim(title)) NOT BETWEEN 1 AND 50 THEN 'title' END,
+           CASE WHEN category IS NULL OR length(rtrim(category)) NOT BETWEEN 1 AND 50 THEN 'category' END,
+           CASE WHEN count(*) OVER (PARTITION BY item_id) > 1 THEN 'repeated_id' END], lambda x: x IS NOT NULL) AS reasons
+  FROM catalog_rows)
+SELECT * FROM checked WHERE len(reasons) > 0"""
+
+RENUMBER_CATALOG_SQL = f"""WITH {VALID_ITEMS}
+SELECT row_number() OVER (ORDER BY item_id) AS new_id, item_id AS old_id, title, description, category
+FROM valid_items"""
+
+# One flat JSON object; RE2 needs no possessive quantifiers to stay linear.
+SPLIT_ITEM_DUMP_SQL = """WITH objects AS (
+  SELECT file_name, unnest(regexp_extract_all(body, '\\{(?:[^{}"]|"(?:[^"\\\\]|\\\\.)*")*\\}')) AS obj FROM item_dump)
+SELECT file_name, CAST(json_extract(obj, '$.item_id') AS BIGINT) AS item_id,
+       json_extract_string(obj, '$.title') AS title,
+       json_extract_string(obj, '$.description') AS description,
+       json_extract_string(obj, '$.category') AS category
+FROM objects"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickguard.operators import detection, parse
 from clickguard.operators.ordering import number_rows
+from clickguard.plans.reference_sql import IP_HOURS, IP_SECONDS, IP_SPANS, PARSED_REVIEWS, PARSED_VIEWS
 from clickguard.session import work_folder
 from clickguard.sinks.blocklist import read_blocklist, seed_blocklist, upsert_blocklist
 from clickguard.sources.tables import read_table
@@ -100,3 +101,65 @@ def detect_and_block_ips(spark: SparkSession, root: str) -> DataFrame:
     seed_blocklist(read_table(spark, root, "ip_blocklist"), store)
     views = read_table(spark, root, "view_log")
     return detect_and_block(spark, views, store)
+
+
+# Reference SQL of the jobs above, over the tables by name.
+
+PARSE_VIEW_RECORDS_SQL = f"WITH {PARSED_VIEWS} SELECT * FROM parsed_views"
+
+PARSE_REVIEW_RECORDS_SQL = f"WITH {PARSED_REVIEWS} SELECT * FROM parsed_reviews"
+
+VIEW_TIME_BUCKETS_SQL = f"""WITH {PARSED_VIEWS}
+SELECT record_id, ip, epoch_s, epoch_s - ((epoch_s % 3600) + 3600) % 3600 AS bucket_start FROM parsed_views"""
+
+IP_BUCKET_COUNTS_SQL = f"WITH {PARSED_VIEWS}, {IP_SECONDS} SELECT * FROM ip_seconds"
+
+SUSPICIOUS_IPS_PER_SECOND_SQL = f"""WITH {PARSED_VIEWS}, {IP_SECONDS}
+SELECT ip, max(amount) AS peak_amount, count(*) FILTER (WHERE amount > 5) AS n_buckets
+FROM ip_seconds GROUP BY ip HAVING count(*) FILTER (WHERE amount > 5) > 0"""
+
+SUSPICIOUS_IPS_HOURLY_SQL = f"""WITH {PARSED_VIEWS}, {IP_HOURS}
+SELECT ip, max(amount) AS peak_amount, count(*) FILTER (WHERE amount > 5) AS n_buckets
+FROM ip_hours GROUP BY ip HAVING count(*) FILTER (WHERE amount > 5) > 0"""
+
+SUSPICIOUS_IPS_AVERAGE_SQL = f"""WITH {PARSED_VIEWS}, {IP_SPANS}
+SELECT ip, views, span_s, views / span_s AS rate FROM ip_spans WHERE views > 5 * span_s"""
+
+RANK_BURSTS_SQL = f"""WITH {PARSED_VIEWS}, {IP_SECONDS}
+SELECT row_number() OVER (ORDER BY amount DESC, ip, bucket_start) AS position, ip, bucket_start, amount
+FROM ip_seconds WHERE amount > 5"""
+
+_RULE_STATS = f"""{PARSED_VIEWS}, {IP_SECONDS}, {IP_HOURS}, {IP_SPANS},
+stats AS (
+  SELECT s.ip, s.views, s.span_s,
+         (SELECT max(amount) FROM ip_seconds x WHERE x.ip = s.ip) AS peak_second,
+         (SELECT max(amount) FROM ip_hours h WHERE h.ip = s.ip) AS peak_hour
+  FROM ip_spans s)"""
+
+COMPARE_DETECTION_RULES_SQL = f"""WITH {_RULE_STATS}
+SELECT ip, peak_second > 5 AS per_second, peak_hour > 5 AS hourly, views > 5 * span_s AS average
+FROM stats WHERE peak_second > 5 OR peak_hour > 5 OR views > 5 * span_s"""
+
+THRESHOLD_SWEEP_SQL = f"""WITH {_RULE_STATS},
+grid AS (SELECT CAST(t AS INTEGER) AS threshold, rule
+         FROM range(1, 21) r(t), (VALUES ('per_second'), ('hourly'), ('average')) v(rule))
+SELECT g.threshold, g.rule,
+       count(s.ip) FILTER (WHERE (g.rule = 'per_second' AND s.peak_second > g.threshold)
+                              OR (g.rule = 'hourly' AND s.peak_hour > g.threshold)
+                              OR (g.rule = 'average' AND s.views > g.threshold * s.span_s)) AS flagged_ips
+FROM grid g, stats s GROUP BY g.threshold, g.rule"""
+
+LATE_VIEW_RECORDS_SQL = f"""WITH {PARSED_VIEWS}
+SELECT record_id, ip, epoch_s, arrival_ts, floor(epoch_us(arrival_ts) / 1000000)::BIGINT - epoch_s AS lag_s
+FROM parsed_views
+WHERE epoch_s IS NOT NULL AND floor(epoch_us(arrival_ts) / 1000000)::BIGINT - epoch_s > 90000"""
+
+DETECT_AND_BLOCK_IPS_SQL = f"""WITH {PARSED_VIEWS}, {IP_SECONDS},
+flagged AS (SELECT DISTINCT ip FROM ip_seconds WHERE amount > 5),
+stored AS (SELECT DISTINCT ip FROM ip_blocklist WHERE ip IS NOT NULL)
+SELECT ip, false AS added FROM stored
+UNION ALL
+SELECT ip, true AS added FROM flagged WHERE ip NOT IN (SELECT ip FROM stored)"""
+
+STREAM_SUSPICIOUS_IPS_SQL = f"""WITH {PARSED_VIEWS}, {IP_SECONDS}
+SELECT DISTINCT ip FROM ip_seconds WHERE amount > 5"""

@@ -84,3 +84,22 @@ def blocked_ip_impact(spark: SparkSession, root: str) -> DataFrame:
 def current_blocklist(spark: SparkSession, root: str) -> DataFrame:
     """The stored blocklist as a set of addresses with the time each was first stored."""
     return filtering.current_blocklist(read_table(spark, root, "ip_blocklist"))
+
+
+# Reference SQL of the jobs above, over the tables by name.
+FILTER_BLOCKED_VIEWS_SQL = "SELECT * FROM view_log WHERE ip NOT IN (SELECT ip FROM ip_blocklist)"
+
+FILTER_BLOCKED_REVIEWS_SQL = "SELECT * FROM review_log WHERE ip NOT IN (SELECT ip FROM ip_blocklist)"
+
+APPEND_FILTERED_VIEWS_SQL = f"{FILTER_BLOCKED_VIEWS_SQL} UNION ALL {FILTER_BLOCKED_VIEWS_SQL}"
+
+FILTER_AUDIT_SQL = f"""SELECT (SELECT count(*) FROM view_log) AS input_rows,
+       (SELECT count(*) FROM ip_blocklist) AS blocklist_rows,
+       (SELECT count(*) FROM ({FILTER_BLOCKED_VIEWS_SQL})) AS kept_rows"""
+
+BLOCKED_IP_IMPACT_SQL = """SELECT b.ip,
+       (SELECT count(*) FROM view_log v WHERE v.ip = b.ip) AS views_removed,
+       (SELECT count(*) FROM review_log r WHERE r.ip = b.ip) AS reviews_removed
+FROM (SELECT DISTINCT ip FROM ip_blocklist WHERE ip IS NOT NULL) b"""
+
+CURRENT_BLOCKLIST_SQL = "SELECT ip, min(listed_at) AS first_listed FROM ip_blocklist WHERE ip IS NOT NULL GROUP BY ip"

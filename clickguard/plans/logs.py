@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from clickguard import schemas
 from clickguard.operators.parse import PARSED_VIEW_COLUMNS, parse_views
+from clickguard.plans.reference_sql import PARSED_VIEWS
 from clickguard.session import work_folder
 from clickguard.sinks.files import HOUR_PARTS, write_hourly, write_tsv_log
 from clickguard.sources.events import create_external_table, read_arrival_range
@@ -92,3 +93,57 @@ def register_landed_views(spark: SparkSession, landed_root: str, name: str = "la
     )
     parse_views(spark.table(files)).createOrReplaceTempView(name)
     return spark.table(name)
+
+
+# Reference SQL of the jobs above, over the tables by name.
+def _data_lines_sql(mark: str) -> str:
+    return f"""d AS (
+  SELECT file_name, line_no, text, string_split(text, chr(9)) AS parts
+  FROM (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS text FROM log_lines
+        WHERE contains(file_name, '{mark}') AND line_no <> 1)
+  WHERE text <> '')"""
+
+
+READ_TSV_LOGS_SQL = f"""WITH {_data_lines_sql('/views/')}
+SELECT file_name, line_no,
+       CASE WHEN len(parts) = 4 THEN nullif(parts[1], '') END AS item_id,
+       CASE WHEN len(parts) = 4 THEN nullif(parts[2], '') END AS timestamp,
+       CASE WHEN len(parts) = 4 THEN nullif(parts[3], '') END AS device_type,
+       CASE WHEN len(parts) = 4 THEN nullif(parts[4], '') END AS ip,
+       CASE WHEN len(parts) <> 4 THEN text END AS corrupt_record
+FROM d"""
+
+_REVIEW_KEYS = ["item_id", "date_timestamp", "device_type", "ip", "review_title", "review_text", "stars"]
+
+CONVERT_TSV_TO_JSON_SQL = f"""WITH {_data_lines_sql('/reviews/')}
+SELECT file_name, line_no,
+       '{{' || array_to_string(list_filter([{', '.join(f"CASE WHEN parts[{i + 1}] <> '' THEN '" + '"' + k + '"' + f":' || to_json(parts[{i + 1}]) END" for i, k in enumerate(_REVIEW_KEYS))}], lambda x: x IS NOT NULL), ',') || '}}' AS json
+FROM d WHERE len(parts) = 7"""
+
+LAND_VIEW_STREAM_SQL = f"""WITH {_data_lines_sql('/views/')}
+SELECT file_name, line_no, nullif(parts[1], '') AS item_id, nullif(parts[2], '') AS date_timestamp,
+       nullif(parts[3], '') AS device_type, nullif(parts[4], '') AS ip
+FROM d WHERE len(parts) = 4"""
+
+LAND_REVIEW_STREAM_SQL = f"""WITH {_data_lines_sql('/reviews/')}
+SELECT file_name, line_no, {', '.join(f"nullif(parts[{i + 1}], '') AS {k}" for i, k in enumerate(_REVIEW_KEYS))}
+FROM d WHERE len(parts) = 7"""
+
+WRITE_REVIEW_TSV_SQL = "SELECT " + ", ".join(
+    f"coalesce(regexp_replace({src}, '[\\t\\r\\n]', ' ', 'g'), '') AS {dst}"
+    for src, dst in zip(schemas.REVIEW_FIELDS, schemas.REVIEW_TSV_HEADER)
+) + " FROM review_log"
+
+PARTITION_VIEWS_BY_HOUR_SQL = f"""WITH {PARSED_VIEWS},
+h AS (SELECT *, CAST(floor(epoch_s / 86400) AS INTEGER) AS day_no FROM parsed_views)
+SELECT record_id, arrival_ts, item_id, epoch_s, device_type, ip,
+       CAST(year(DATE '1970-01-01' + day_no) AS INTEGER) AS year,
+       CAST(month(DATE '1970-01-01' + day_no) AS INTEGER) AS month,
+       CAST(day(DATE '1970-01-01' + day_no) AS INTEGER) AS day,
+       CAST((((epoch_s % 86400) + 86400) % 86400) // 3600 AS INTEGER) AS hour
+FROM h"""
+
+READ_ARRIVAL_WINDOW_SQL = """SELECT * FROM view_log
+WHERE arrival_ts >= TIMESTAMPTZ '2026-11-01 00:00:00+00' AND arrival_ts < TIMESTAMPTZ '2026-12-01 00:00:00+00'"""
+
+REGISTER_LANDED_VIEWS_SQL = f"WITH {PARSED_VIEWS} SELECT * FROM parsed_views"

@@ -7,6 +7,18 @@ the report table; the plain ones describe all landed traffic.
 from pyspark.sql import DataFrame, SparkSession
 
 from clickguard.operators import catalog, filtering, parse, reports
+from clickguard.plans.reference_sql import (
+    KEPT_REVIEWS_SUBQUERY,
+    KEPT_VIEWS,
+    KEPT_VIEWS_SUBQUERY,
+    PARSED_VIEWS,
+    VALID_ITEMS,
+    device_sql,
+    item_id_sql,
+    ratings_sql,
+    top_categories_sql,
+    top_items_sql,
+)
 from clickguard.session import work_folder
 from clickguard.sources.tables import read_table
 
@@ -83,3 +95,32 @@ def enrich_views(spark: SparkSession, root: str) -> DataFrame:
 def unknown_item_views(spark: SparkSession, root: str) -> DataFrame:
     """Viewed item ids missing from the catalog file, with view counts."""
     return reports.unknown_item_views(read_table(spark, root, "view_log"), read_table(spark, root, "catalog_rows"))
+
+
+# Reference SQL of the jobs above, over the tables by name.
+TOP_ITEMS_SQL = top_items_sql("view_log")
+TOP_CATEGORIES_SQL = top_categories_sql("view_log")
+DEVICE_DISTRIBUTION_SQL = device_sql("view_log")
+AVERAGE_RATINGS_SQL = ratings_sql("review_log")
+
+POPULAR_ITEMS_REPORT_SQL = top_items_sql(KEPT_VIEWS_SUBQUERY)
+POPULAR_CATEGORIES_REPORT_SQL = top_categories_sql(KEPT_VIEWS_SUBQUERY)
+DEVICE_REPORT_SQL = device_sql(KEPT_VIEWS_SUBQUERY)
+ITEM_RATING_REPORT_SQL = ratings_sql(KEPT_REVIEWS_SUBQUERY)
+
+TOP_ITEMS_PER_CATEGORY_SQL = f"""WITH {VALID_ITEMS}, {KEPT_VIEWS},
+counts AS (SELECT {item_id_sql('item_id')} AS item_id, count(*) AS views FROM kept_views GROUP BY 1),
+ranked AS (
+  SELECT category, CAST(row_number() OVER (PARTITION BY category ORDER BY views DESC, item_id) AS INTEGER) AS rank,
+         item_id, views
+  FROM counts JOIN valid_items USING (item_id))
+SELECT * FROM ranked WHERE rank <= 3"""
+
+ENRICH_VIEWS_SQL = f"""WITH {PARSED_VIEWS}, {VALID_ITEMS}
+SELECT record_id, item_id, epoch_s, device_type, ip, title, category
+FROM parsed_views JOIN valid_items USING (item_id)"""
+
+UNKNOWN_ITEM_VIEWS_SQL = f"""WITH counts AS (SELECT {item_id_sql('item_id')} AS item_id, count(*) AS views FROM view_log GROUP BY 1)
+SELECT item_id, views FROM counts
+WHERE item_id IS NOT NULL AND item_id NOT IN (SELECT item_id FROM catalog_rows WHERE item_id IS NOT NULL)"""
+

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickguard import schemas
+from clickguard.plans import detection, filtering, logs, reports, reviews
+from clickguard.plans.reference_sql import PARSED_VIEWS
 from clickguard.session import work_folder
 from clickguard.sinks.blocklist import read_blocklist, seed_blocklist
 from clickguard.sinks.files import read_json
@@ -102,3 +104,17 @@ def stream_dedupe_views(spark: SparkSession, root: str) -> DataFrame:
     base = work_folder(spark, "stream_dedupe_views")
     run_to_end(jobs.stream_dedupe(stream_table(spark, root, "view_log"), f"{base}/deduped", f"{base}/_checkpoint"))
     return spark.read.schema(schemas.VIEW_WIRE).parquet(f"{base}/deduped")
+
+
+# Reference SQL: once caught up, each stream's output equals its batch job.
+LAND_VIEW_STREAM_SQL = logs.LAND_VIEW_STREAM_SQL
+LAND_REVIEW_STREAM_SQL = logs.LAND_REVIEW_STREAM_SQL
+STREAM_SUSPICIOUS_IPS_SQL = detection.STREAM_SUSPICIOUS_IPS_SQL
+STREAM_FILTER_VIEWS_SQL = filtering.FILTER_BLOCKED_VIEWS_SQL
+STREAM_DEVICE_COUNTS_SQL = "SELECT device_type, count(*) AS views FROM view_log GROUP BY device_type"
+STREAM_ITEM_VIEW_COUNTS_SQL = f"""WITH {PARSED_VIEWS}
+SELECT item_id, to_timestamp(epoch_s - ((epoch_s % 3600) + 3600) % 3600) AS window_start, count(*) AS views
+FROM parsed_views WHERE item_id IS NOT NULL AND epoch_s IS NOT NULL GROUP BY ALL"""
+STREAM_AVERAGE_RATINGS_SQL = reports.ITEM_RATING_REPORT_SQL
+STREAM_SPAM_LABELS_SQL = reviews.SPAM_LABELLING_JOB_SQL
+STREAM_DEDUPE_VIEWS_SQL = reviews.DEDUPE_VIEW_RECORDS_SQL
