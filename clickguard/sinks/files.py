@@ -64,28 +64,29 @@ def write_tsv_log(df: DataFrame, path: str, kind: str, mode: str = "overwrite")
     )
 
 
-# Options under which the item CSV round-trips: quoted where needed, NULL as an
-# empty unquoted field, empty string as "".
+# Conventions under which the item CSV round-trips: values quoted where needed
+# (quotes doubled), NULL as an empty unquoted field, the empty string as "".
 ITEM_CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+ITEM_CSV_WRITE = {**ITEM_CSV_OPTIONS, "nullValue": "", "emptyValue": '""'}
+# When reading, the parser gives the null marker for an empty unquoted field and
+# the empty value for "", so the marker must be text no field can hold.
+ITEM_CSV_READ = {**ITEM_CSV_OPTIONS, "nullValue": "\u0000null\u0000", "emptyValue": "", "multiLine": "true"}
 
 
 def write_items_csv(items: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write the catalog as comma-separated files, each with the header line."""
-    items.select(*schemas.ITEM_FIELDS).write.mode(mode).options(**ITEM_CSV_OPTIONS).csv(path)
+    items.select(*schemas.ITEM_FIELDS).write.mode(mode).options(**ITEM_CSV_WRITE).csv(path)
 
 
 def read_items_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an item CSV written by :func:`write_items_csv`."""
-    return spark.read.schema(schemas.ITEMS).options(**ITEM_CSV_OPTIONS).csv(path)
+    return spark.read.schema(schemas.ITEMS).options(**ITEM_CSV_READ).csv(path)
 
 
 HOUR_PARTS = ["year", "month", "day", "hour"]
