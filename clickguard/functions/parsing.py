@@ -9,15 +9,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ASCII white space removed around parsed fields.
-WS_CLASS = "[ \\t\\n\\x0B\\f\\r]"
+WS_CHARS = " \t\n\x0b\f\r"
 
 # Whole integer, optional minus sign.
 INTEGER_PATTERN = "^-?[0-9]+$"
 # Plain decimal below 10^12 in magnitude: sign, leading zeros, at most twelve
 # significant integer digits, optional fraction.
-EPOCH_PATTERN = "^(-?)0*([0-9]{1,12})(\\.[0-9]+)?$"
-# Fraction with a non-zero digit, which moves a negative value down by one.
-NONZERO_FRACTION_PATTERN = "\\.[0-9]*[1-9]"
+EPOCH_PATTERN = "^-?0*[0-9]{1,12}(\\.[0-9]+)?$"
 # A star rating is one digit.
 STARS_PATTERN = "^[0-9]$"
 
@@ -28,7 +26,7 @@ def _col(c):
 
 def strip_ws(c) -> Column:
     """Remove leading and trailing ASCII white space."""
-    return F.regexp_replace(_col(c), f"^{WS_CLASS}+|{WS_CLASS}+$", "")
+    return F.btrim(_col(c), F.lit(WS_CHARS))
 
 
 def parse_item_id(c) -> Column:
@@ -45,9 +43,11 @@ def parse_epoch_s(c) -> Column:
     """
     s = strip_ws(c)
     ok = s.rlike(EPOCH_PATTERN)
-    digits = F.regexp_extract(s, EPOCH_PATTERN, 2).try_cast("bigint")
-    negative = F.regexp_extract(s, EPOCH_PATTERN, 1) == F.lit("-")
-    fraction = s.rlike(NONZERO_FRACTION_PATTERN)
+    negative = s.startswith("-")
+    body = F.when(negative, F.substr(s, F.lit(2))).otherwise(s)
+    digits = F.substring_index(body, ".", 1).try_cast("bigint")
+    fraction = F.when(body.contains("."), F.substring_index(body, ".", -1))
+    fraction = F.coalesce(F.translate(fraction, "0", "") != F.lit(""), F.lit(False))
     return F.when(
         ok,
         F.when(negative & fraction, -digits - F.lit(1))

@@ -17,9 +17,9 @@ def apply(spark, fn, values):
 
 def test_epoch_seconds(spark):
     values = ["1606826096.0", "1606826096.25", "NaN", "nan", "1606826096000", "", None, " 1793494600 ",
-              "-1.5", "-2", "-0.0", "999999999999.9", "1000000000000", "0000000001.9", "1.", ".5", "+5", "1e9"]
+              "-1.5", "-2", "-0.0", "999999999999.9", "1000000000000", "0000000001.9", "1.", ".5", "+5", "1e9", "-" + "0" * 80 + "12.5"]
     expected = [1606826096, 1606826096, None, None, None, None, None, 1793494600,
-                -2, -2, 0, 999999999999, None, 1, None, None, None, None]
+                -2, -2, 0, 999999999999, None, 1, None, None, None, None, -13]
     assert apply(spark, parse_epoch_s, values) == expected
 
 
