@@ -1,62 +1,79 @@
 """Parsing of the landed string fields into integers.
 
-All rules are built-in column expressions, so they run inside whole-stage
-codegen. A value that does not follow the rule becomes NULL; nothing raises,
-whatever ANSI mode says, because every cast is guarded by a pattern first.
+Each rule is written once as a Spark SQL expression over a column name, so the
+same text serves DataFrame code (through ``F.expr``) and SQL views. All of it
+is built-in functions that run inside whole-stage codegen. A value that does not
+follow the rule becomes NULL; nothing raises, whatever ANSI mode says, because
+every cast is guarded by a pattern or is a ``try_cast``.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ASCII white space removed around parsed fields.
-WS_CHARS = " \t\n\x0b\f\r"
+# ASCII white space removed around parsed fields, as a Spark SQL literal:
+# space, tab, line feed, vertical tab, form feed, carriage return.
+WS_LITERAL = "'\\u0020\\u0009\\u000A\\u000B\\u000C\\u000D'"
 
 # Whole integer, optional minus sign.
-INTEGER_PATTERN = "^-?[0-9]+$"
+INTEGER_PATTERN = "'^-?[0-9]+$'"
 # Plain decimal below 10^12 in magnitude: sign, leading zeros, at most twelve
 # significant integer digits, optional fraction.
-EPOCH_PATTERN = "^-?0*[0-9]{1,12}(\\.[0-9]+)?$"
+EPOCH_PATTERN = "'^-?0*[0-9]{1,12}(\\\\.[0-9]+)?$'"
 # A star rating is one digit.
-STARS_PATTERN = "^[0-9]$"
+STARS_PATTERN = "'^[0-9]$'"
 
 
-def _col(c):
-    return F.col(c) if isinstance(c, str) else c
+def _name(c: str) -> str:
+    return "`" + c.replace("`", "``") + "`"
 
 
-def strip_ws(c) -> Column:
-    """Remove leading and trailing ASCII white space."""
-    return F.btrim(_col(c), F.lit(WS_CHARS))
+def strip_ws_sql(c: str) -> str:
+    return f"btrim({_name(c)}, {WS_LITERAL})"
 
 
-def parse_item_id(c) -> Column:
+def item_id_sql(c: str) -> str:
     """Item id text to BIGINT: digits with an optional minus sign that fit a BIGINT."""
-    s = strip_ws(c)
-    return F.when(s.rlike(INTEGER_PATTERN), s.try_cast("bigint"))
+    s = strip_ws_sql(c)
+    return f"CASE WHEN {s} RLIKE {INTEGER_PATTERN} THEN try_cast({s} AS BIGINT) END"
 
 
-def parse_epoch_s(c) -> Column:
+def epoch_s_sql(c: str) -> str:
     """Epoch-seconds text to whole seconds, rounded down.
 
-    Accepts a plain decimal number whose magnitude is below 10^12, so
-    millisecond values, ``NaN`` and empty text give NULL.
+    The pattern validates the text; the integer part is then read with plain
+    string functions, and a negative value with a non-zero fraction moves down
+    by one.
     """
-    s = strip_ws(c)
-    ok = s.rlike(EPOCH_PATTERN)
-    negative = s.startswith("-")
-    body = F.when(negative, F.substr(s, F.lit(2))).otherwise(s)
-    digits = F.substring_index(body, ".", 1).try_cast("bigint")
-    fraction = F.when(body.contains("."), F.substring_index(body, ".", -1))
-    fraction = F.coalesce(F.translate(fraction, "0", "") != F.lit(""), F.lit(False))
-    return F.when(
-        ok,
-        F.when(negative & fraction, -digits - F.lit(1))
-        .when(negative, -digits)
-        .otherwise(digits),
-    ).cast("bigint")
-
-
-def parse_stars(c) -> Column:
+    s = strip_ws_sql(c)
+    negative = f"startswith({s}, '-')"
+    body = f"(CASE WHEN {negative} THEN substr({s}, 2) ELSE {s} END)"
+    digits = f"try_cast(substring_index({body}, '.', 1) AS BIGINT)"
+    fraction = f"coalesce(translate(CASE WHEN contains({body}, '.') THEN substring_index({body}, '.', -1) END, '0', '') <> '', false)"
+    return (
+        f"CAST(CASE WHEN {s} RLIKE {EPOCH_PATTERN} THEN "
+        f"CASE WHEN {negative} AND {fraction} THEN -{digits} - 1 WHEN {negative} THEN -{digits} ELSE {digits} END "
+        f"END AS BIGINT)"
+    )
+
+
+def stars_sql(c: str) -> str:
     """Star text to INT: exactly one digit 0-9 after stripping white space."""
-    s = strip_ws(c)
-    return F.when(s.rlike(STARS_PATTERN), s.try_cast("int"))
+    s = strip_ws_sql(c)
+    return f"CASE WHEN {s} RLIKE {STARS_PATTERN} THEN CAST({s} AS INT) END"
+
+
+def strip_ws(c: str) -> Column:
+    """Remove leading and trailing ASCII white space."""
+    return F.expr(strip_ws_sql(c))
+
+
+def parse_item_id(c: str) -> Column:
+    return F.expr(item_id_sql(c))
+
+
+def parse_epoch_s(c: str) -> Column:
+    return F.expr(epoch_s_sql(c))
+
+
+def parse_stars(c: str) -> Column:
+    return F.expr(stars_sql(c))

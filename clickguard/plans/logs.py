@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickguard import schemas
+from clickguard.functions.parsing import epoch_s_sql, item_id_sql
 from clickguard.operators.parse import PARSED_VIEW_COLUMNS, parse_views
 from clickguard.plans.reference_sql import PARSED_VIEWS
 from clickguard.session import work_folder
@@ -80,18 +81,31 @@ def read_arrival_window(spark: SparkSession, landed_root: str, start: dt.datetim
 def register_landed_views(spark: SparkSession, landed_root: str, name: str = "landed_views") -> DataFrame:
     """Name the landed view files as a typed table, in place.
 
-    An external table ``<name>_files`` covers the JSON files (with the arrival
-    folders as partitions), and the view ``<name>`` types them as the parsed
-    views. Files landed later show up on the next query once the folder's
-    partitions are recovered.
+    Two names are made over ``landed_root``, neither copying a file:
+
+    * ``<name>_files``, an external JSON table of the landed strings (the
+      catalog caches its file listing, so other readers see new files after
+      ``REFRESH TABLE``);
+    * ``<name>``, a view typing the records as the parsed views. It reads the
+      folder as text and decodes each line with a declared schema, so there is
+      no inference pass, and the folder is listed again on every query: files
+      landed later appear without re-creating or refreshing anything.
     """
     files = f"{name}_files"
-    spark.sql(f"DROP VIEW IF EXISTS {name}")
     schema = T.StructType(list(schemas.VIEW_WIRE.fields) + [T.StructField(p, T.IntegerType()) for p in HOUR_PARTS])
     create_external_table(
         spark, files, landed_root, schema, "json", {"timestampFormat": schemas.JSON_TIMESTAMP_FORMAT}
     )
-    parse_views(spark.table(files)).createOrReplaceTempView(name)
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.VIEW_WIRE.fields)
+    ts_format = schemas.JSON_TIMESTAMP_FORMAT.replace("'", "\\'")
+    path = landed_root.replace("`", "``")
+    spark.sql(
+        f"""CREATE OR REPLACE TEMP VIEW {name} AS
+        SELECT record_id, arrival_ts, {item_id_sql('item_id')} AS item_id, {epoch_s_sql('date_timestamp')} AS epoch_s,
+               device_type, ip
+        FROM (SELECT r.* FROM (SELECT from_json(value, '{ddl}', map('timestampFormat', '{ts_format}')) AS r
+                               FROM text.`{path}` WHERE value <> ''))"""
+    )
     return spark.table(name)
 
 

@@ -145,3 +145,25 @@ def test_load_or_create_reuses_the_stored_table(spark, scratch):
     assert len(calls) == 1
     load_or_create(spark, path, build, force=True)
     assert len(calls) == 2
+
+
+def test_registered_landed_views_see_files_landed_later(spark, scratch):
+    import datetime as dt
+
+    from clickguard.plans.logs import read_arrival_window, register_landed_views
+    from clickguard.sinks.landing import land_by_arrival_hour
+
+    def batch(day, ids):
+        ts = dt.datetime(2026, 11, day, 5, 0, 0, 123456)
+        return spark.createDataFrame([(i, ts, f" {i} ", f"{1793494600 + i}.5", "mobile", "a") for i in ids], schemas.VIEW_WIRE)
+
+    root = f"{scratch}/landed"
+    land_by_arrival_hour(batch(2, [1, 2]), root)
+    register_landed_views(spark, root, "landed_views_test")
+    assert spark.table("landed_views_test").count() == 2
+    land_by_arrival_hour(batch(3, [3]), root)
+    land_by_arrival_hour(batch(30, [4]).union(batch(1, [5]).withColumn("arrival_ts", F.lit(dt.datetime(2026, 12, 1)))), root)
+    rows = spark.table("landed_views_test").orderBy("record_id").collect()
+    assert [(r.record_id, r.item_id, r.epoch_s) for r in rows] == [(i, i, 1793494600 + i) for i in range(1, 6)]
+    window = read_arrival_window(spark, root)
+    assert sorted(r.record_id for r in window.collect()) == [1, 2, 3, 4]
