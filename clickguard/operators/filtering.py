@@ -105,3 +105,14 @@ def current_blocklist(blocklist: DataFrame) -> DataFrame:
         .groupBy("ip")
         .agg(F.min("listed_at").alias("first_listed"))
     )
+
+
+def stale_blocklist_entries(blocklist: DataFrame, views: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Stored addresses with no view and no review left in the logs: ``ip, first_listed``.
+
+    Candidates for expiry from the store. The logs are reduced to their
+    distinct addresses before the anti joins, so each join sees one row per
+    address however hot it is.
+    """
+    seen = views.select("ip").union(reviews.select("ip")).where(F.col("ip").isNotNull()).distinct()
+    return current_blocklist(blocklist).join(seen, "ip", "left_anti")

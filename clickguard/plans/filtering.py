@@ -86,6 +86,13 @@ def current_blocklist(spark: SparkSession, root: str) -> DataFrame:
     return filtering.current_blocklist(read_table(spark, root, "ip_blocklist"))
 
 
+def stale_blocklist_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Stored addresses with no traffic left in the view or review logs."""
+    return filtering.stale_blocklist_entries(
+        read_table(spark, root, "ip_blocklist"), read_table(spark, root, "view_log"), read_table(spark, root, "review_log")
+    )
+
+
 # Reference SQL of the jobs above, over the tables by name.
 FILTER_BLOCKED_VIEWS_SQL = "SELECT * FROM view_log WHERE ip NOT IN (SELECT ip FROM ip_blocklist)"
 
@@ -103,3 +110,9 @@ BLOCKED_IP_IMPACT_SQL = """SELECT b.ip,
 FROM (SELECT DISTINCT ip FROM ip_blocklist WHERE ip IS NOT NULL) b"""
 
 CURRENT_BLOCKLIST_SQL = "SELECT ip, min(listed_at) AS first_listed FROM ip_blocklist WHERE ip IS NOT NULL GROUP BY ip"
+
+STALE_BLOCKLIST_ENTRIES_SQL = """SELECT ip, min(listed_at) AS first_listed FROM ip_blocklist
+WHERE ip IS NOT NULL
+  AND ip NOT IN (SELECT ip FROM view_log WHERE ip IS NOT NULL)
+  AND ip NOT IN (SELECT ip FROM review_log WHERE ip IS NOT NULL)
+GROUP BY ip"""

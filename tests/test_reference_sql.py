@@ -24,6 +24,7 @@ CASES = [
     (filtering.append_filtered_views, filtering.APPEND_FILTERED_VIEWS_SQL),
     (filtering.filter_audit, filtering.FILTER_AUDIT_SQL),
     (filtering.blocked_ip_impact, filtering.BLOCKED_IP_IMPACT_SQL),
+    (filtering.stale_blocklist_entries, filtering.STALE_BLOCKLIST_ENTRIES_SQL),
     (reports.top_items, reports.TOP_ITEMS_SQL),
     (reports.top_categories, reports.TOP_CATEGORIES_SQL),
     (reports.device_distribution, reports.DEVICE_DISTRIBUTION_SQL),

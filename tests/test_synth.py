@@ -1,0 +1,40 @@
+"""Generated stand-in traffic: exact sizes, independence from partitioning, detectable bots."""
+
+import pytest
+
+from clickguard.operators import detection, synth
+
+
+@pytest.fixture(scope="module")
+def items(spark):
+    return synth.generate_items(spark, 100, 1000, seed=3)
+
+
+def test_items(items):
+    rows = items.collect()
+    assert [r.item_id for r in sorted(rows)] == list(range(1000, 1100))
+    assert rows[0].title == f"item #{rows[0].item_id}" and rows[0].description == f"description of item {rows[0].item_id}"
+    assert {int(r.category) for r in rows} <= set(range(1, 14))
+
+
+@pytest.mark.parametrize("n", [1, 9, 1000])
+def test_views_have_exactly_n_rows_of_known_items(items, n):
+    views = synth.generate_views(items, n, 1_800_000_000, seed=1)
+    rows = views.collect()
+    assert len(rows) == n
+    known = {r.item_id for r in items.collect()}
+    assert all(int(r.item_id) in known for r in rows)
+    assert all(1_800_000_000 - 86400 <= float(r.date_timestamp) < 1_800_000_000 for r in rows)
+
+
+def test_generation_does_not_depend_on_partitioning(spark, items):
+    a = sorted(map(tuple, synth.generate_reviews(items.repartition(1), 200, 1_800_000_000, seed=5).collect()))
+    b = sorted(map(tuple, synth.generate_reviews(items.repartition(7), 200, 1_800_000_000, seed=5).collect()))
+    assert a == b and len(a) == 200
+    assert all(len(r[5]) <= 200 and 0 <= int(r[6]) <= 9 for r in a)
+
+
+def test_planted_bots_are_flagged(items):
+    views = synth.with_delivery(synth.generate_views(items, 2000, 1_800_000_000, seed=2, bot_share=0.05))
+    flagged = {r.ip for r in detection.suspicious_ips(views).collect()}
+    assert flagged and all(ip.startswith(synth.BOT_NET) for ip in flagged)
