@@ -23,18 +23,16 @@ DEFAULT_THRESHOLD = 5
 RULES = ("per_second", "hourly", "average")
 
 
-def counted_views(views: DataFrame) -> DataFrame:
-    """Parsed views usable for detection: ``ip, epoch_s`` with neither NULL."""
-    p = parse_views(views)
-    return p.select("ip", "epoch_s").where(F.col("ip").isNotNull() & F.col("epoch_s").isNotNull())
-
-
 def ip_bucket_counts(views: DataFrame, seconds: int = 1) -> DataFrame:
-    """Views per IP and bucket: ``ip, bucket_start, amount``."""
-    c = counted_views(views)
-    return c.groupBy("ip", bucket_start("epoch_s", seconds).alias("bucket_start")).agg(
-        F.count(F.lit(1)).alias("amount")
-    )
+    """Views per IP and bucket: ``ip, bucket_start, amount``.
+
+    Rows with a NULL address or time are grouped like any other and dropped
+    after the aggregate, so the parse runs once per row instead of once in a
+    pushed-down filter and again in the projection.
+    """
+    p = parse_views(views).select("ip", bucket_start("epoch_s", seconds).alias("bucket_start"))
+    counts = p.groupBy("ip", "bucket_start").agg(F.count(F.lit(1)).alias("amount"))
+    return counts.where(F.col("ip").isNotNull() & F.col("bucket_start").isNotNull())
 
 
 def offending_ips(bucket_counts: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
@@ -61,10 +59,10 @@ def suspicious_ips_hourly(views: DataFrame, threshold: int = DEFAULT_THRESHOLD)
 
 def ip_activity(views: DataFrame) -> DataFrame:
     """Per IP: ``views``, ``span_s`` (last minus first second, plus one)."""
-    c = counted_views(views)
-    return c.groupBy("ip").agg(
-        F.count(F.lit(1)).alias("views"),
-        (F.max("epoch_s") - F.min("epoch_s") + F.lit(1)).alias("span_s"),
+    per_second = ip_bucket_counts(views, 1)
+    return per_second.groupBy("ip").agg(
+        F.sum("amount").cast("bigint").alias("views"),
+        (F.max("bucket_start") - F.min("bucket_start") + F.lit(1)).alias("span_s"),
     )
 
 

@@ -78,15 +78,24 @@ def filter_audit(events: DataFrame, blocklist: DataFrame) -> DataFrame:
     )
 
 
-def blocked_ip_impact(views: DataFrame, reviews: DataFrame, blocklist: DataFrame) -> DataFrame:
+def blocked_ip_impact(views: DataFrame, reviews: DataFrame, blocklist: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Per distinct blocked address: ``ip, views_removed, reviews_removed``.
 
-    Counts per address are aggregated first (partial aggregation absorbs hot
-    addresses), so the joins see one row per address.
+    Traffic is first cut to listed addresses with a semi join (the blocklist
+    broadcast when its checked size allows), then counted per address, where
+    partial aggregation absorbs hot addresses; the final joins see one row per
+    address.
     """
     ips = blocklist.select("ip").where(F.col("ip").isNotNull()).distinct()
-    v = views.where(F.col("ip").isNotNull()).groupBy("ip").agg(F.count(F.lit(1)).alias("views_removed"))
-    r = reviews.where(F.col("ip").isNotNull()).groupBy("ip").agg(F.count(F.lit(1)).alias("reviews_removed"))
+    size = blocklist_size(blocklist)
+    keys = F.broadcast(ips) if size.rows <= broadcast_rows else ips
+
+    def removed(events: DataFrame, name: str) -> DataFrame:
+        listed = events.select("ip").join(keys, "ip", "left_semi")
+        return listed.groupBy("ip").agg(F.count(F.lit(1)).alias(name))
+
+    v = removed(views, "views_removed")
+    r = removed(reviews, "reviews_removed")
     return (
         ips.join(v, "ip", "left")
         .join(r, "ip", "left")

@@ -38,12 +38,16 @@ def number_rows(df: DataFrame, order, name: str = "position", start: int = 1, ca
     """Add ``name``, the dense 1-based position of each row in ``order``.
 
     ``order`` must be a total order (ties would be numbered arbitrarily).
-    Rows are range-partitioned on the sort key, so every partition holds a
-    contiguous run of positions; per-partition counts give the offsets.
+    Rows are range-partitioned on the sort key and sorted within partitions,
+    so every partition holds a contiguous run of positions. The index inside a
+    partition comes from ``monotonically_increasing_id`` (partition id in the
+    upper bits, row index in the lower 33), with no further shuffle; the
+    per-partition counts, one row per partition, give the offsets.
     """
     cols = _sort_cols(order)
-    ranged = df.repartitionByRange(*cols).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*cols)))
+    ranged = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+    ranged = ranged.withColumn("_part", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    local = F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
@@ -51,6 +55,6 @@ def number_rows(df: DataFrame, order, name: str = "position", start: int = 1, ca
             F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ),
     ).select("_part", "_offset")
-    out = local.join(F.broadcast(offsets), "_part")
-    pos: Column = (F.col("_local") + F.col("_offset") + F.lit(start - 1)).cast(cast)
-    return out.withColumn(name, pos).drop("_part", "_local", "_offset")
+    out = ranged.join(F.broadcast(offsets), "_part")
+    pos: Column = (local + F.col("_offset") + F.lit(start)).cast(cast)
+    return out.withColumn(name, pos).drop("_part", "_mid", "_offset")

@@ -94,3 +94,22 @@ def split_quarantine(df: DataFrame, checks: dict) -> tuple[DataFrame, DataFrame]
     clean = labelled.where(F.size("reasons") == 0).drop("reasons")
     bad = labelled.where(F.size("reasons") > 0)
     return clean, bad
+
+
+def write_checked(df: DataFrame, checks: dict, path: str) -> None:
+    """Write rows in one pass into ``status=clean`` and ``status=quarantine`` folders.
+
+    Quarantined rows carry their ``reasons``; clean rows carry an empty list.
+    """
+    labelled = with_reasons(df, checks)
+    status = F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
+    labelled.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+
+
+def read_quarantine(spark, path: str) -> DataFrame:
+    """Quarantined rows with reasons; the status predicate prunes to their folder."""
+    return spark.read.parquet(path).where(F.col("status") == "quarantine").drop("status")
+
+
+def read_clean(spark, path: str) -> DataFrame:
+    return spark.read.parquet(path).where(F.col("status") == "clean").drop("status", "reasons")

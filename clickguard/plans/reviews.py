@@ -31,11 +31,9 @@ def spam_rules_vs_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _quarantine(spark, root, table, checks, job):
-    base = work_folder(spark, job)
-    clean, bad = parse.split_quarantine(read_table(spark, root, table), checks)
-    clean.write.mode("overwrite").parquet(f"{base}/clean")
-    bad.write.mode("overwrite").parquet(f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/quarantine")
+    base = f"{work_folder(spark, job)}/checked"
+    parse.write_checked(read_table(spark, root, table), checks, base)
+    return parse.read_quarantine(spark, base)
 
 
 def quarantine_bad_views(spark: SparkSession, root: str) -> DataFrame:
