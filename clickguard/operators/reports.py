@@ -25,26 +25,57 @@ def item_view_counts(views: DataFrame) -> DataFrame:
     )
 
 
+def rank_items(item_counts: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` of per-item counts (``item_id, views``), ties to the smaller id."""
+    ranked = top_k(item_counts, [F.desc("views"), F.asc("item_id")], k)
+    return ranked.select("rank", "item_id", "views")
+
+
 def top_items(views: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most viewed items, ties to the smaller id: ``rank, item_id, views``."""
-    ranked = top_k(item_view_counts(views), [F.desc("views"), F.asc("item_id")], k)
-    return ranked.select("rank", "item_id", "views")
+    return rank_items(item_view_counts(views), k)
 
 
-def category_view_counts(views: DataFrame, items: DataFrame) -> DataFrame:
-    """Views per category of valid items: ``category, views``."""
-    counts = item_view_counts(views)
+def categories_from_item_counts(item_counts: DataFrame, items: DataFrame) -> DataFrame:
+    """Views per category of valid items from per-item counts: ``category, views``."""
     return (
-        counts.join(items.select("item_id", "category"), "item_id")
+        item_counts.join(items.select("item_id", "category"), "item_id")
         .groupBy("category")
         .agg(F.sum("views").cast("bigint").alias("views"))
     )
 
 
+def category_view_counts(views: DataFrame, items: DataFrame) -> DataFrame:
+    """Views per category of valid items: ``category, views``."""
+    return categories_from_item_counts(item_view_counts(views), items)
+
+
+def rank_categories(category_counts: DataFrame, k: int = 10) -> DataFrame:
+    ranked = top_k(category_counts, [F.desc("views"), F.asc("category")], k)
+    return ranked.select("rank", "category", "views")
+
+
 def top_categories(views: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most viewed categories, ties by category text: ``rank, category, views``."""
-    ranked = top_k(category_view_counts(views, items), [F.desc("views"), F.asc("category")], k)
-    return ranked.select("rank", "category", "views")
+    return rank_categories(category_view_counts(views, items), k)
+
+
+def views_by_item_and_device(views: DataFrame) -> DataFrame:
+    """One compact aggregate that the item, category and device reports all derive from.
+
+    ``item_id`` (parsed, NULL kept as a group), ``device_type``, ``views``.
+    """
+    return views.groupBy(parse_item_id("item_id").alias("item_id"), "device_type").agg(
+        F.count(F.lit(1)).alias("views")
+    )
+
+
+def item_counts_from_cube(cube: DataFrame) -> DataFrame:
+    return cube.where(F.col("item_id").isNotNull()).groupBy("item_id").agg(F.sum("views").cast("bigint").alias("views"))
+
+
+def device_counts_from_cube(cube: DataFrame) -> DataFrame:
+    return cube.groupBy("device_type").agg(F.sum("views").cast("bigint").alias("views"))
 
 
 def top_items_per_category(views: DataFrame, items: DataFrame, k: int = 3) -> DataFrame:
@@ -60,9 +91,13 @@ def device_distribution(views: DataFrame) -> DataFrame:
     The total is summed over the grouped rows, one per device value, so the
     events are scanned once.
     """
-    counts = views.groupBy("device_type").agg(F.count(F.lit(1)).alias("views"))
+    return device_shares(views.groupBy("device_type").agg(F.count(F.lit(1)).alias("views")))
+
+
+def device_shares(device_counts: DataFrame) -> DataFrame:
+    """Add each device value's share of all views to ``device_type, views``."""
     total = F.sum("views").over(Window.partitionBy())
-    return counts.select("device_type", "views", (F.col("views") / total).alias("share"))
+    return device_counts.select("device_type", "views", (F.col("views") / total).alias("share"))
 
 
 def rated_reviews(reviews: DataFrame, rules: SpamRules = DEFAULT_RULES) -> DataFrame:
@@ -94,6 +129,20 @@ def average_ratings(reviews: DataFrame, rules: SpamRules = DEFAULT_RULES) -> Dat
     )
 
 
+def average_ratings_from_labelled(labelled: DataFrame) -> DataFrame:
+    """Mean stars per item from reviews already labelled with ``is_spam``."""
+    rated = (
+        complete_reviews(labelled)
+        .where(~F.col("is_spam"))
+        .select(parse_item_id("item_id").alias("item_id"), parse_stars("stars").alias("stars"))
+        .where(F.col("item_id").isNotNull() & F.col("stars").isNotNull())
+    )
+    return rated.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        (F.sum("stars").cast("double") / F.count(F.lit(1))).alias("avg_stars"),
+    )
+
+
 def unknown_item_views(views: DataFrame, catalog: DataFrame) -> DataFrame:
     """Parsed item ids absent from every catalog row, with their view counts."""
     known = catalog.select("item_id").where(F.col("item_id").isNotNull()).distinct()

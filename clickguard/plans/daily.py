@@ -5,8 +5,10 @@
 2. Remove every view and review of a stored address and overwrite the
    filtered JSON outputs; input and kept counts are observed during the write.
 3. Build the reports from the written filtered files (which also cuts the
-   lineage back to detection): most viewed items and categories, device mix,
-   labelled reviews and average ratings.
+   lineage back to detection). The views are scanned once into a compact
+   per-item-and-device count table, from which the item, category and device
+   reports are derived; reviews are labelled once and the ratings come from
+   the labelled Parquet output.
 
 Every output is overwritten, so running the day twice gives the same files;
 the blocklist store only grows and a rerun adds nothing to it.
@@ -61,14 +63,20 @@ def run_pipeline(
     kept_reviews = read_json(spark, r_path, schemas.REVIEW_WIRE)
     items = catalog.valid_items(catalog_rows)
 
+    cube_path = f"{out}/view_counts"
+    reports.views_by_item_and_device(kept_views).write.mode("overwrite").parquet(cube_path)
+    cube = spark.read.parquet(cube_path)
+    item_counts = reports.item_counts_from_cube(cube)
+
     labelled_path = f"{out}/labelled_reviews"
     reviews.label_spam(kept_reviews).write.mode("overwrite").parquet(labelled_path)
+    labelled = spark.read.parquet(labelled_path)
 
     outputs = {
-        "popular_items": reports.top_items(kept_views, top),
-        "popular_categories": reports.top_categories(kept_views, items, top),
-        "device_distribution": reports.device_distribution(kept_views),
-        "item_ratings": reports.average_ratings(kept_reviews),
+        "popular_items": reports.rank_items(item_counts, top),
+        "popular_categories": reports.rank_categories(reports.categories_from_item_counts(item_counts, items), top),
+        "device_distribution": reports.device_shares(reports.device_counts_from_cube(cube)),
+        "item_ratings": reports.average_ratings_from_labelled(labelled),
     }
     for name, df in outputs.items():
         path = f"{out}/reports/{name}"

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickguard.operators import filtering, parse, reports, reviews
 from clickguard.sinks.blocklist import upsert_blocklist
-from clickguard.streaming.sinks import start_batches, start_update_log, write_batch
+from clickguard.streaming.sinks import batch_folder, start_batches, start_update_log, write_batch
 
 
 def stream_suspicious_ips(
@@ -37,9 +37,11 @@ def stream_suspicious_ips(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # The micro-batch is computed once, into its folder of hits; the upsert
+        # reads that folder rather than running the stateful plan again.
         hits = batch.where(F.col("amount") > threshold).select("ip").distinct()
         write_batch(hits, flagged, batch_id)
-        upsert_blocklist(batch.sparkSession, hits, store)
+        upsert_blocklist(batch.sparkSession, batch.sparkSession.read.parquet(batch_folder(flagged, batch_id)), store)
 
     return start_batches(counts, handle, checkpoint, trigger, output_mode="update")
 

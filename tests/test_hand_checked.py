@@ -103,3 +103,18 @@ def test_rank_bursts_positions(spark, views):
 
     ranked = number_rows(bursts, [F.desc("amount"), F.asc("ip"), F.asc("bucket_start")]).orderBy("position").collect()
     assert [(r.position, r.ip) for r in ranked] == [(1, "10.0.0.1"), (2, "10.0.0.4")]
+
+
+def test_reports_from_the_shared_count_table_equal_direct_reports(spark, views, items, review_rows):
+    from clickguard.operators import reviews as review_ops
+
+    cube = reports.views_by_item_and_device(views)
+    items_direct = [tuple(r) for r in reports.top_items(views).collect()]
+    assert [tuple(r) for r in reports.rank_items(reports.item_counts_from_cube(cube)).collect()] == items_direct
+    cats = reports.rank_categories(reports.categories_from_item_counts(reports.item_counts_from_cube(cube), items))
+    assert [tuple(r) for r in cats.collect()] == [tuple(r) for r in reports.top_categories(views, items).collect()]
+    dev = sorted(map(tuple, reports.device_shares(reports.device_counts_from_cube(cube)).collect()), key=str)
+    assert dev == sorted(map(tuple, reports.device_distribution(views).collect()), key=str)
+    labelled = review_ops.label_spam(review_rows)
+    a = sorted(map(tuple, reports.average_ratings_from_labelled(labelled).collect()))
+    assert a == sorted(map(tuple, reports.average_ratings(review_rows).collect()))
