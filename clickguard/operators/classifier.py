@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clickguard.functions.text import review_text, spam_rule_flags
 from clickguard.operators.dedupe import dedupe_records
 
-HASH_FEATURES = 1 << 16
+HASH_FEATURES = 1 << 14
 SHAPE_COLUMNS = [
     "f_link",
     "f_phrase",
@@ -49,7 +49,7 @@ def with_features(reviews: DataFrame) -> DataFrame:
     )
 
 
-def spam_pipeline(reg_param: float = 0.01, max_iter: int = 100) -> Pipeline:
+def spam_pipeline(reg_param: float = 0.01, max_iter: int = 30) -> Pipeline:
     """Tokens, hashed TF-IDF and shape features into a logistic regression (deterministic fit)."""
     tokens = RegexTokenizer(inputCol="text", outputCol="tokens", pattern="[^\\p{L}\\p{N}]+", toLowercase=True)
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=HASH_FEATURES)
@@ -62,11 +62,14 @@ def spam_pipeline(reg_param: float = 0.01, max_iter: int = 100) -> Pipeline:
 
 
 def training_set(reviews: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled reviews, one per record id, with features and a numeric label."""
-    one = dedupe_records(reviews)
-    return with_features(one.join(labels.select("record_id", "is_spam"), "record_id")).withColumn(
-        "label", F.col("is_spam").cast("double")
-    )
+    """Labelled reviews, one per record id, with features and a numeric label.
+
+    The join to the labels comes first, so only labelled reviews are shuffled
+    to drop their copies.
+    """
+    labelled = reviews.join(labels.select("record_id", F.col("is_spam").alias("_label")), "record_id")
+    one = dedupe_records(labelled)
+    return with_features(one).withColumn("label", F.col("_label").cast("double"))
 
 
 def fit_spam_model(reviews: DataFrame, labels: DataFrame, model_path: str | None = None) -> PipelineModel:

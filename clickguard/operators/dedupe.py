@@ -1,17 +1,18 @@
 """Removal of delivery retries.
 
 A retry repeats a record under the same ``record_id``. One copy per id is kept,
-the one with the earliest ``arrival_ts``. The choice is an aggregate with a
-partial stage, so each id's copies are reduced inside every input partition
-before the shuffle on ``record_id``.
+the one with the earliest ``arrival_ts``. Retries are rare, so the rows are
+shuffled once on ``record_id``, sorted there by arrival and the first of each
+id kept; a partial aggregate before the shuffle would sort every input
+partition to save almost nothing. Record ids are random 63-bit keys, so no
+partition is hot.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def dedupe_records(df: DataFrame, key: str = "record_id", order: str = "arrival_ts") -> DataFrame:
     """One row per ``key``: the copy with the smallest ``order``, columns unchanged."""
-    rest = [c for c in df.columns if c != key]
-    picked = df.groupBy(key).agg(F.min_by(F.struct(*rest), F.col(order)).alias("_r"))
-    return picked.select(key, *[F.col(f"_r.{c}").alias(c) for c in rest])
+    w = Window.partitionBy(key).orderBy(F.col(order).asc_nulls_last())
+    return df.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")

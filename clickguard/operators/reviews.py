@@ -38,19 +38,18 @@ def spam_rules_vs_labels(reviews: DataFrame, labels: DataFrame, rules: SpamRules
     """Agreement of each rule (and of any rule) with moderators' labels.
 
     Rows: ``rule, flagged, true_positives, labelled_spam, precision, recall``.
-    Each labelled record counts once: review copies are reduced to one per
-    record id before the join.
+    Reviews are cut to labelled records by the join first, then each record's
+    copies are reduced to one, so only labelled rows are shuffled.
     """
     flags = spam_rule_flags(rules)
-    scored = reviews.select("record_id", *[f.alias(n) for n, f in flags.items()]).groupBy("record_id").agg(
-        *[F.max(n).alias(n) for n in RULE_NAMES]
+    labelled = reviews.join(labels.select("record_id", F.col("is_spam").alias("label")), "record_id")
+    scored = labelled.select("record_id", "label", *[f.alias(n) for n, f in flags.items()]).groupBy("record_id").agg(
+        F.first("label").alias("label"), *[F.max(n).alias(n) for n in RULE_NAMES]
     )
     any_rule = F.lit(False)
     for n in RULE_NAMES:
         any_rule = any_rule | F.col(n)
-    joined = labels.select("record_id", F.col("is_spam").alias("label")).join(scored, "record_id").withColumn(
-        "any", any_rule
-    )
+    joined = scored.withColumn("any", any_rule)
     names = list(RULE_NAMES) + ["any"]
     aggs = [F.count_if("label").alias("labelled_spam")]
     for n in names:
