@@ -19,24 +19,38 @@ def _bad_text(c: str):
     return F.col(c).isNull() | (F.length(t) < 1) | (F.length(t) > MAX_TEXT)
 
 
+def repeated_ids(items: DataFrame) -> DataFrame:
+    """Item ids that occur in more than one row: ``item_id, repeated``.
+
+    Counted with partial aggregation, so even an id repeated in a large share
+    of the rows is reduced inside every input partition.
+    """
+    return (
+        items.groupBy("item_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("item_id", F.lit(True).alias("repeated"))
+    )
+
+
 def _with_checks(items: DataFrame) -> DataFrame:
-    """Items with their rule checks and the reasons they break.
+    """Items with the reasons they break the rules (empty when valid).
 
-    The id count uses a window partitioned by ``item_id``: one shuffle on the
-    key, and each id's rows stay together, so no id is a hot group beyond its
-    own copies.
+    The repeated ids, usually few, are joined back to the rows; adaptive
+    execution broadcasts them when they are small.
     """
-    n_rows = F.count(F.lit(1)).over(Window.partitionBy("item_id"))
-    return items.withColumn(
+    flagged = items.join(repeated_ids(items), "item_id", "left")
+    repeated = F.coalesce(F.col("repeated"), F.lit(False))
+    return flagged.withColumn(
         "reasons",
         F.array_compact(
             F.array(
                 F.when(_bad_text("title"), F.lit("title")),
                 F.when(_bad_text("category"), F.lit("category")),
-                F.when(n_rows > 1, F.lit("repeated_id")),
+                F.when(repeated, F.lit("repeated_id")),
             )
         ),
-    )
+    ).drop("repeated")
 
 
 def prepare_items(items: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickguard import schemas
-from clickguard.sinks.files import path_exists
+from clickguard.sinks.files import try_read
 
 
 def read_blocklist(spark: SparkSession, path: str) -> DataFrame:
     """The stored blocklist (``ip, listed_at``); a missing store reads as no rows."""
-    if not path_exists(spark, path):
+    stored = try_read(spark, path, "parquet", schemas.BLOCKLIST)
+    if stored is None:
         return spark.createDataFrame([], schemas.BLOCKLIST)
-    return spark.read.schema(schemas.BLOCKLIST).parquet(path)
+    return stored
 
 
 def seed_blocklist(blocklist: DataFrame, path: str) -> None:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,12 +108,17 @@ def write_hourly(df: DataFrame, path: str, epoch_col: str = "epoch_s", fmt: str
     out.write.mode(mode).partitionBy(*HOUR_PARTS).format(fmt).save(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on any file system Spark can reach."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
+def try_read(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame | None:
+    """The table stored at ``path``, or None when nothing is stored there."""
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    try:
+        return reader.load(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def load_or_create(
@@ -123,6 +129,8 @@ def load_or_create(
     fmt: str = "parquet",
 ) -> DataFrame:
     """Reuse the table stored at ``path``; build, store and reread it when absent or forced."""
-    if force or not path_exists(spark, path):
-        build().write.mode("overwrite").format(fmt).save(path)
+    stored = None if force else try_read(spark, path, fmt)
+    if stored is not None:
+        return stored
+    build().write.mode("overwrite").format(fmt).save(path)
     return spark.read.format(fmt).load(path)
