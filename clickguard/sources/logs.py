@@ -90,21 +90,37 @@ def tsv_to_json(lines: DataFrame, kind: str = "reviews") -> DataFrame:
     )
 
 
-def read_tsv_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Read tab-separated log files directly: header skipped, fields by position, malformed lines flagged."""
+# Reader options for the unquoted, tab-separated log files: header skipped,
+# no quote handling, no trimming, wrong-width lines kept in _corrupt_record.
+TSV_OPTIONS = {
+    "sep": "\t",
+    "header": "true",
+    "quote": "",
+    "escape": "",
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def tsv_file_schema(kind: str):
     from pyspark.sql import types as T
 
     fields = kind_fields(kind)
-    schema = T.StructType([T.StructField(n, T.StringType(), True) for n in fields] + [T.StructField("_corrupt_record", T.StringType(), True)])
-    return (
-        spark.read.schema(schema)
-        .option("sep", "\t")
-        .option("header", "true")
-        .option("quote", "")
-        .option("escape", "")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
+    return T.StructType(
+        [T.StructField(n, T.StringType(), True) for n in fields] + [T.StructField("_corrupt_record", T.StringType(), True)]
     )
+
+
+def read_tsv_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Read tab-separated log files directly: header skipped, fields by position, malformed lines flagged."""
+    return spark.read.schema(tsv_file_schema(kind)).options(**TSV_OPTIONS).csv(path)
+
+
+def stream_tsv_files(spark: SparkSession, path: str, kind: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Pick up new tab-separated log files under ``path`` as a stream, with :func:`read_tsv_files`'s rules."""
+    reader = spark.readStream.schema(tsv_file_schema(kind)).options(**TSV_OPTIONS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.csv(path)

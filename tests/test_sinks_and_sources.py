@@ -167,3 +167,28 @@ def test_registered_landed_views_see_files_landed_later(spark, scratch):
     assert [(r.record_id, r.item_id, r.epoch_s) for r in rows] == [(i, i, 1793494600 + i) for i in range(1, 6)]
     window = read_arrival_window(spark, root)
     assert sorted(r.record_id for r in window.collect()) == [1, 2, 3, 4]
+
+
+def test_tsv_files_batch_and_stream(spark, scratch):
+    import os
+
+    from clickguard.sources.logs import read_tsv_files, stream_tsv_files
+
+    folder = f"{scratch}/views"
+    os.makedirs(folder)
+    # Made-up log files in the generator's format.
+    with open(f"{folder}/1_view.tsv", "w") as f:
+        f.write('item_id\ttimestamp\tdevice_type\tip\n"7\t1.0\tmobile\t10.0.0.1\n8\t2.0\ttablet\n')
+    got = read_tsv_files(spark, folder, "views").collect()
+    assert [(r.item_id, r.ip) for r in got if r._corrupt_record is None] == [('"7', "10.0.0.1")]
+    assert [r._corrupt_record for r in got if r._corrupt_record is not None] == ["8\t2.0\ttablet"]
+    q = (
+        stream_tsv_files(spark, folder, "views")
+        .writeStream.format("memory")
+        .queryName("tsv_stream_test")
+        .option("checkpointLocation", f"{scratch}/ck")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    assert spark.table("tsv_stream_test").count() == 2
