@@ -125,3 +125,32 @@ def stale_blocklist_entries(blocklist: DataFrame, views: DataFrame, reviews: Dat
     """
     seen = views.select("ip").union(reviews.select("ip")).where(F.col("ip").isNotNull()).distinct()
     return current_blocklist(blocklist).join(seen, "ip", "left_anti")
+
+
+def blocked_traffic_by_hour(views: DataFrame, blocklist: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Per UTC event hour: ``hour_start, views, blocked_views, blocked_share``.
+
+    A view counts as blocked when its address is listed (exact text). The
+    blocklist is joined as a set of flags (broadcast when its checked size
+    allows), and the hourly counts are one aggregate with partial aggregation.
+    Views with no parsable time are left out.
+    """
+    from clickguard.functions.parsing import parse_epoch_s
+    from clickguard.functions.time import bucket_start
+
+    size = blocklist_size(blocklist)
+    listed = blocklist.select("ip").where(F.col("ip").isNotNull()).distinct().withColumn("_listed", F.lit(True))
+    listed = F.broadcast(listed) if size.rows <= broadcast_rows else listed
+    hours = views.select("ip", bucket_start(parse_epoch_s("date_timestamp"), 3600).alias("hour"))
+    flagged = hours.join(listed, "ip", "left")
+    counts = (
+        flagged.where(F.col("hour").isNotNull())
+        .groupBy("hour")
+        .agg(F.count(F.lit(1)).alias("views"), F.count("_listed").alias("blocked_views"))
+    )
+    return counts.select(
+        F.timestamp_seconds("hour").alias("hour_start"),
+        "views",
+        "blocked_views",
+        (F.col("blocked_views") / F.col("views")).alias("blocked_share"),
+    )

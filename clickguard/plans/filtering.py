@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clickguard import schemas
 from clickguard.operators import filtering
+from clickguard.plans.reference_sql import PARSED_VIEWS
 from clickguard.session import work_folder
 from clickguard.sinks.files import append_json, overwrite_json, read_json
 from clickguard.sources.tables import read_table, register_tables
@@ -93,6 +94,11 @@ def stale_blocklist_entries(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def blocked_traffic_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each UTC hour's views that comes from blocked addresses."""
+    return filtering.blocked_traffic_by_hour(read_table(spark, root, "view_log"), read_table(spark, root, "ip_blocklist"))
+
+
 # Reference SQL of the jobs above, over the tables by name.
 FILTER_BLOCKED_VIEWS_SQL = "SELECT * FROM view_log WHERE ip NOT IN (SELECT ip FROM ip_blocklist)"
 
@@ -116,3 +122,11 @@ WHERE ip IS NOT NULL
   AND ip NOT IN (SELECT ip FROM view_log WHERE ip IS NOT NULL)
   AND ip NOT IN (SELECT ip FROM review_log WHERE ip IS NOT NULL)
 GROUP BY ip"""
+
+BLOCKED_TRAFFIC_BY_HOUR_SQL = f"""WITH {PARSED_VIEWS},
+listed AS (SELECT DISTINCT ip FROM ip_blocklist WHERE ip IS NOT NULL),
+h AS (SELECT v.ip, v.epoch_s - ((v.epoch_s % 3600) + 3600) % 3600 AS hour, l.ip IS NOT NULL AS blocked
+      FROM parsed_views v LEFT JOIN listed l ON v.ip = l.ip WHERE v.epoch_s IS NOT NULL)
+SELECT to_timestamp(hour) AS hour_start, count(*) AS views, count(*) FILTER (WHERE blocked) AS blocked_views,
+       count(*) FILTER (WHERE blocked) / count(*) AS blocked_share
+FROM h GROUP BY hour"""

@@ -33,6 +33,11 @@ def register_tables(spark: SparkSession, root: str, *names: str) -> None:
         read_table(spark, root, name).createOrReplaceTempView(name)
 
 
+def read_catalog_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
+    """Load a table registered in the catalog by name (optionally qualified by database)."""
+    return spark.table(f"{database}.{name}" if database else name)
+
+
 def register_frames(**frames: DataFrame) -> None:
     """Expose DataFrames to SQL under the given names."""
     for name, df in frames.items():

@@ -25,6 +25,7 @@ CASES = [
     (filtering.filter_audit, filtering.FILTER_AUDIT_SQL),
     (filtering.blocked_ip_impact, filtering.BLOCKED_IP_IMPACT_SQL),
     (filtering.stale_blocklist_entries, filtering.STALE_BLOCKLIST_ENTRIES_SQL),
+    (filtering.blocked_traffic_by_hour, filtering.BLOCKED_TRAFFIC_BY_HOUR_SQL),
     (reports.top_items, reports.TOP_ITEMS_SQL),
     (reports.top_categories, reports.TOP_CATEGORIES_SQL),
     (reports.device_distribution, reports.DEVICE_DISTRIBUTION_SQL),
