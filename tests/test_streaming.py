@@ -122,7 +122,12 @@ def test_landing_lands_each_line_once_across_restart(spark, scratch):
     run()
     feed(spark.createDataFrame(lines[3:], schemas.LOG_LINES), src, 1)
     run()
-    landed = read_json(spark, f"{base}/landed", schemas.VIEW_RECORD.add("file_name", "string").add("line_no", "long"))
+    from pyspark.sql import types as T
+
+    schema = T.StructType(
+        list(schemas.VIEW_RECORD.fields) + [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
+    )
+    landed = read_json(spark, f"{base}/landed", schema)
     assert rows_of(landed, ["file_name", "line_no", "device_type"]) == [
         ("h/views/1_view.tsv", 2, "mobile"), ("h/views/2_view.tsv", 2, None)]
     assert spark.read.json(f"{base}/bad").count() == 1
