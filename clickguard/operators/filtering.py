@@ -51,8 +51,9 @@ def filter_blocked(
     keys = blocklist.select("ip").where(F.col("ip").isNotNull())
     if size.rows <= broadcast_rows:
         keys = F.broadcast(keys)
-    else:
-        keys = keys.distinct()
+    # Beyond the broadcast limit both sides are shuffled on ip as they are (a
+    # repeated key does not change an anti join), which is the shape adaptive
+    # execution needs to split a hot address's partition into several tasks.
     kept = events.join(keys, "ip", "left_anti").select(*events.columns)
     if nulls == "not_in":
         kept = kept.where(F.col("ip").isNotNull())
@@ -81,18 +82,22 @@ def filter_audit(events: DataFrame, blocklist: DataFrame) -> DataFrame:
 def blocked_ip_impact(views: DataFrame, reviews: DataFrame, blocklist: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Per distinct blocked address: ``ip, views_removed, reviews_removed``.
 
-    Traffic is first cut to listed addresses with a semi join (the blocklist
-    broadcast when its checked size allows), then counted per address, where
-    partial aggregation absorbs hot addresses; the final joins see one row per
-    address.
+    With a blocklist small enough to broadcast, traffic is cut to listed
+    addresses map-side first and then counted. Otherwise it is counted per
+    address first (partial aggregation absorbs a hot address) and the counts,
+    one row per address, are joined to the blocklist. The final joins see one
+    row per address.
     """
     ips = blocklist.select("ip").where(F.col("ip").isNotNull()).distinct()
     size = blocklist_size(blocklist)
-    keys = F.broadcast(ips) if size.rows <= broadcast_rows else ips
+    small = size.rows <= broadcast_rows
 
     def removed(events: DataFrame, name: str) -> DataFrame:
-        listed = events.select("ip").join(keys, "ip", "left_semi")
-        return listed.groupBy("ip").agg(F.count(F.lit(1)).alias(name))
+        rows = events.select("ip").where(F.col("ip").isNotNull())
+        if small:
+            rows = rows.join(F.broadcast(ips), "ip", "left_semi")
+        counts = rows.groupBy("ip").agg(F.count(F.lit(1)).alias(name))
+        return counts if small else counts.join(ips, "ip", "left_semi")
 
     v = removed(views, "views_removed")
     r = removed(reviews, "reviews_removed")
@@ -130,10 +135,11 @@ def stale_blocklist_entries(blocklist: DataFrame, views: DataFrame, reviews: Dat
 def blocked_traffic_by_hour(views: DataFrame, blocklist: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Per UTC event hour: ``hour_start, views, blocked_views, blocked_share``.
 
-    A view counts as blocked when its address is listed (exact text). The
-    blocklist is joined as a set of flags (broadcast when its checked size
-    allows), and the hourly counts are one aggregate with partial aggregation.
-    Views with no parsable time are left out.
+    A view counts as blocked when its address is listed (exact text). Views
+    are first counted per (address, hour), so a hot address is at most one
+    row per hour before the join; the blocklist is then joined as a set of
+    flags (broadcast when its checked size allows) and the counts summed per
+    hour. Views with no parsable time are left out.
     """
     from clickguard.functions.parsing import parse_epoch_s
     from clickguard.functions.time import bucket_start
@@ -142,11 +148,11 @@ def blocked_traffic_by_hour(views: DataFrame, blocklist: DataFrame, broadcast_ro
     listed = blocklist.select("ip").where(F.col("ip").isNotNull()).distinct().withColumn("_listed", F.lit(True))
     listed = F.broadcast(listed) if size.rows <= broadcast_rows else listed
     hours = views.select("ip", bucket_start(parse_epoch_s("date_timestamp"), 3600).alias("hour"))
-    flagged = hours.join(listed, "ip", "left")
-    counts = (
-        flagged.where(F.col("hour").isNotNull())
-        .groupBy("hour")
-        .agg(F.count(F.lit(1)).alias("views"), F.count("_listed").alias("blocked_views"))
+    per_ip_hour = hours.groupBy("ip", "hour").agg(F.count(F.lit(1)).alias("n")).where(F.col("hour").isNotNull())
+    flagged = per_ip_hour.join(listed, "ip", "left")
+    counts = flagged.groupBy("hour").agg(
+        F.sum("n").cast("bigint").alias("views"),
+        F.sum(F.when(F.col("_listed"), F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("blocked_views"),
     )
     return counts.select(
         F.timestamp_seconds("hour").alias("hour_start"),
