@@ -149,8 +149,20 @@ def unknown_item_views(views: DataFrame, catalog: DataFrame) -> DataFrame:
     return item_view_counts(views).join(known, "item_id", "left_anti")
 
 
-def enrich_views(parsed_views: DataFrame, items: DataFrame, how: str = "inner") -> DataFrame:
-    """Parsed views with the item's title and category; unknown items drop out of an inner join."""
-    return parsed_views.where(F.col("item_id").isNotNull()).join(
-        items.select("item_id", "title", "category"), "item_id", how
-    ).select("record_id", "item_id", "epoch_s", "device_type", "ip", "title", "category")
+# Largest catalog, in rows, sent whole to every executor for a row-level join.
+CATALOG_BROADCAST_ROWS = 5_000_000
+
+
+def enrich_views(parsed_views: DataFrame, items: DataFrame, how: str = "inner", broadcast_rows: int = CATALOG_BROADCAST_ROWS) -> DataFrame:
+    """Parsed views with the item's title and category; unknown items drop out of an inner join.
+
+    Item popularity is highly skewed, so the catalog side is counted first and
+    broadcast when it fits: the views then stream through without a shuffle.
+    A larger catalog falls back to a shuffled join.
+    """
+    side = items.select("item_id", "title", "category")
+    if side.count() <= broadcast_rows:
+        side = F.broadcast(side)
+    return parsed_views.where(F.col("item_id").isNotNull()).join(side, "item_id", how).select(
+        "record_id", "item_id", "epoch_s", "device_type", "ip", "title", "category"
+    )
