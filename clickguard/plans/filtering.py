@@ -11,7 +11,8 @@ from clickguard.operators import filtering
 from clickguard.plans.reference_sql import PARSED_VIEWS
 from clickguard.session import work_folder
 from clickguard.sinks.files import append_json, overwrite_json, read_json
-from clickguard.sources.tables import read_table, register_tables
+from clickguard.sinks.blocklist import read_blocklist
+from clickguard.sources.tables import read_table, register_tables, table_path
 
 log = logging.getLogger(__name__)
 
@@ -83,8 +84,8 @@ def blocked_ip_impact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_blocklist(spark: SparkSession, root: str) -> DataFrame:
-    """The stored blocklist as a set of addresses with the time each was first stored."""
-    return filtering.current_blocklist(read_table(spark, root, "ip_blocklist"))
+    """The stored blocklist as a set of addresses with the time each was first stored; a missing one is empty."""
+    return filtering.current_blocklist(read_blocklist(spark, table_path(root, "ip_blocklist")))
 
 
 def stale_blocklist_entries(spark: SparkSession, root: str) -> DataFrame:

@@ -61,3 +61,9 @@ def test_json_round_trip_keeps_microseconds(spark, scratch):
     out = f"{scratch}/j"
     filter_and_write(df, blocklist_frame(spark, []), out)
     assert read_json(spark, out, schemas.VIEW_WIRE).first().arrival_ts == ts
+
+
+def test_missing_blocklist_reads_as_empty(spark, scratch):
+    from clickguard.plans.filtering import current_blocklist
+
+    assert current_blocklist(spark, scratch).count() == 0
