@@ -28,6 +28,25 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 * 1024**2) -> dict:
+    """Settings sized for a run over ``input_bytes`` of input on ``total_cores`` cores.
+
+    Scan splits of ``target_partition_bytes`` keep each task's input near the
+    Parquet row-group size; the first shuffle starts with enough partitions for
+    the whole input at that size (at least two waves of tasks), and adaptive
+    execution then coalesces the ones that turn out small. For 100 TB on 8,000
+    cores this gives about 400,000 initial shuffle partitions of 256 MB.
+    """
+    parts = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "clickguard", **conf) -> SparkSession:
     """A session with the recommended settings, for local runs and tests."""
     b = SparkSession.builder.master(master).appName(app_name)

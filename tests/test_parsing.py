@@ -80,3 +80,11 @@ def test_utc_hour_parts_ignore_session_zone(spark):
 
     t = dt.datetime.fromtimestamp(1793494600, dt.timezone.utc)
     assert (row.year, row.month, row.day, row.hour) == (t.year, t.month, t.day, t.hour)
+
+
+def test_scale_conf_sizes_partitions_from_input():
+    from clickguard.session import scale_conf
+
+    conf = scale_conf(100 * 1024**4, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert int(scale_conf(1024, 8)["spark.sql.shuffle.partitions"]) == 16
