@@ -88,14 +88,6 @@ def quarantine_reviews(reviews: DataFrame) -> DataFrame:
     return with_reasons(reviews, review_checks()).where(F.size("reasons") > 0)
 
 
-def split_quarantine(df: DataFrame, checks: dict) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, quarantined rows with reasons) from one labelled pass."""
-    labelled = with_reasons(df, checks)
-    clean = labelled.where(F.size("reasons") == 0).drop("reasons")
-    bad = labelled.where(F.size("reasons") > 0)
-    return clean, bad
-
-
 def write_checked(df: DataFrame, checks: dict, path: str) -> None:
     """Write rows in one pass into ``status=clean`` and ``status=quarantine`` folders.
 

@@ -73,5 +73,8 @@ ITEM_DUMP = T.StructType(
     ]
 )
 
+# Folder columns of the landing layout (UTC arrival hour) and of event-hour layouts.
+HOUR_PARTS = ["year", "month", "day", "hour"]
+
 # Timestamp layout for JSON output that keeps microseconds and the offset.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"

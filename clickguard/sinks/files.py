@@ -90,7 +90,7 @@ def read_items_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.ITEMS).options(**ITEM_CSV_READ).csv(path)
 
 
-HOUR_PARTS = ["year", "month", "day", "hour"]
+HOUR_PARTS = schemas.HOUR_PARTS
 
 
 def with_event_hour(df: DataFrame, epoch_col: str = "epoch_s") -> DataFrame:

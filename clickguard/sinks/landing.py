@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickguard import schemas
 from clickguard.functions.time import utc_hour_parts
 
-ARRIVAL_PARTS = ["year", "month", "day", "hour"]
+ARRIVAL_PARTS = schemas.HOUR_PARTS
 
 
 def arrival_seconds(c="arrival_ts") -> Column:

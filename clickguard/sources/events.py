@@ -4,11 +4,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickguard import schemas
 
-ARRIVAL_PARTS = ["year", "month", "day", "hour"]
-
 
 def wire_schema(kind: str):
     if kind == "views":
@@ -56,14 +55,16 @@ def read_arrival_range(spark: SparkSession, root: str, kind: str, start: dt.date
 
 
 def _landed_schema(kind: str):
-    from pyspark.sql import types as T
-
-    parts = [T.StructField(p, T.IntegerType(), True) for p in ARRIVAL_PARTS]
+    parts = [T.StructField(p, T.IntegerType(), True) for p in schemas.HOUR_PARTS]
     return T.StructType(list(wire_schema(kind).fields) + parts)
 
 
 def create_external_table(spark: SparkSession, name: str, path: str, schema, fmt: str = "json", options: dict | None = None) -> DataFrame:
-    """Make files queryable by name in place; files landed later show up on the next query."""
+    """Name files in place as an external table of the catalog.
+
+    The catalog caches the table's file listing; files written later by other
+    jobs show up after ``REFRESH TABLE <name>``.
+    """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source=fmt, schema=schema, **(options or {}))
     return spark.table(name)
