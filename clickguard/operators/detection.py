@@ -23,16 +23,27 @@ DEFAULT_THRESHOLD = 5
 RULES = ("per_second", "hourly", "average")
 
 
+def known_groups(key: str, count: str):
+    """Keep aggregated groups whose ``key`` is not NULL.
+
+    Written against the group's count so the optimizer keeps it above the
+    aggregate: a plain NULL test on a grouping key would be pushed below it and
+    re-evaluate the key's parse for every input row.
+    """
+    return F.when(F.col(key).isNotNull(), F.col(count)) > 0
+
+
 def ip_bucket_counts(views: DataFrame, seconds: int = 1) -> DataFrame:
     """Views per IP and bucket: ``ip, bucket_start, amount``.
 
-    Rows with a NULL address or time are grouped like any other and dropped
-    after the aggregate, so the parse runs once per row instead of once in a
-    pushed-down filter and again in the projection.
+    Rows with a NULL time are grouped like any other and dropped after the
+    aggregate (see :func:`known_groups`), so the time is parsed once per row.
     """
-    p = parse_views(views).select("ip", bucket_start("epoch_s", seconds).alias("bucket_start"))
-    counts = p.groupBy("ip", "bucket_start").agg(F.count(F.lit(1)).alias("amount"))
-    return counts.where(F.col("ip").isNotNull() & F.col("bucket_start").isNotNull())
+    p = parse_views(views).where(F.col("ip").isNotNull())
+    counts = p.groupBy("ip", bucket_start("epoch_s", seconds).alias("bucket_start")).agg(
+        F.count(F.lit(1)).alias("amount")
+    )
+    return counts.where(known_groups("bucket_start", "amount"))
 
 
 def offending_ips(bucket_counts: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickguard.functions.parsing import parse_item_id, parse_stars
+from clickguard.operators.detection import known_groups
 from clickguard.operators.ordering import top_k, top_k_per_group
 from clickguard.operators.reviews import complete_reviews
 from clickguard.functions.text import DEFAULT_RULES, SpamRules, spam_rule_flags
@@ -17,12 +18,8 @@ from clickguard.functions.text import DEFAULT_RULES, SpamRules, spam_rule_flags
 
 def item_view_counts(views: DataFrame) -> DataFrame:
     """Views per parsed item id (NULL ids ignored): ``item_id, views``."""
-    return (
-        views.select(parse_item_id("item_id").alias("item_id"))
-        .where(F.col("item_id").isNotNull())
-        .groupBy("item_id")
-        .agg(F.count(F.lit(1)).alias("views"))
-    )
+    counts = views.groupBy(parse_item_id("item_id").alias("item_id")).agg(F.count(F.lit(1)).alias("views"))
+    return counts.where(known_groups("item_id", "views"))
 
 
 def rank_items(item_counts: DataFrame, k: int = 10) -> DataFrame:
@@ -117,30 +114,34 @@ def rated_reviews(reviews: DataFrame, rules: SpamRules = DEFAULT_RULES) -> DataF
     )
 
 
+def _ratings(candidates: DataFrame) -> DataFrame:
+    """Mean parsed stars per parsed item id over candidate reviews.
+
+    Items and stars are parsed inside the aggregate: a NULL star is not
+    counted, and the NULL item group is dropped afterwards, so each field is
+    parsed once per row.
+    """
+    stars = parse_stars("stars")
+    counts = candidates.groupBy(parse_item_id("item_id").alias("item_id")).agg(
+        F.count(stars).alias("n_reviews"), F.sum(stars).alias("_star_sum")
+    )
+    return counts.where(known_groups("item_id", "n_reviews")).select(
+        "item_id", "n_reviews", (F.col("_star_sum").cast("double") / F.col("n_reviews")).alias("avg_stars")
+    )
+
+
 def average_ratings(reviews: DataFrame, rules: SpamRules = DEFAULT_RULES) -> DataFrame:
     """Mean stars per item over rated reviews: ``item_id, n_reviews, avg_stars``."""
-    return (
-        rated_reviews(reviews, rules)
-        .groupBy("item_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_reviews"),
-            (F.sum("stars").cast("double") / F.count(F.lit(1))).alias("avg_stars"),
-        )
-    )
+    flags = spam_rule_flags(rules)
+    spam = F.lit(False)
+    for f in flags.values():
+        spam = spam | f
+    return _ratings(complete_reviews(reviews).where(~spam))
 
 
 def average_ratings_from_labelled(labelled: DataFrame) -> DataFrame:
     """Mean stars per item from reviews already labelled with ``is_spam``."""
-    rated = (
-        complete_reviews(labelled)
-        .where(~F.col("is_spam"))
-        .select(parse_item_id("item_id").alias("item_id"), parse_stars("stars").alias("stars"))
-        .where(F.col("item_id").isNotNull() & F.col("stars").isNotNull())
-    )
-    return rated.groupBy("item_id").agg(
-        F.count(F.lit(1)).alias("n_reviews"),
-        (F.sum("stars").cast("double") / F.count(F.lit(1))).alias("avg_stars"),
-    )
+    return _ratings(complete_reviews(labelled).where(~F.col("is_spam")))
 
 
 def unknown_item_views(views: DataFrame, catalog: DataFrame) -> DataFrame:

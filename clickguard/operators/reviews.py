@@ -25,12 +25,13 @@ def spam_share_by_item(reviews: DataFrame, rules: SpamRules = DEFAULT_RULES) ->
     any_rule = F.lit(False)
     for f in flags.values():
         any_rule = any_rule | f
-    return (
+    counts = (
         reviews.select(parse_item_id("item_id").alias("item_id"), any_rule.alias("spam"))
-        .where(F.col("item_id").isNotNull())
         .groupBy("item_id")
         .agg(F.count(F.lit(1)).alias("reviews"), F.count_if("spam").alias("spam_reviews"))
-        .withColumn("spam_share", F.col("spam_reviews") / F.col("reviews"))
+    )
+    return counts.where(F.when(F.col("item_id").isNotNull(), F.col("reviews")) > 0).withColumn(
+        "spam_share", F.col("spam_reviews") / F.col("reviews")
     )
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickguard.functions.parsing import parse_item_id
+from clickguard.operators.detection import known_groups
 from clickguard.operators.ordering import top_k
 
 # Counters per partition summary; the count error bound is N / (COUNTERS + 1).
@@ -28,7 +29,7 @@ COUNTERS = 2000
 
 def _misra_gries(counters: int):
     def summarise(batches):
-        parts = [pdf["item_id"].value_counts(sort=False) for pdf in batches]
+        parts = [pdf.loc[pdf["known"], "item_id"].value_counts(sort=False) for pdf in batches]
         if not parts:
             return
         counts = pd.concat(parts).groupby(level=0).sum()
@@ -49,7 +50,10 @@ def approx_top_items(views: DataFrame, k: int = 10, counters: int = COUNTERS) ->
 
     Each estimate is within N / (counters + 1) below the true count.
     """
-    ids = views.select(parse_item_id("item_id").alias("item_id")).where(F.col("item_id").isNotNull())
+    # Ids reach Python as non-null 64-bit integers with a flag for unparsable
+    # ones; within one projection the parse is evaluated once for both columns.
+    parsed = parse_item_id("item_id")
+    ids = views.select(F.coalesce(parsed, F.lit(0)).alias("item_id"), parsed.isNotNull().alias("known"))
     summaries = ids.mapInPandas(_misra_gries(counters), "item_id long, views_est long")
     merged = summaries.groupBy("item_id").agg(F.sum("views_est").cast("bigint").alias("views_est"))
     ranked = top_k(merged, [F.desc("views_est"), F.asc("item_id")], k)
@@ -66,12 +70,15 @@ def approx_distinct_ips_per_item(views: DataFrame, lg_k: int = 14) -> DataFrame:
 
     With ``lg_k=14`` the relative standard error of large counts is about 0.8%.
     """
-    return (
-        views.select(parse_item_id("item_id").alias("item_id"), "ip")
-        .where(F.col("item_id").isNotNull() & F.col("ip").isNotNull())
-        .groupBy("item_id")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_key("ip"), lg_k)).cast("bigint").alias("ips_est"))
+    sketches = (
+        views.where(F.col("ip").isNotNull())
+        .groupBy(parse_item_id("item_id").alias("item_id"))
+        .agg(
+            F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_key("ip"), lg_k)).cast("bigint").alias("ips_est"),
+            F.count(F.lit(1)).alias("_rows"),
+        )
     )
+    return sketches.where(known_groups("item_id", "_rows")).select("item_id", "ips_est")
 
 
 def approx_ip_rate_quantiles(views: DataFrame, quantiles=(0.5, 0.9, 0.99, 0.999), accuracy: int = 10000) -> DataFrame:

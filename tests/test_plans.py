@@ -28,3 +28,12 @@ def test_popular_items_filter_broadcasts_the_checked_blocklist(spark, sf0001):
     kept = filtering.filter_blocked(read_table(spark, sf0001, "view_log"), read_table(spark, sf0001, "ip_blocklist"))
     p = plan(ops.top_items(kept))
     assert "BroadcastHashJoin" in p and "LeftAnti" in p
+
+
+def test_time_and_item_parsing_run_once_per_row(spark, sf0001):
+    from clickguard.plans import reports as report_jobs
+
+    p = plan(detection.suspicious_ips_per_second(spark, sf0001))
+    assert p.count("{1,12}") == 1
+    p = plan(report_jobs.top_items(spark, sf0001))
+    assert p.count("^-?[0-9]+$") == 1
