@@ -54,6 +54,20 @@ def review_text(title="review_title", text="review_text") -> Column:
     return F.concat(F.coalesce(_col(title), F.lit("")), F.lit(" "), F.coalesce(_col(text), F.lit("")))
 
 
+UPPER_ASCII = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+LOWER_ASCII = UPPER_ASCII.lower()
+
+
+def count_chars(c: Column, chars: str) -> Column:
+    """How many characters of ``c`` are among ``chars`` (a character map, no regex)."""
+    return F.length(c) - F.length(F.translate(c, chars, ""))
+
+
+def ascii_letter_counts(c: Column) -> tuple[Column, Column]:
+    """(ASCII letters, upper-case ASCII letters) in ``c``."""
+    return count_chars(c, UPPER_ASCII + LOWER_ASCII), count_chars(c, UPPER_ASCII)
+
+
 def _contains_any(c: Column, needles) -> Column:
     out = F.lit(False)
     for n in needles:
@@ -65,8 +79,7 @@ def spam_rule_flags(rules: SpamRules = DEFAULT_RULES, title="review_title", text
     """One boolean column per rule name, in rule order."""
     t = review_text(title, text)
     low = F.lower(t)
-    letters = F.length(F.regexp_replace(t, "[^A-Za-z]", ""))
-    upper = F.length(F.regexp_replace(t, "[^A-Z]", ""))
+    letters, upper = ascii_letter_counts(t)
     return {
         "link": _contains_any(low, rules.link_markers),
         "phrase": _contains_any(low, rules.phrases),

@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickguard.functions.text import review_text, spam_rule_flags
+from clickguard.functions.text import ascii_letter_counts, count_chars, review_text, spam_rule_flags
 from clickguard.operators.dedupe import dedupe_records
 
 HASH_FEATURES = 1 << 14
@@ -34,18 +34,17 @@ SHAPE_COLUMNS = [
 def with_features(reviews: DataFrame) -> DataFrame:
     """Reviews plus the text column and the numeric shape features."""
     t = review_text()
-    letters = F.length(F.regexp_replace(t, "[^A-Za-z]", ""))
-    upper = F.length(F.regexp_replace(t, "[^A-Z]", ""))
+    letters, upper = ascii_letter_counts(t)
     flags = spam_rule_flags()
     return reviews.select(
         "*",
         t.alias("text"),
         *[flags[n].cast("double").alias(f"f_{n}") for n in ("link", "phrase", "symbols", "shouting")],
         F.when(letters > 0, upper / letters).otherwise(F.lit(0.0)).alias("f_upper_share"),
-        F.length(F.regexp_replace(t, "[^!$%&*#]", "")).cast("double").alias("f_symbol_chars"),
+        count_chars(t, "!$%&*#").cast("double").alias("f_symbol_chars"),
         F.size(F.regexp_extract_all(F.lower(t), F.lit("(https?://|www\\.)"), 0)).cast("double").alias("f_links"),
         F.log1p(F.length(t)).alias("f_log_length"),
-        F.length(F.regexp_replace(t, "[^!]", "")).cast("double").alias("f_exclaims"),
+        count_chars(t, "!").cast("double").alias("f_exclaims"),
     )
 
 
