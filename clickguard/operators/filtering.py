@@ -60,7 +60,7 @@ def filter_blocked(
     return kept
 
 
-# The same filter written in SQL, as the reference formulation to compare with.
+# The same filter as a SQL NOT IN subquery, for comparison in tests.
 NOT_IN_SQL = "SELECT * FROM {events} WHERE ip NOT IN (SELECT ip FROM {blocklist})"
 
 
