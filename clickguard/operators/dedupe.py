@@ -1,11 +1,11 @@
 """Removal of delivery retries.
 
 A retry repeats a record under the same ``record_id``. One copy per id is kept,
-the one with the earliest ``arrival_ts``. Retries are rare, so the rows are
-shuffled once on ``record_id``, sorted there by arrival and the first of each
-id kept; a partial aggregate before the shuffle would sort every input
-partition to save almost nothing. Record ids are random 63-bit keys, so no
-partition is hot.
+the one with the earliest ``arrival_ts``: a ``row_number`` window on
+``record_id`` ordered by arrival, filtered to the first row. Spark turns that
+filter into a group limit on both sides of the shuffle, so each input
+partition already forwards one copy per id, and the rows are shuffled once.
+Record ids are random 63-bit keys, so no partition is hot.
 """
 
 from pyspark.sql import DataFrame, Window

@@ -29,7 +29,12 @@ def top_k(df: DataFrame, order, k: int | None, rank_col: str = "rank") -> DataFr
 
 
 def top_k_per_group(df: DataFrame, group, order, k: int, rank_col: str = "rank") -> DataFrame:
-    """The first ``k`` rows of each group in ``order``, with a 1-based rank per group."""
+    """The first ``k`` rows of each group in ``order``, with a 1-based rank per group.
+
+    Spark plans the ``rank <= k`` filter as a group limit before the shuffle as
+    well as after it, so every input partition sends at most ``k`` rows per
+    group and a hot group cannot gather all its rows in one task.
+    """
     w = Window.partitionBy(*([group] if isinstance(group, str) else group)).orderBy(*_sort_cols(order))
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= k)
 

@@ -37,3 +37,12 @@ def test_time_and_item_parsing_run_once_per_row(spark, sf0001):
     assert p.count("{1,12}") == 1
     p = plan(report_jobs.top_items(spark, sf0001))
     assert p.count("^-?[0-9]+$") == 1
+
+
+def test_top_k_per_group_limits_before_the_shuffle(spark, sf0001):
+    from clickguard.plans import reports as report_jobs
+
+    p = plan(report_jobs.top_items_per_category(spark, sf0001))
+    limit_at = p.rfind("WindowGroupLimit")
+    exchange_at = p.find("Exchange hashpartitioning(category")
+    assert exchange_at != -1 and limit_at > exchange_at
