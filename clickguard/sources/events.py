@@ -54,6 +54,22 @@ def read_arrival_range(spark: SparkSession, root: str, kind: str, start: dt.date
     return df.where(key.between(first, last)).where(exact).select(*fields)
 
 
+def stream_landed_events(spark: SparkSession, root: str, kind: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New landed records under ``root`` as a stream, oldest files first.
+
+    The stream source lists the arrival-hour folders recursively, so records
+    landed in new hours are picked up; ``max_files_per_trigger`` bounds each
+    micro-batch.
+    """
+    reader = (
+        spark.readStream.schema(_landed_schema(kind))
+        .option("timestampFormat", schemas.JSON_TIMESTAMP_FORMAT)
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.json(root).select(*[f.name for f in wire_schema(kind).fields])
+
+
 def _landed_schema(kind: str):
     parts = [T.StructField(p, T.IntegerType(), True) for p in schemas.HOUR_PARTS]
     return T.StructType(list(wire_schema(kind).fields) + parts)

@@ -133,3 +133,33 @@ def test_landing_lands_each_line_once_across_restart(spark, scratch):
     assert spark.read.json(f"{base}/bad").count() == 1
     hours = spark.read.json(f"{base}/landed").select("year", "month", "day", "hour").distinct().collect()
     assert [tuple(h) for h in hours] == [(2026, 11, 3, 4)]
+
+
+def test_stream_of_landed_folders_picks_up_new_hours(spark, scratch):
+    from clickguard.sinks.landing import land_by_arrival_hour
+    from clickguard.sources.events import stream_landed_events
+
+    def batch(hour, ids):
+        ts = dt.datetime(2026, 11, 2, hour, 15)
+        return spark.createDataFrame([(i, ts, "1", "1.0", "mobile", "a") for i in ids], schemas.VIEW_WIRE)
+
+    root, out, ck = f"{scratch}/landed", f"{scratch}/out", f"{scratch}/ck"
+
+    def run():
+        q = (
+            stream_landed_events(spark, root, "views", 1)
+            .writeStream.format("parquet")
+            .option("path", out)
+            .option("checkpointLocation", ck)
+            .trigger(availableNow=True)
+            .start()
+        )
+        q.awaitTermination()
+
+    land_by_arrival_hour(batch(3, [1, 2]), root)
+    run()
+    land_by_arrival_hour(batch(4, [3]), root)
+    run()
+    got = spark.read.parquet(out)
+    assert sorted(r.record_id for r in got.collect()) == [1, 2, 3]
+    assert got.columns == [f.name for f in schemas.VIEW_WIRE.fields]
