@@ -86,22 +86,24 @@ def stream_item_view_counts(views: DataFrame, out: str, checkpoint: str, trigger
 def stream_average_ratings(
     review_stream: DataFrame, blocklist: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Running ``n_reviews`` and star sum per item from rated reviews of unblocked addresses.
+    """Running ``n_reviews`` and ``avg_stars`` per item from rated reviews of unblocked addresses.
 
-    The blocklist is a static table joined to the stream. The average is the
-    sum over the count when the log is read (:func:`read_average_ratings`).
+    The blocklist is a static table joined to the stream. Each micro-batch
+    logs the items whose rating changed, with their new count and average.
     """
     kept = filtering.filter_blocked(review_stream, blocklist)
     sums = (
         reports.rated_reviews(kept)
         .groupBy("item_id")
         .agg(F.count(F.lit(1)).alias("n_reviews"), F.sum("stars").cast("bigint").alias("star_sum"))
+        .select("item_id", "n_reviews", (F.col("star_sum").cast("double") / F.col("n_reviews")).alias("avg_stars"))
     )
     return start_update_log(sums, out, checkpoint, trigger)
 
 
 def read_average_ratings(latest: DataFrame) -> DataFrame:
-    return latest.select("item_id", "n_reviews", (F.col("star_sum").cast("double") / F.col("n_reviews")).alias("avg_stars"))
+    """The current ratings from the latest logged row of each item."""
+    return latest.select("item_id", "n_reviews", "avg_stars")
 
 
 def stream_spam_labels(review_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
