@@ -118,14 +118,28 @@ def stream_spam_labels(review_stream: DataFrame, out: str, checkpoint: str, trig
     )
 
 
-def stream_dedupe(events: DataFrame, out: str, checkpoint: str, key: str = "record_id", trigger: dict | None = None) -> StreamingQuery:
-    """Pass each record id on once, however long ago it was first seen.
+def stream_dedupe(
+    events: DataFrame,
+    out: str,
+    checkpoint: str,
+    key: str = "record_id",
+    trigger: dict | None = None,
+    retry_horizon: str | None = None,
+) -> StreamingQuery:
+    """Pass each record id on once.
 
-    The state holds every key seen; at scale it belongs in the RocksDB state
-    store, whose state lives on disk rather than in executor memory.
+    By default an id is remembered however long ago it was first seen, so the
+    state holds every key; at scale it belongs in the RocksDB state store,
+    whose state lives on disk. With ``retry_horizon`` (for example
+    ``"2 days"``) ids are remembered only that long past the newest arrival,
+    which bounds the state when retries are known to come sooner.
     """
+    if retry_horizon:
+        deduped = events.withWatermark("arrival_ts", retry_horizon).dropDuplicatesWithinWatermark([key])
+    else:
+        deduped = events.dropDuplicates([key])
     return (
-        events.dropDuplicates([key])
+        deduped
         .writeStream.format("parquet")
         .option("path", out)
         .option("checkpointLocation", checkpoint)

@@ -163,3 +163,15 @@ def test_stream_of_landed_folders_picks_up_new_hours(spark, scratch):
     got = spark.read.parquet(out)
     assert sorted(r.record_id for r in got.collect()) == [1, 2, 3]
     assert got.columns == [f.name for f in schemas.VIEW_WIRE.fields]
+
+
+def test_dedupe_with_a_retry_horizon(spark, scratch):
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    t0 = dt.datetime(2026, 11, 2, 10, 0)
+    rows = [(1, t0, "1", "1.0", "mobile", "a"), (1, t0 + dt.timedelta(minutes=5), "1", "1.0", "mobile", "a"),
+            (2, t0, "2", "1.0", "mobile", "b")]
+    feed(spark.createDataFrame(rows, schemas.VIEW_WIRE), src, 1)
+    run_to_end(jobs.stream_dedupe(stream_parquet(spark, src, schemas.VIEW_WIRE), out, ck, retry_horizon="1 day"))
+    feed(spark.createDataFrame([(2, t0 + dt.timedelta(hours=1), "2", "1.0", "mobile", "b")], schemas.VIEW_WIRE), src, 1)
+    run_to_end(jobs.stream_dedupe(stream_parquet(spark, src, schemas.VIEW_WIRE), out, ck, retry_horizon="1 day"))
+    assert sorted(r.record_id for r in spark.read.parquet(out).collect()) == [1, 2]
