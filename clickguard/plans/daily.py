@@ -47,9 +47,21 @@ def run_pipeline(
     out: str,
     threshold: int = 5,
     top: int = 10,
+    rule: str = "per_second",
 ) -> DataFrame:
-    """Run the whole chain into ``out``; returns a manifest ``output, path, rows``."""
-    flagged = detection.suspicious_ips(views, threshold, 1).select("ip")
+    """Run the whole chain into ``out``; returns a manifest ``output, path, rows``.
+
+    ``rule`` picks the detection rule: ``per_second`` (default), ``hourly`` or
+    ``average``.
+    """
+    rules = {
+        "per_second": lambda: detection.suspicious_ips(views, threshold, 1),
+        "hourly": lambda: detection.suspicious_ips_hourly(views, threshold),
+        "average": lambda: detection.suspicious_ips_average(views, threshold),
+    }
+    if rule not in rules:
+        raise ValueError(f"unknown rule {rule!r}; choose one of {sorted(rules)}")
+    flagged = rules[rule]().select("ip")
     added = upsert_blocklist(spark, flagged, store)
     blocklist = read_blocklist(spark, store)
     manifest = [("blocklist_added", store, added.count())]

@@ -27,21 +27,35 @@ def write_items_jdbc(items: DataFrame, url: str, table: str, properties: dict |
     )
 
 
+def key_bounds(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> tuple[int, int]:
+    """Smallest and largest ``item_id`` of the table, from a one-row query run by the database."""
+    row = spark.read.jdbc(
+        url, f"(SELECT MIN(item_id) AS lo, MAX(item_id) AS hi FROM {table}) bounds", properties=properties or {}
+    ).first()
+    # Databases differ in the case of unquoted column names.
+    values = {k.lower(): v for k, v in row.asDict().items()}
+    lo, hi = values["lo"], values["hi"]
+    return (int(lo) if lo is not None else 0, int(hi) if hi is not None else 0)
+
+
 def read_items_jdbc(
     spark: SparkSession,
     url: str,
     table: str,
-    lower: int,
-    upper: int,
-    num_partitions: int,
     columns: list[str] | None = None,
+    num_partitions: int = 16,
+    lower: int | None = None,
+    upper: int | None = None,
     properties: dict | None = None,
 ) -> DataFrame:
     """Scan the item table split into ``num_partitions`` ranges of ``item_id``.
 
+    Without ``lower`` and ``upper`` the key range is looked up first.
     ``columns=["item_id"]`` reads the ids only; the projection is pushed into
     the database query.
     """
+    if lower is None or upper is None:
+        lower, upper = key_bounds(spark, url, table, properties)
     df = spark.read.jdbc(
         url,
         table,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickguard import schemas
+from clickguard.functions.time import bucket_start
 from clickguard.operators import filtering, parse, reports, reviews
 from clickguard.sinks.blocklist import upsert_blocklist
 from clickguard.streaming.sinks import batch_folder, start_batches, start_update_log, write_batch
@@ -20,8 +21,9 @@ def stream_suspicious_ips(
     threshold: int = 5,
     lateness: str = "25 hours",
     trigger: dict | None = None,
+    seconds: int = 1,
 ) -> StreamingQuery:
-    """Keep the blocklist current: count views per IP and second as they arrive and store bursts.
+    """Keep the blocklist current: count views per IP and ``seconds``-wide bucket as they arrive and store bursts.
 
     The watermark trails the newest event time by ``lateness``; rows behind it
     are left uncounted and their state is dropped, so state stays bounded to
@@ -31,7 +33,7 @@ def stream_suspicious_ips(
     """
     p = parse.parse_views(views).where(F.col("ip").isNotNull() & F.col("epoch_s").isNotNull())
     counts = (
-        p.select("ip", F.timestamp_seconds("epoch_s").alias("event_ts"))
+        p.select("ip", F.timestamp_seconds(bucket_start("epoch_s", seconds)).alias("event_ts"))
         .withWatermark("event_ts", lateness)
         .groupBy("ip", "event_ts")
         .agg(F.count(F.lit(1)).alias("amount"))
