@@ -62,3 +62,30 @@ def test_spam_classifier_quality(spark, sf001, con):
     neg = [s for s, _, y in scored if not y]
     auc = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / (len(pos) * len(neg))
     assert auc >= 0.9
+
+
+def test_spam_classifier_generalises_to_held_out_labels(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from clickguard.operators import classifier
+    from clickguard.sources.tables import read_table
+
+    reviews = read_table(spark, sf001, "review_log")
+    labels = read_table(spark, sf001, "review_labels")
+    held_out = F.pmod(F.xxhash64("record_id"), F.lit(5)) == 0
+    model = classifier.fit_spam_model(reviews, labels.where(~held_out))
+    test_labels = {r.record_id: r.is_spam for r in labels.where(held_out).collect()}
+    scored = [
+        (r.spam_score, r.is_spam, test_labels[r.record_id])
+        for r in classifier.score_reviews(model, reviews).collect()
+        if r.record_id in test_labels
+    ]
+    assert len(scored) == len(test_labels) > 50
+    tp = sum(1 for _, p, y in scored if p and y)
+    fp = sum(1 for _, p, y in scored if p and not y)
+    fn = sum(1 for _, p, y in scored if not p and y)
+    assert tp / (tp + fp) >= 0.8 and tp / (tp + fn) >= 0.8
+    pos = [s for s, _, y in scored if y]
+    neg = [s for s, _, y in scored if not y]
+    auc = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / (len(pos) * len(neg))
+    assert auc >= 0.9
