@@ -121,15 +121,22 @@ def current_blocklist(blocklist: DataFrame) -> DataFrame:
     )
 
 
-def stale_blocklist_entries(blocklist: DataFrame, views: DataFrame, reviews: DataFrame) -> DataFrame:
+def stale_blocklist_entries(
+    blocklist: DataFrame, views: DataFrame, reviews: DataFrame, broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
     """Stored addresses with no view and no review left in the logs: ``ip, first_listed``.
 
-    Candidates for expiry from the store. The logs are reduced to their
-    distinct addresses before the anti joins, so each join sees one row per
-    address however hot it is.
+    Candidates for expiry from the store. With a blocklist small enough to
+    broadcast, the logs are first cut to listed addresses map-side, so only
+    those are de-duplicated; otherwise the logs' distinct addresses are
+    computed with partial aggregation. Either way the final anti join sees
+    one row per address.
     """
-    seen = views.select("ip").union(reviews.select("ip")).where(F.col("ip").isNotNull()).distinct()
-    return current_blocklist(blocklist).join(seen, "ip", "left_anti")
+    stored = current_blocklist(blocklist)
+    traffic = views.select("ip").union(reviews.select("ip")).where(F.col("ip").isNotNull())
+    if blocklist_size(blocklist).rows <= broadcast_rows:
+        traffic = traffic.join(F.broadcast(stored.select("ip")), "ip", "left_semi")
+    return stored.join(traffic.distinct(), "ip", "left_anti")
 
 
 def blocked_traffic_by_hour(views: DataFrame, blocklist: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:

@@ -77,3 +77,11 @@ def test_shuffled_branches_match_broadcast_ones(spark, skewed_views):
     )
     impact = {r.ip: r.views_removed for r in filtering.blocked_ip_impact(skewed_views, reviews, blocklist).collect()}
     assert impact["100.64.0.1"] == 10000 and impact["9.9.9.9"] == 0
+
+
+def test_stale_entries_same_on_both_branches(spark, skewed_views):
+    blocklist = spark.createDataFrame([("100.64.0.1", None), ("9.9.9.9", None)], schemas.BLOCKLIST)
+    reviews = skewed_views.limit(10)
+    a = sorted(r.ip for r in filtering.stale_blocklist_entries(blocklist, skewed_views, reviews).collect())
+    b = sorted(r.ip for r in filtering.stale_blocklist_entries(blocklist, skewed_views, reviews, broadcast_rows=0).collect())
+    assert a == b == ["9.9.9.9"]
