@@ -64,18 +64,29 @@ def filter_blocked(
 NOT_IN_SQL = "SELECT * FROM {events} WHERE ip NOT IN (SELECT ip FROM {blocklist})"
 
 
-def filter_audit(events: DataFrame, blocklist: DataFrame) -> DataFrame:
+def filter_audit(events: DataFrame, blocklist: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """One row: ``input_rows, blocklist_rows, kept_rows`` of the view filter.
 
-    Each count is a scalar subquery, so the three run as separate aggregates
-    and meet in one row without a join.
+    The events are scanned once: counted per address (partial aggregation
+    absorbs hot addresses), the listed addresses flagged with one join on
+    those counts, and both totals summed in the same aggregate. The blocklist
+    row count comes from the size check the filter makes anyway.
     """
-    spark = events.sparkSession
-    kept = filter_blocked(events, blocklist)
-    return spark.range(1).select(
-        events.agg(F.count(F.lit(1))).scalar().cast("bigint").alias("input_rows"),
-        blocklist.agg(F.count(F.lit(1))).scalar().cast("bigint").alias("blocklist_rows"),
-        kept.agg(F.count(F.lit(1))).scalar().cast("bigint").alias("kept_rows"),
+    size = blocklist_size(blocklist)
+    per_ip = events.groupBy("ip").agg(F.count(F.lit(1)).alias("_n"))
+    if size.rows == 0:
+        kept = F.lit(True)
+    elif size.null_rows > 0:
+        kept = F.lit(False)
+    else:
+        listed = blocklist.select("ip").where(F.col("ip").isNotNull()).distinct().withColumn("_listed", F.lit(True))
+        listed = F.broadcast(listed) if size.rows <= broadcast_rows else listed
+        per_ip = per_ip.join(listed, "ip", "left")
+        kept = F.col("_listed").isNull() & F.col("ip").isNotNull()
+    return per_ip.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("input_rows"),
+        F.lit(size.rows).cast("bigint").alias("blocklist_rows"),
+        F.coalesce(F.sum(F.when(kept, F.col("_n")).otherwise(F.lit(0))), F.lit(0)).cast("bigint").alias("kept_rows"),
     )
 
 

@@ -67,3 +67,10 @@ def test_missing_blocklist_reads_as_empty(spark, scratch):
     from clickguard.plans.filtering import current_blocklist
 
     assert current_blocklist(spark, scratch).count() == 0
+
+
+@pytest.mark.parametrize("broadcast_rows", [filtering.BROADCAST_ROWS, 0])
+@pytest.mark.parametrize("blocked,kept", [(["a"], 1), (["a", None], 0), ([], 3)])
+def test_filter_audit_counts(spark, abn, blocked, kept, broadcast_rows):
+    row = filtering.filter_audit(abn, blocklist_frame(spark, blocked), broadcast_rows).first()
+    assert (row.input_rows, row.blocklist_rows, row.kept_rows) == (3, len(blocked), kept)
