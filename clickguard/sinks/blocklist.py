@@ -12,6 +12,10 @@ from clickguard import schemas
 from clickguard.sinks.files import try_read
 
 
+# Addresses per appended file (about 100 MB of Parquet).
+ROWS_PER_FILE = 5_000_000
+
+
 def read_blocklist(spark: SparkSession, path: str) -> DataFrame:
     """The stored blocklist (``ip, listed_at``); a missing store reads as no rows."""
     stored = try_read(spark, path, "parquet", schemas.BLOCKLIST)
@@ -42,6 +46,9 @@ def upsert_blocklist(spark: SparkSession, ips: DataFrame, path: str, listed_at=N
     """
     stamp = F.current_timestamp() if listed_at is None else F.lit(listed_at).cast("timestamp")
     fresh = new_addresses(spark, ips, path).select("ip", stamp.alias("listed_at")).checkpoint()
-    if not fresh.isEmpty():
-        fresh.write.mode("append").parquet(path)
+    n = fresh.count()
+    if n:
+        # A few files per upsert, sized by the number of new addresses, so the
+        # store does not fragment into one small file per partition per run.
+        fresh.coalesce(max(1, n // ROWS_PER_FILE)).write.mode("append").parquet(path)
     return fresh
