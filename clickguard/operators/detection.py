@@ -13,7 +13,7 @@ so a hot address (a carrier NAT, a bot) costs one row per second per partition.
 Coarser keys are then rolled up from those counts rather than from the events.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickguard.functions.time import bucket_start
@@ -147,3 +147,33 @@ def threshold_sweep(views: DataFrame, thresholds=range(1, 21)) -> DataFrame:
 def offending_buckets(views: DataFrame, threshold: int = DEFAULT_THRESHOLD, seconds: int = 1) -> DataFrame:
     """Every (ip, bucket) above the threshold: ``ip, bucket_start, amount``."""
     return ip_bucket_counts(views, seconds).where(F.col("amount") > threshold)
+
+
+# A pause of this many seconds or more between two views of an address starts a new session.
+SESSION_GAP_S = 1800
+
+
+def ip_sessions(views: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
+    """Browsing sessions per address: ``ip, session_no, session_start, session_end, duration_s, views``.
+
+    Views are first counted per (address, second). After that step an address
+    has at most one row per second of its active span (about 2.6 million a
+    month), however many views it sends, so the per-address window that finds
+    the gaps is bounded by time rather than by traffic, also for a carrier
+    address holding a large share of all views. A view starts a new session
+    when the previous view of the same address is ``gap_s`` seconds or more
+    earlier; ``session_no`` counts sessions from 1 in time order.
+    """
+    per_second = ip_bucket_counts(views, 1)
+    w = Window.partitionBy("ip").orderBy("bucket_start")
+    gap = F.col("bucket_start") - F.lag("bucket_start").over(w)
+    starts = per_second.withColumn("_new", F.when(gap.isNull() | (gap >= gap_s), 1).otherwise(0))
+    numbered = starts.withColumn(
+        "session_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("bigint")
+    )
+    return numbered.groupBy("ip", "session_no").agg(
+        F.min("bucket_start").alias("session_start"),
+        F.max("bucket_start").alias("session_end"),
+        (F.max("bucket_start") - F.min("bucket_start")).alias("duration_s"),
+        F.sum("amount").cast("bigint").alias("views"),
+    )

@@ -82,6 +82,11 @@ def late_view_records(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def ip_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Browsing sessions of each address (30-minute gaps), to tell shoppers from scripted traffic."""
+    return detection.ip_sessions(read_table(spark, root, "view_log"))
+
+
 def detect_and_block(spark: SparkSession, views: DataFrame, store: str, threshold: int = 5) -> DataFrame:
     """Flag IPs by the per-second rule and add them to the blocklist store at ``store``.
 
@@ -163,3 +168,17 @@ SELECT ip, true AS added FROM flagged WHERE ip NOT IN (SELECT ip FROM stored)"""
 
 STREAM_SUSPICIOUS_IPS_SQL = f"""WITH {PARSED_VIEWS}, {IP_SECONDS}
 SELECT DISTINCT ip FROM ip_seconds WHERE amount > 5"""
+
+IP_SESSIONS_SQL = f"""WITH {PARSED_VIEWS}, {IP_SECONDS},
+marked AS (
+  SELECT *, CASE WHEN lag(bucket_start) OVER (PARTITION BY ip ORDER BY bucket_start) IS NULL
+                   OR bucket_start - lag(bucket_start) OVER (PARTITION BY ip ORDER BY bucket_start) >= 1800
+                 THEN 1 ELSE 0 END AS new_session
+  FROM ip_seconds),
+numbered AS (
+  SELECT *, sum(new_session) OVER (PARTITION BY ip ORDER BY bucket_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+              AS session_no
+  FROM marked)
+SELECT ip, CAST(session_no AS BIGINT) AS session_no, min(bucket_start) AS session_start, max(bucket_start) AS session_end,
+       max(bucket_start) - min(bucket_start) AS duration_s, CAST(sum(amount) AS BIGINT) AS views
+FROM numbered GROUP BY ip, session_no"""

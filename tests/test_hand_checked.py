@@ -118,3 +118,35 @@ def test_reports_from_the_shared_count_table_equal_direct_reports(spark, views,
     labelled = review_ops.label_spam(review_rows)
     a = sorted(map(tuple, reports.average_ratings_from_labelled(labelled).collect()))
     assert a == sorted(map(tuple, reports.average_ratings(review_rows).collect()))
+
+
+def brute_force_sessions(rows, gap_s):
+    """Sessions by a plain loop over each address's sorted view times."""
+    by_ip = {}
+    for ip, _, _, epoch in rows:
+        if ip is not None and epoch is not None:
+            by_ip.setdefault(ip, []).append(epoch)
+    out = []
+    for ip, times in by_ip.items():
+        times.sort()
+        no, start, last, n = 1, times[0], times[0], 0
+        for t in times:
+            if t - last >= gap_s:
+                out.append((ip, no, start, last, last - start, n))
+                no, start, n = no + 1, t, 0
+            last, n = t, n + 1
+        out.append((ip, no, start, last, last - start, n))
+    return sorted(out)
+
+
+def test_sessions_match_brute_force(spark):
+    import random
+
+    rng = random.Random(11)
+    rows = [("100.64.0.1", 1, "mobile", T0 + rng.randint(0, 20000)) for _ in range(400)]  # a hot carrier address
+    rows += [("10.0.0.7", 1, "mobile", T0), ("10.0.0.7", 1, "mobile", T0 + 1800), ("10.0.0.7", 1, "mobile", T0 + 3599)]
+    rows += [("10.0.0.8", 1, "mobile", T0 + 5)] * 3 + [(None, 1, "mobile", T0), ("10.0.0.9", 1, "mobile", None)]
+    got = sorted(tuple(r) for r in detection.ip_sessions(views_frame(spark, rows)).collect())
+    assert got == brute_force_sessions(rows, 1800)
+    sevens = [r for r in got if r[0] == "10.0.0.7"]
+    assert [r[1] for r in sevens] == [1, 2]

@@ -18,6 +18,7 @@ CASES = [
     (detection.threshold_sweep, detection.THRESHOLD_SWEEP_SQL),
     (detection.late_view_records, detection.LATE_VIEW_RECORDS_SQL),
     (detection.detect_and_block_ips, detection.DETECT_AND_BLOCK_IPS_SQL),
+    (detection.ip_sessions, detection.IP_SESSIONS_SQL),
     (filtering.current_blocklist, filtering.CURRENT_BLOCKLIST_SQL),
     (filtering.filter_blocked_views, filtering.FILTER_BLOCKED_VIEWS_SQL),
     (filtering.filter_blocked_reviews, filtering.FILTER_BLOCKED_REVIEWS_SQL),
