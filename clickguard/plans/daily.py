@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from clickguard import schemas
-from clickguard.operators import catalog, detection, reports, reviews
+from clickguard.operators import catalog, detection, filtering, reports, reviews
 from clickguard.plans.filtering import filter_and_write
+from clickguard.plans.reference_sql import IP_SECONDS, PARSED_VIEWS, top_items_sql
 from clickguard.session import work_folder
 from clickguard.sinks.blocklist import read_blocklist, seed_blocklist, upsert_blocklist
 from clickguard.sinks.files import read_json
@@ -99,6 +100,18 @@ def run_pipeline(
     return spark.createDataFrame(manifest, MANIFEST)
 
 
+def bot_free_top_items(spark: SparkSession, root: str, threshold: int = 5, k: int = 10) -> DataFrame:
+    """The ten most viewed items once traffic from stored and newly detected bots is removed.
+
+    The blocklist is the stored one plus every address the per-second rule
+    flags now; nothing is written.
+    """
+    views = read_table(spark, root, "view_log")
+    flagged = detection.suspicious_ips(views, threshold, 1).select("ip")
+    blocklist = read_table(spark, root, "ip_blocklist").select("ip").union(flagged)
+    return reports.top_items(filtering.filter_blocked(views, blocklist), k)
+
+
 def daily_clickstream_run(spark: SparkSession, root: str) -> DataFrame:
     """The whole chain over the landed tables, with the stored blocklist as the starting store."""
     base = work_folder(spark, "daily_clickstream_run")
@@ -112,3 +125,11 @@ def daily_clickstream_run(spark: SparkSession, root: str) -> DataFrame:
         store,
         f"{base}/out",
     )
+
+
+# Reference SQL of bot_free_top_items, over the tables by name.
+BOT_FREE_TOP_ITEMS_SQL = top_items_sql(
+    f"""(WITH {PARSED_VIEWS}, {IP_SECONDS},
+     blocked AS (SELECT ip FROM ip_blocklist UNION ALL SELECT ip FROM ip_seconds WHERE amount > 5)
+     SELECT * FROM view_log WHERE ip NOT IN (SELECT ip FROM blocked))"""
+)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from clickguard.plans import catalog, detection, filtering, logs, reports, reviews, streams
+from clickguard.plans import catalog, daily, detection, filtering, logs, reports, reviews, streams
 from clickguard.testing import diff, duckdb_rows
 
 CASES = [
@@ -28,6 +28,7 @@ CASES = [
     (filtering.stale_blocklist_entries, filtering.STALE_BLOCKLIST_ENTRIES_SQL),
     (filtering.blocked_traffic_by_hour, filtering.BLOCKED_TRAFFIC_BY_HOUR_SQL),
     (reports.top_items, reports.TOP_ITEMS_SQL),
+    (daily.bot_free_top_items, daily.BOT_FREE_TOP_ITEMS_SQL),
     (reports.top_categories, reports.TOP_CATEGORIES_SQL),
     (reports.device_distribution, reports.DEVICE_DISTRIBUTION_SQL),
     (reports.average_ratings, reports.AVERAGE_RATINGS_SQL),
