@@ -161,12 +161,13 @@ def blocked_traffic_by_hour(views: DataFrame, blocklist: DataFrame, broadcast_ro
     """
     from clickguard.functions.parsing import parse_epoch_s
     from clickguard.functions.time import bucket_start
+    from clickguard.operators.detection import known_groups
 
     size = blocklist_size(blocklist)
     listed = blocklist.select("ip").where(F.col("ip").isNotNull()).distinct().withColumn("_listed", F.lit(True))
     listed = F.broadcast(listed) if size.rows <= broadcast_rows else listed
     hours = views.select("ip", bucket_start(parse_epoch_s("date_timestamp"), 3600).alias("hour"))
-    per_ip_hour = hours.groupBy("ip", "hour").agg(F.count(F.lit(1)).alias("n")).where(F.col("hour").isNotNull())
+    per_ip_hour = hours.groupBy("ip", "hour").agg(F.count(F.lit(1)).alias("n")).where(known_groups("hour", "n"))
     flagged = per_ip_hour.join(listed, "ip", "left")
     counts = flagged.groupBy("hour").agg(
         F.sum("n").cast("bigint").alias("views"),

@@ -107,7 +107,9 @@ def bot_free_top_items(spark: SparkSession, root: str, threshold: int = 5, k: in
     flags now; nothing is written.
     """
     views = read_table(spark, root, "view_log")
-    flagged = detection.suspicious_ips(views, threshold, 1).select("ip")
+    # The flagged set is small and used twice (size check and filter), so it
+    # is fixed once with a reliable checkpoint instead of being detected twice.
+    flagged = detection.suspicious_ips(views, threshold, 1).select("ip").checkpoint()
     blocklist = read_table(spark, root, "ip_blocklist").select("ip").union(flagged)
     return reports.top_items(filtering.filter_blocked(views, blocklist), k)
 
