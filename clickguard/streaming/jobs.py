@@ -76,13 +76,17 @@ def stream_device_counts(views: DataFrame, out: str, checkpoint: str, trigger: d
 
 
 def stream_item_view_counts(views: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Views per item and UTC event hour; late rows update their hour (no row is dropped)."""
-    p = parse.parse_views(views).where(F.col("item_id").isNotNull() & F.col("epoch_s").isNotNull())
-    counts = (
-        p.groupBy("item_id", F.window(F.timestamp_seconds("epoch_s"), "1 hour").start.alias("window_start"))
-        .agg(F.count(F.lit(1)).alias("views"))
-    )
-    return start_update_log(counts, out, checkpoint, trigger)
+    """Views per item and UTC event hour; late rows update their hour (no row is dropped).
+
+    The hour start comes from integer epoch seconds, so it is a UTC clock hour
+    whatever the session zone. Unparsable items and times form groups that are
+    dropped above the aggregate, so each field is parsed once per row.
+    """
+    p = parse.parse_views(views)
+    hour = F.timestamp_seconds(bucket_start("epoch_s", 3600)).alias("window_start")
+    counts = p.groupBy("item_id", hour).agg(F.count(F.lit(1)).alias("views"))
+    known = F.when(F.col("item_id").isNotNull() & F.col("window_start").isNotNull(), F.col("views")) > 0
+    return start_update_log(counts.where(known), out, checkpoint, trigger)
 
 
 def stream_average_ratings(
