@@ -23,7 +23,7 @@ from clickguard.streaming.sinks import read_batches, read_latest, run_to_end
 def _land(spark: SparkSession, root: str, kind: str, job: str) -> DataFrame:
     base = work_folder(spark, job)
     lines = stream_table(spark, root, "log_lines")
-    run_to_end(*land_log_stream(lines, kind, f"{base}/landed", f"{base}/quarantine", f"{base}/_checkpoint", None))
+    run_to_end(land_log_stream(lines, kind, f"{base}/landed", f"{base}/quarantine", f"{base}/_checkpoint", None))
     record = schemas.VIEW_RECORD if kind == "views" else schemas.REVIEW_RECORD
     schema = T.StructType(
         [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())] + list(record.fields)

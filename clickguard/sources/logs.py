@@ -50,17 +50,19 @@ def _field(i: int) -> Column:
     return F.nullif(F.col("fields")[i], F.lit(""))
 
 
-def split_log_lines(lines: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
+def split_log_lines(lines: DataFrame, kind: str, extra: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """(records, malformed lines) of one log kind.
 
     Records carry ``file_name, line_no`` and the kind's fields, an empty field
-    giving NULL; malformed lines are ``file_name, line_no, line``.
+    giving NULL; malformed lines are ``file_name, line_no, line``. Columns
+    named in ``extra`` are carried along on both.
     """
     fields = kind_fields(kind)
+    extra = extra or []
     d = data_lines(lines, kind)
     ok = F.size("fields") == len(fields)
-    records = d.where(ok).select("file_name", "line_no", *[_field(i).alias(n) for i, n in enumerate(fields)])
-    bad = d.where(~ok).select("file_name", "line_no", "line")
+    records = d.where(ok).select("file_name", "line_no", *[_field(i).alias(n) for i, n in enumerate(fields)], *extra)
+    bad = d.where(~ok).select("file_name", "line_no", "line", *extra)
     return records, bad
 
 

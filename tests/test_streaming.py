@@ -112,7 +112,7 @@ def test_landing_lands_each_line_once_across_restart(spark, scratch):
 
     def run():
         run_to_end(
-            *land_log_stream(
+            land_log_stream(
                 stream_parquet(spark, src, schemas.LOG_LINES), "views", f"{base}/landed", f"{base}/bad", f"{base}/ck", arrival
             )
         )
@@ -175,3 +175,22 @@ def test_dedupe_with_a_retry_horizon(spark, scratch):
     feed(spark.createDataFrame([(2, t0 + dt.timedelta(hours=1), "2", "1.0", "mobile", "b")], schemas.VIEW_WIRE), src, 1)
     run_to_end(jobs.stream_dedupe(stream_parquet(spark, src, schemas.VIEW_WIRE), out, ck, retry_horizon="1 day"))
     assert sorted(r.record_id for r in spark.read.parquet(out).collect()) == [1, 2]
+
+
+def test_replayed_landing_batch_replaces_its_own_output(spark, scratch):
+    from clickguard.streaming.landing import land_batch
+
+    ts = dt.datetime(2026, 11, 3, 4, 5, 6)
+    lines = spark.createDataFrame(
+        [("h/views/1_view.tsv", 2, "7\t1.0\tmobile\ta"), ("h/views/1_view.tsv", 3, "bad")], schemas.LOG_LINES
+    ).withColumn("arrival_ts", F.lit(ts).cast("timestamp"))
+    later = spark.createDataFrame([("h/views/2_view.tsv", 2, "8\t2.0\ttablet\tb")], schemas.LOG_LINES).withColumn(
+        "arrival_ts", F.lit(ts).cast("timestamp")
+    )
+    landed, bad = f"{scratch}/landed", f"{scratch}/bad"
+    land_batch(lines, 0, "views", landed, bad)
+    land_batch(later, 1, "views", landed, bad)
+    land_batch(lines, 0, "views", landed, bad)
+    got = sorted((r.file_name, r.line_no) for r in spark.read.json(landed).collect())
+    assert got == [("h/views/1_view.tsv", 2), ("h/views/2_view.tsv", 2)]
+    assert spark.read.json(bad).count() == 1
