@@ -52,3 +52,16 @@ def upsert_blocklist(spark: SparkSession, ips: DataFrame, path: str, listed_at=N
         # store does not fragment into one small file per partition per run.
         fresh.coalesce(max(1, n // ROWS_PER_FILE)).write.mode("append").parquet(path)
     return fresh
+
+
+def compact_blocklist(spark: SparkSession, store: str, out: str) -> DataFrame:
+    """Write a compacted copy of the store to ``out``: one row per address, few files.
+
+    Each address keeps its earliest ``listed_at``. The old store is left as
+    it is; pointing readers and writers at ``out`` is the caller's step.
+    """
+    stored = read_blocklist(spark, store)
+    compacted = stored.where(F.col("ip").isNotNull()).groupBy("ip").agg(F.min("listed_at").alias("listed_at"))
+    n = compacted.count()
+    compacted.coalesce(max(1, n // ROWS_PER_FILE)).write.mode("overwrite").parquet(out)
+    return read_blocklist(spark, out)

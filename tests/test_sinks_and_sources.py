@@ -192,3 +192,17 @@ def test_tsv_files_batch_and_stream(spark, scratch):
     )
     q.awaitTermination()
     assert spark.table("tsv_stream_test").count() == 2
+
+
+def test_blocklist_compaction_keeps_each_address_once(spark, scratch):
+    import datetime as dt
+
+    from clickguard.sinks.blocklist import compact_blocklist
+
+    store = f"{scratch}/store"
+    first, later = dt.datetime(2026, 11, 1), dt.datetime(2026, 11, 5)
+    for stamp, ips in [(first, ["a", "b"]), (later, ["c"])]:
+        upsert_blocklist(spark, spark.createDataFrame([(ip,) for ip in ips], "ip string"), store, listed_at=stamp)
+    compacted = compact_blocklist(spark, store, f"{scratch}/compacted")
+    assert sorted((r.ip, r.listed_at) for r in compacted.collect()) == [("a", first), ("b", first), ("c", later)]
+    assert read_blocklist(spark, store).count() == 3
