@@ -23,7 +23,7 @@ from clickguard import schemas
 from clickguard.operators import catalog, detection, filtering, reports, reviews
 from clickguard.plans.filtering import filter_and_write
 from clickguard.plans.reference_sql import IP_SECONDS, PARSED_VIEWS, top_items_sql
-from clickguard.session import work_folder
+from clickguard.session import checkpoint_root, work_folder
 from clickguard.sinks.blocklist import read_blocklist, seed_blocklist, upsert_blocklist
 from clickguard.sinks.files import read_json
 from clickguard.sources.tables import read_table
@@ -109,6 +109,7 @@ def bot_free_top_items(spark: SparkSession, root: str, threshold: int = 5, k: in
     views = read_table(spark, root, "view_log")
     # The flagged set is small and used twice (size check and filter), so it
     # is fixed once with a reliable checkpoint instead of being detected twice.
+    checkpoint_root(spark)
     flagged = detection.suspicious_ips(views, threshold, 1).select("ip").checkpoint()
     blocklist = read_table(spark, root, "ip_blocklist").select("ip").union(flagged)
     return reports.top_items(filtering.filter_blocked(views, blocklist), k)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickguard import schemas
+from clickguard.session import checkpoint_root
 from clickguard.sinks.files import try_read
 
 
@@ -45,6 +46,7 @@ def upsert_blocklist(spark: SparkSession, ips: DataFrame, path: str, listed_at=N
     store changes underneath the plan.
     """
     stamp = F.current_timestamp() if listed_at is None else F.lit(listed_at).cast("timestamp")
+    checkpoint_root(spark)
     fresh = new_addresses(spark, ips, path).select("ip", stamp.alias("listed_at")).checkpoint()
     n = fresh.count()
     if n:
