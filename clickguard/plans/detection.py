@@ -72,7 +72,8 @@ def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
 
 def late_view_records(spark: SparkSession, root: str) -> DataFrame:
     """Views that arrived more than 25 hours after their event time."""
-    p = parse.parse_views(read_table(spark, root, "view_log")).where(F.col("epoch_s").isNotNull())
+    # A NULL event time gives a NULL lag, which the lag test already drops.
+    p = parse.parse_views(read_table(spark, root, "view_log"))
     micros = F.unix_micros("arrival_ts")
     arrival_s = F.floor(micros / F.lit(1_000_000)).cast("bigint")
     return (
