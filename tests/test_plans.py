@@ -1,5 +1,7 @@
 """Physical plans: pruned scans, no Python in the hot path, no global sort where none is needed."""
 
+import pytest
+
 from clickguard.plans import detection, reports
 
 
@@ -46,3 +48,22 @@ def test_top_k_per_group_limits_before_the_shuffle(spark, sf0001):
     limit_at = p.rfind("WindowGroupLimit")
     exchange_at = p.find("Exchange hashpartitioning(category")
     assert exchange_at != -1 and limit_at > exchange_at
+
+
+READ_ONLY_JOBS = [
+    "parse_view_records", "view_time_buckets", "ip_bucket_counts", "suspicious_ips_hourly", "suspicious_ips_average",
+    "rank_bursts", "compare_detection_rules", "threshold_sweep", "late_view_records", "ip_sessions",
+    "top_categories", "device_distribution", "average_ratings", "top_items_per_category", "enrich_views",
+    "unknown_item_views", "complete_reviews", "spam_share_by_item", "spam_rules_vs_labels",
+]
+
+
+@pytest.mark.parametrize("name", READ_ONLY_JOBS)
+def test_no_python_in_the_plan(spark, sf0001, name):
+    from clickguard.plans import detection as d
+    from clickguard.plans import reports as r
+    from clickguard.plans import reviews as v
+
+    job = next(getattr(m, name) for m in (d, r, v) if hasattr(m, name))
+    p = plan(job(spark, sf0001))
+    assert "Python" not in p and "ArrowEval" not in p and "InPandas" not in p
