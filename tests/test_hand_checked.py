@@ -12,6 +12,7 @@ T0 = 1606824000  # 2020-12-01 12:00:00 UTC
 
 @pytest.fixture(scope="module")
 def views(spark):
+    # Made-up traffic: bots, a clean address at the threshold, an unknown item, a NULL address.
     rows = []
     rows += [("10.0.0.1", 1, "desktop", T0)] * 6  # just over the threshold
     rows += [("10.0.0.2", 2, "mobile", T0)] * 5  # exactly at the threshold
@@ -30,6 +31,7 @@ def items(spark):
 
 @pytest.fixture(scope="module")
 def review_rows(spark):
+    # Made-up reviews, including spam and incomplete ones.
     return reviews_frame(
         spark,
         [

@@ -39,6 +39,7 @@ def test_blank_counts_no_break_space(spark):
     assert apply(spark, is_blank, values) == [True, True, True, True, True, True, False, False, False]
 
 
+# Made-up review titles and texts, spam and not.
 @pytest.mark.parametrize(
     "title,text,reasons",
     [

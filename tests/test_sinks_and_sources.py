@@ -23,6 +23,7 @@ def test_blocklist_upsert_is_idempotent_and_never_stores_null(spark, scratch):
 
 
 def test_review_tsv_round_trip_keeps_quotes_and_spaces(spark, scratch):
+    # Made-up reviews with awkward quotes, tabs and line breaks.
     rows = [
         (1, None, "7", "1.5", "mobile", " 10.0.0.1", '"quoted', 'say "hi"\tthere\r\nnow ', None),
         (2, None, None, "", "tablet", "b", "", "  ", "3"),
@@ -46,6 +47,7 @@ def _lines(spark, rows):
 
 
 def test_tsv_lines_width_quotes_and_carriage_returns(spark):
+    # Made-up log lines, some deliberately malformed.
     lines = _lines(
         spark,
         [
@@ -68,6 +70,7 @@ def test_tsv_lines_width_quotes_and_carriage_returns(spark):
 
 
 def test_tsv_to_json_leaves_out_empty_fields(spark):
+    # A made-up review log line.
     import json
 
     lines = _lines(spark, [("h/reviews/1_reviews.tsv", 2, '1\t2.5\t\tip\t"t"\ttext é\t')])
@@ -84,6 +87,7 @@ def test_item_csv_round_trip(spark, scratch):
 
 
 def test_split_concatenated_json(spark):
+    # A made-up export with braces and quotes inside strings.
     body = '{"item_id": 1, "title": "a"}{"item_id": 2, "title": "b}{c", "description": "q\\"{"}{"item_id": 3, "description": null}'
     bodies = spark.createDataFrame([("f", body)], schemas.ITEM_DUMP)
     got = sorted((r.item_id, r.title, r.description) for r in split_concatenated_json(bodies).collect())
@@ -91,6 +95,7 @@ def test_split_concatenated_json(spark):
 
 
 def test_catalog_rules_and_renumbering(spark):
+    # Made-up catalog rows, several deliberately broken.
     rows = [
         (1000, "ok title" + " " * 42, "d", "1  "),
         (1001, "x" * 51, "d", "1"),

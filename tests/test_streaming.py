@@ -100,6 +100,7 @@ def test_running_counts_and_ratings_equal_batch(spark, scratch, sf0001):
 
 
 def test_landing_lands_each_line_once_across_restart(spark, scratch):
+    # Made-up log lines, one deliberately malformed.
     lines = [
         ("h/views/1_view.tsv", 1, "item_id\ttimestamp\tdevice_type\tip"),
         ("h/views/1_view.tsv", 2, "7\t1.0\tmobile\ta"),
@@ -178,6 +179,7 @@ def test_dedupe_with_a_retry_horizon(spark, scratch):
 
 
 def test_replayed_landing_batch_replaces_its_own_output(spark, scratch):
+    # Made-up log lines, one deliberately malformed.
     from clickguard.streaming.landing import land_batch
 
     ts = dt.datetime(2026, 11, 3, 4, 5, 6)
