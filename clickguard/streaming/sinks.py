@@ -8,6 +8,7 @@ the current table is the latest row of each key.
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,11 +25,19 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", o
 
 
 def read_batches(spark: SparkSession, path: str, schema=None, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
-    """Every row written by :func:`write_batch` under ``path``, without the batch column."""
+    """Every row written by :func:`write_batch` under ``path``, without the batch column.
+
+    With a ``schema``, a stream that has not written any batch yet reads as no rows.
+    """
     reader = spark.read.options(**(options or {})).format(fmt)
     if schema is not None:
         reader = reader.schema(T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())]))
-    df = reader.load(path)
+    try:
+        df = reader.load(path)
+    except AnalysisException as e:
+        if schema is None or e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
     return df.drop("batch_id")
 
 

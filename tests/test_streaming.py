@@ -196,3 +196,8 @@ def test_replayed_landing_batch_replaces_its_own_output(spark, scratch):
     got = sorted((r.file_name, r.line_no) for r in spark.read.json(landed).collect())
     assert got == [("h/views/1_view.tsv", 2), ("h/views/2_view.tsv", 2)]
     assert spark.read.json(bad).count() == 1
+
+
+def test_batches_of_a_stream_that_wrote_nothing_read_as_empty(spark, scratch):
+    got = read_batches(spark, f"{scratch}/never_written", schemas.VIEW_WIRE)
+    assert got.count() == 0 and got.columns == [f.name for f in schemas.VIEW_WIRE.fields]
