@@ -45,11 +45,16 @@ def register_frames(**frames: DataFrame) -> None:
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table's files as a stream; new files under the table are picked up as they land."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """Read a table's files as a stream; new files under the table are picked up as they land.
+
+    The table may be one Parquet file or a folder of them. A stream source
+    needs a glob or a folder, so the path is written as a glob that matches
+    exactly ``<name>.parquet`` (the last letter as a one-character class).
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")
 
 
 def stream_parquet(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -201,3 +201,16 @@ def test_replayed_landing_batch_replaces_its_own_output(spark, scratch):
 def test_batches_of_a_stream_that_wrote_nothing_read_as_empty(spark, scratch):
     got = read_batches(spark, f"{scratch}/never_written", schemas.VIEW_WIRE)
     assert got.count() == 0 and got.columns == [f.name for f in schemas.VIEW_WIRE.fields]
+
+
+def test_stream_table_reads_a_file_or_a_folder_table(spark, scratch, sf0001):
+    from clickguard.sources.tables import read_table, stream_table
+
+    spark.read.parquet(f"{sf0001}/review_log.parquet").repartition(3).write.parquet(f"{scratch}/review_log.parquet")
+    for root in (sf0001, scratch):
+        out, ck = f"{scratch}/out_{len(root)}", f"{scratch}/ck_{len(root)}"
+        q = stream_table(spark, root, "review_log").writeStream.format("parquet").option("path", out).option(
+            "checkpointLocation", ck
+        ).trigger(availableNow=True).start()
+        q.awaitTermination()
+        assert spark.read.parquet(out).count() == read_table(spark, sf0001, "review_log").count()
