@@ -6,6 +6,7 @@ microseconds, arrays to tuples and floating-point numbers to a fixed precision.
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 TABLES = (
@@ -26,7 +27,10 @@ def duckdb_rows(root: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+        path = f"{root}/{t}.parquet"
+        if os.path.isdir(path):
+            path = f"{path}/*.parquet"
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     rel = con.sql(sql)
     return rel.columns, rel.fetchall()
 
