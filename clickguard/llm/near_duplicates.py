@@ -70,36 +70,63 @@ def _sets(repeated: Repeated):
 
 
 def _prefixes(repeated: Repeated):
-    """Add the number of shingles that may be elsewhere, ``shared``, and the prefix under each order."""
+    """Add the number of shingles that may be elsewhere, ``shared``, and the prefix under order 0."""
 
     def found(batches):
         for batch in batches:
-            rows = []
+            shared, prefixes = [], []
             for codes in batch.column("shingles"):
                 code = codes.values.to_numpy(zero_copy_only=False).view(np.uint64)
-                n, elsewhere = len(code), repeated(code)
-                first = _prefix_length(n)
-                alone = n - int(elsewhere.sum())
-                orders = [np.sort(code[elsewhere])[: max(0, first - alone)]]
-                orders += [np.sort(mix(code + np.uint64(k)))[:first] for k in range(1, ORDERS)]
-                rows.append((n - alone, *(x.view(np.int64) for x in orders)))
-            shared, *orders = zip(*rows) if rows else [()] * (1 + ORDERS)
-            more = [pa.array(shared, pa.int64()), *(pa.array(x, pa.list_(pa.int64())) for x in orders)]
-            names = ["shared", *(f"order_{k}" for k in range(ORDERS))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *more], [*batch.schema.names, *names])
+                elsewhere = np.sort(code[repeated(code)])
+                shared.append(len(elsewhere))
+                alone = len(code) - len(elsewhere)
+                prefixes.append(elsewhere[: max(0, _prefix_length(len(code)) - alone)].view(np.int64))
+            more = [pa.array(shared, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *more], [*batch.schema.names, "shared", "prefix"])
 
     return found
 
 
-def _linked(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs (a, b) that meet under every order and then prove similar."""
-    columns = ["key", "n_shingles", "shingles", *(f"order_{k}" for k in range(1, ORDERS))]
+def _common(one: np.ndarray, other: np.ndarray) -> int:
+    """How many codes two ascending arrays have in common."""
+    if len(one) > len(other):
+        one, other = other, one
+    return int((other[np.minimum(np.searchsorted(other, one), len(other) - 1)] == one).sum())
+
+
+def _similar(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+    """The pairs of one block that meet under every further order and then prove similar."""
+    known = {}
+    for key, codes in zip(sets["key"].to_pylist(), sets["shingles"].combine_chunks(), strict=True):
+        code = codes.values.to_numpy(zero_copy_only=False).view(np.uint64)
+        known[key] = [*(np.sort(mix(code + np.uint64(k)))[: _prefix_length(len(code))] for k in range(1, ORDERS)), np.sort(code)]
+    kept = []
+    for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist(), strict=True):
+        (*prefixes_a, one), (*prefixes_b, other) = known[a], known[b]
+        meet = all(_common(x, y) for x, y in zip(prefixes_a, prefixes_b, strict=True))
+        kept.append(meet and 7 * _common(one, other) >= 3 * (len(one) + len(other)))
+    return pairs.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+
+def _blocks(members: DataFrame, size: int = 400) -> DataFrame:
+    """(key, block): classes of one neighbourhood lie in one block, or in several if it has more than ``size``."""
+    homes = members.groupBy("key").agg(F.min("hub").alias("home"))
+    parts = homes.groupBy("home").agg(F.ceil(F.count("*") / size).alias("parts"))
+    homes = homes.join(parts, "home")
+    shared = F.pmod(F.xxhash64("home"), F.lit(homes.count() // size + 1))
+    own = F.xxhash64("home", F.pmod(F.xxhash64("key"), "parts"))
+    return homes.select("key", F.when(F.col("parts") > 1, own).otherwise(shared).alias("block"))
+
+
+def _linked(pairs: DataFrame, classes: DataFrame, blocks: DataFrame, scratch: Scratch) -> DataFrame:
+    """The similar ones of ``pairs`` (a, b). A set is sent once for each two blocks, not for each pair."""
     for side in "ab":
-        pairs = pairs.join(classes.select(*(F.col(c).alias(side if c == "key" else f"{c}_{side}") for c in columns)), side)
-    for k in range(1, ORDERS):
-        pairs = pairs.where(F.arrays_overlap(f"order_{k}_a", f"order_{k}_b"))
-    same = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return pairs.where(7 * same >= 3 * (F.col("n_shingles_a") + F.col("n_shingles_b"))).select("a", "b")
+        pairs = pairs.join(blocks.toDF(side, f"block_{side}"), side)
+    pairs = scratch.keep(pairs)
+    sides = [pairs.select("block_a", "block_b", F.col(side).alias("key")) for side in "ab"]
+    sets = sides[0].union(sides[1]).distinct().join(classes.select("key", "shingles"), "key")
+    sets = sets.toDF("key", "one", "other", "shingles")
+    return pairs.groupBy("block_a", "block_b").cogroup(sets.groupBy("one", "other")).applyInArrow(_similar, "a binary, b binary")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -122,19 +149,21 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     classes = sets.where("key is not null").groupBy("key").agg(F.min("shingles").alias("shingles"))
     classes = scratch.keep(classes.withColumn("n_shingles", F.size("shingles").cast("bigint")))
     shingles = classes.agg(F.sum("n_shingles")).first()[0] or 0
-    among = repeated_codes(classes.select("shingles"), _class_codes, shingles)
-    orders = "".join(f", order_{k} array<bigint>" for k in range(ORDERS))
-    classes = classes.mapInArrow(_prefixes(among), f"key binary, shingles array<bigint>, n_shingles bigint, shared bigint{orders}")
+    among = repeated_codes(classes.select("shingles"), _class_codes, shingles, rows=4)
+    columns = "key binary, shingles array<bigint>, n_shingles bigint, shared bigint, prefix array<bigint>"
+    classes = classes.mapInArrow(_prefixes(among), columns)
     classes = scratch.keep(classes.where("4 * shared >= 3 * n_shingles"))
 
     # Under order 0, group by prefix shingle; leave out who can't be similar to even the smallest of its group.
-    members = classes.select("key", "n_shingles", "shared", F.explode("order_0").alias("token"))
+    members = classes.select("key", "n_shingles", "shared", F.explode("prefix").alias("token"))
     plainest = F.min(F.struct((F.col("n_shingles") - F.col("shared")).alias("alone"), "key"))
     groups = members.groupBy("token").agg(F.count("*").alias("size"), F.min("n_shingles").alias("least"), plainest.alias("hub"))
     groups = groups.where("size > 1").select("token", "least", F.col("hub.key").alias("hub"))
     members = members.join(groups, "token").where("7 * shared >= 3 * (n_shingles + greatest(least, ceil(0.75 * n_shingles)))")
     members = scratch.keep(members.select("token", "key", "n_shingles", "shared", "hub"))
-    settled = scratch.keep(_linked(members.where("key <> hub").select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct(), classes))
+    blocks = scratch.keep(_blocks(members))
+    nearest = members.where("key <> hub").select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct()
+    settled = scratch.keep(_linked(nearest, classes, blocks, scratch))
 
     # What is similar to one hub is together already; compare the rest across.
     label = settled.groupBy("a").agg(F.min("b").alias("label")).withColumnRenamed("a", "key")
@@ -150,7 +179,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             " and 4 * least(x.n_shingles, y.n_shingles) >= 3 * greatest(x.n_shingles, y.n_shingles)"
         ),
     ).select(F.col("x.key").alias("a"), F.col("y.key").alias("b"))
-    links = settled.union(_linked(across.distinct(), classes))
+    links = settled.union(_linked(across.distinct(), classes, blocks, scratch))
 
     roots = components(links, scratch).withColumnRenamed("node", "key")
     rows = sets.drop("shingles").join(roots, "key", "left")
