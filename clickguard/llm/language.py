@@ -17,7 +17,7 @@ from clickguard.sources.tables import read_table
 
 LETTERS = r"\p{L}[\p{L}\p{M}]*"
 LONGEST = 5
-MOST_REMEMBERED = 500_000
+MOST_REMEMBERED = 200_000
 
 
 class LanguageModel(NamedTuple):
@@ -48,7 +48,7 @@ def _frequencies(counts: DataFrame, key: str, languages: list[str], most: int) -
     return {r[0]: x for r, x in zip(rows, logs, strict=True)}
 
 
-def fit(labelled: DataFrame, docs_per_language: int = 5_000, known: int = 150_000) -> LanguageModel:
+def fit(labelled: DataFrame, docs_per_language: int = 5_000, known: int = 100_000) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows without either teach nothing.
 
     At most about ``docs_per_language`` texts of each language are used, picked
