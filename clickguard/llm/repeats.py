@@ -2,7 +2,7 @@
 
 First pass: every task sketches the windows of its texts, and the merged count-min
 sketch tells which windows may occur more than once; it may overestimate but never
-misses one. Second pass: only those windows are grouped, by 128-bit codes.
+misses one. Second pass: only those windows are grouped, by 96-bit codes.
 """
 
 import numpy as np
@@ -46,7 +46,7 @@ def _candidates(repeated: Repeated, length: int, combine: int = 2_000_000):
         yield pa.RecordBatch.from_pydict(
             {
                 "code": np.append(code[first].view(np.int64), owners),
-                "check": pa.array(np.append(check[first].view(np.int64), owners), mask=np.arange(n + len(owners)) >= n),
+                "check": pa.concat_arrays([pa.array(check[first]), pa.nulls(len(owners), pa.int32())]),
                 "doc_id": np.append(owner[first], owners),
                 "gone": pa.concat_arrays([none, lists]),
             }
@@ -59,7 +59,7 @@ def _candidates(repeated: Repeated, length: int, combine: int = 2_000_000):
             code, at = runs(words, length)
             hit = repeated(code)
             code, at = code[hit], at[hit]
-            check = runs(words, length, seed=1)[0][hit]
+            check = runs(words, length, seed=1)[0][hit].astype(np.uint32).view(np.int32)
             owner = part.column("doc_id").to_numpy(zero_copy_only=False)[words.row[at]].astype(np.int64)
             parts.append((code, check, owner))
             n += len(code)
@@ -118,7 +118,7 @@ def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
             yield runs(split_words(part.column("text")), length)[0]
 
     repeated = repeated_codes(named.select("text"), codes, letters // 6, rows=2)
-    found = named.mapInArrow(_candidates(repeated, length), "code bigint, check bigint, doc_id bigint, gone array<bigint>")
+    found = named.mapInArrow(_candidates(repeated, length), "code bigint, check int, doc_id bigint, gone array<bigint>")
     first = F.min("doc_id").over(Window.partitionBy("code", "check"))
     found = found.withColumn("gone", F.when(first < F.col("doc_id"), F.array("code")).otherwise(F.col("gone")))
     gone = found.where("gone is not null").groupBy("doc_id").agg(F.flatten(F.collect_list("gone")).alias("gone"))

@@ -4,6 +4,7 @@ It answers "may this code occur more than once?". The answer is never a wrong
 no; a wrong yes comes from codes that share their cells.
 """
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -102,4 +103,8 @@ def repeated_codes(
     for part in parts.groupBy("shard").applyInPandas(merged, "shard int, bits binary").collect():
         row, shard = divmod(part["shard"], shards)
         bits[row, shard * _SHARD // 8 : (shard + 1) * _SHARD // 8] = np.frombuffer(part["bits"], np.uint8)
-    return Repeated(df.sparkSession.sparkContext.broadcast(bits), rows, cells)
+    sc = df.sparkSession.sparkContext
+    del parts
+    gc.collect()
+    sc._jvm.System.gc()  # Spark deletes shuffle files once their plan is collected; the sketch's are not needed any more
+    return Repeated(sc.broadcast(bits), rows, cells)
