@@ -165,28 +165,38 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     nearest = members.where("key <> hub").select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct()
     settled = scratch.keep(_linked(nearest, classes, blocks, scratch))
 
-    # What is similar to one hub is together already; compare the rest across.
-    label = settled.groupBy("a").agg(F.min("b").alias("label")).withColumnRenamed("a", "key")
-    rest = members.join(label, "key", "left").select("token", "key", "n_shingles", "shared", F.coalesce("label", "key").alias("label"))
+    # What links have joined is settled. Compare the rest across: of a set, only shingles
+    # that a set outside its group has too can be common to both.
+    label = components(settled, scratch).withColumnRenamed("node", "key")
+    rest = members.join(label, "key", "left").select("token", "key", "n_shingles", F.coalesce("root", "key").alias("label"))
     mixed = rest.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("token")
     rest = scratch.keep(rest.join(mixed, "token"))
-    one, other = rest.alias("x"), rest.alias("y")
-    across = one.join(
-        other,
+    waiting = rest.select("key", F.xxhash64("label").alias("own")).distinct().join(classes.select("key", "shingles"), "key")
+    waiting = scratch.keep(waiting.select("key", "own", F.explode("shingles").alias("code")))
+    outside = waiting.groupBy("code").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low <> high").select("code")
+    outside = waiting.join(outside, "code").groupBy("key").agg(F.count("*").alias("outside"))
+    rest = rest.join(outside, "key").where("4 * outside >= 3 * n_shingles")
+    least = rest.groupBy("token").agg(F.min("n_shingles").alias("least"))
+    rest = rest.join(least, "token").where("7 * outside >= 3 * (n_shingles + greatest(least, ceil(0.75 * n_shingles)))")
+    rest = scratch.keep(rest.drop("least"))
+    across = rest.alias("x").join(
+        rest.alias("y"),
         F.expr(
             "x.token = y.token and x.key < y.key and x.label <> y.label"
-            " and 7 * least(x.shared, y.shared) >= 3 * (x.n_shingles + y.n_shingles)"
+            " and 7 * least(x.outside, y.outside) >= 3 * (x.n_shingles + y.n_shingles)"
             " and 4 * least(x.n_shingles, y.n_shingles) >= 3 * greatest(x.n_shingles, y.n_shingles)"
         ),
-    ).select(F.col("x.key").alias("a"), F.col("y.key").alias("b"))
-    links = settled.union(_linked(across.distinct(), classes, blocks, scratch))
-
-    roots = components(links, scratch).withColumnRenamed("node", "key")
-    rows = sets.drop("shingles").join(roots, "key", "left")
-    rows = rows.select("doc_id", "n_shingles", "row_key", F.coalesce("root", "key").alias("group"))
-    least = rows.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))
-    rows = rows.join(least, "group", "left")
-    return scratch.result(rows.select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"), "row_key", "group"))
+    )
+    across = across.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct()
+    roots = components(settled.union(_linked(across, classes, blocks, scratch)), scratch).withColumnRenamed("node", "key")
+
+    # Rows without candidates have no key; they are set aside, since a join would send them all to one task.
+    rows = sets.where("key is not null").drop("shingles").join(roots, "key", "left")
+    rows = scratch.keep(rows.select("doc_id", "n_shingles", "row_key", F.coalesce("root", "key").alias("group")))
+    rows = rows.join(rows.groupBy("group").agg(F.min("doc_id").alias("component_id")), "group")
+    names = ["doc_id", "n_shingles", "component_id", "row_key", "group"]
+    alone = sets.where("key is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "row_key", F.col("key").alias("group"))
+    return scratch.result(rows.select(*names).union(alone.select(*names)))
 
 
 def first_of_groups(docs: DataFrame) -> DataFrame:
