@@ -4,17 +4,19 @@ The merges of a vocabulary decide which two tokens may stand side by side: those
 that merging their joined bytes gives back. A sequence in which every pair may
 stand is the one encoding of its bytes. Read byte by byte, that rule is a finite
 automaton with several open guesses of where tokens end. ``Transducer`` makes it
-deterministic, state by state as inputs call for them, and emits a token as soon
-as all open guesses share it, at most about one token's length later.
+deterministic, state by state as inputs call for them, and emits the tokens that
+all open guesses share; what is open reaches back a few tokens at most.
 """
 
 import base64
 import codecs
 import gc
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +29,8 @@ from clickguard.sources.tables import read_table
 # words, numbers, other signs and white space are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # What a worker remembers is dropped beyond these numbers and built again.
-MOST_STATES, MOST_PIECES = 400_000, 700_000
+MOST_STATES, MOST_PIECES = 300_000, 500_000
+STRETCH = 512  # bytes read between two looks at what is certain
 NONE = 1 << 40
 BYTES = [bytes((i,)) for i in range(256)]
 
@@ -43,16 +46,17 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.begun = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
+        begun = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
+        self.begun = {x: x for x in begun}  # one object for each, which states share
         self.pairs: dict[tuple[bytes, bytes], bool] = {}
         self._forget()
 
     def _forget(self) -> None:
         self.pairs.clear()
-        # A state is the last token emitted and the open guesses: tokens not yet emitted, and bytes since.
-        self.states = [(b"", (((), b""),))]
+        # A state is its open guesses: the last token and the bytes since.
+        self.states: list[tuple[tuple[bytes, bytes], ...]] = [((b"", b""),)]
         self.numbers = {self.states[0]: 0}
-        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self.moves: dict[int, tuple[int, bytes]] = {}
 
     def _merged(self, data: bytes) -> list[bytes]:
         rank = self.ranks.get
@@ -74,25 +78,22 @@ class Transducer:
             known = self.pairs[before, token] = self._merged(before + token) == ([before, token] if before else [token])
         return known
 
-    def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        last, guesses = self.states[state]
-        after, ended, added = [], False, BYTES[byte]
-        for tokens, rest in guesses:
-            rest += added
-            if rest in self.begun:
-                after.append((tokens, rest))
-                if not ended and rest in self.ranks and self._may_follow(tokens[-1] if tokens else last, rest):
-                    ended = True  # bytes have one encoding, so no other guess can end here
-                    after.append(((*tokens, rest), b""))
-        shared, shortest = 0, min([tokens for tokens, _ in after], key=len)
-        while shared < len(shortest) and all(tokens[shared] == shortest[shared] for tokens, _ in after):
-            shared += 1
-        out = after[0][0][:shared]
-        new = (out[-1] if out else last, tuple((tokens[shared:], rest) for tokens, rest in after))
+    def _move(self, state: int, byte: int) -> tuple[int, bytes]:
+        """The next state, and the token that ends with this byte if the text does."""
+        after, ended, added, begun = [], b"", BYTES[byte], self.begun
+        for last, rest in self.states[state]:
+            rest = begun.get(rest + added)
+            if rest is not None:
+                after.append((last, rest))
+                if not ended and rest in self.ranks and self._may_follow(last, rest):
+                    ended = rest  # bytes have one encoding, so no other guess can end here
+        if ended:
+            after.append((ended, b""))
+        new = tuple(after)
         number = self.numbers.setdefault(new, len(self.states))
         if number == len(self.states):
             self.states.append(new)
-        move = self.moves[state << 8 | byte] = number, tuple(self.ranks[t] for t in out)
+        move = self.moves[state << 8 | byte] = number, ended
         return move
 
     def encode(self, piece: bytes) -> tuple[int, ...]:
@@ -100,12 +101,26 @@ class Transducer:
             return (self.ranks[piece],)
         if len(self.states) > MOST_STATES:
             self._forget()
-        state, ids, moves = 0, [], self.moves
-        for byte in piece:
-            state, out = moves.get(state << 8 | byte) or self._move(state, byte)
-            if out:
-                ids += out
-        ids += (self.ranks[t] for tokens, rest in self.states[state][1] if not rest for t in tokens)
+        state, ids, moves, ends = 0, [], self.moves, []
+        for start in range(0, len(piece), STRETCH):
+            for byte in piece[start : start + STRETCH]:
+                state, ended = moves.get(state << 8 | byte) or self._move(state, byte)
+                ends.append(ended)
+            # All open guesses go back to one place; the tokens before it are certain.
+            here = len(ends)
+            whole = start + STRETCH >= len(piece)
+            places = {here} if whole else {here - len(rest) for _, rest in self.states[state]}
+            while len(places) > 1:
+                last = max(places)
+                places.remove(last)
+                places.add(last - len(ends[last - 1]))
+            at, found = places.pop(), []
+            certain = at
+            while at > 0:
+                found.append(self.ranks[ends[at - 1]])
+                at -= len(ends[at - 1])
+            ids += reversed(found)
+            del ends[:certain]
         return tuple(ids)
 
 
@@ -166,7 +181,12 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], column: str = "text",
             gc.enable()
 
     def encoded_part(part, encode):
-        found = pa.array([encode(t) if t else [] for t in part.column(at).to_pylist()], pa.list_(pa.int32()))
+        flat, ends = array("i"), [0]
+        for text in part.column(at).to_pylist():
+            if text:
+                flat.extend(encode(text))
+            ends.append(len(flat))
+        found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32) if flat else [], pa.int32()))
         return pa.RecordBatch.from_arrays([*part.columns, found], [*part.schema.names, ids])
 
     return rest.mapInArrow(encoded, rest.withColumn(ids, F.lit(None).cast("array<int>")).schema)
@@ -183,7 +203,10 @@ def decode_ids(df: DataFrame, ranks: dict[bytes, int], ids: str = "ids", text: s
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                found = ("".join(decode_stream((x[i : i + 4096] for i in range(0, len(x), 4096)), tokens)) if x is not None else None for x in part.column(at).to_pylist())
+                found = []
+                for x in part.column(at):
+                    x = x.values.to_numpy(zero_copy_only=False) if x.is_valid else None
+                    found.append(x if x is None else "".join(decode_stream((x[i : i + 4096].tolist() for i in range(0, len(x), 4096)), tokens)))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.string())], [*part.schema.names, text])
 
     return rest.mapInArrow(decoded, rest.withColumn(text, F.lit(None).cast("string")).schema)
