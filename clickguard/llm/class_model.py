@@ -141,7 +141,7 @@ def cluster(texts: DataFrame, code: np.ndarray, count: np.ndarray, classes: int
     return known
 
 
-def score_texts(docs: DataFrame, learn: Column, known_words: int = 1 << 20, **clustering) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, known_words: int = 1 << 18, **clustering) -> DataFrame:
     """Add counts and log10 probabilities of each ``text``, learnt from the rows where ``learn`` holds.
 
     New columns: n_tokens (words and one end), n_known (seen in learning), train_tokens, base_score (smoothed
@@ -153,8 +153,8 @@ def score_texts(docs: DataFrame, learn: Column, known_words: int = 1 << 20, **cl
     counts = scratch.keep(texts.mapInArrow(_word_counts, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n")))
     ends = texts.count()
     words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    rows = counts.orderBy(F.desc("n"), "code").limit(known_words).toPandas()
-    known = cluster(texts, rows["code"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64), **clustering)
+    rows = counts.orderBy(F.desc("n"), "code").limit(known_words).toArrow()
+    known = cluster(texts, rows["code"].to_numpy().view(np.uint64), rows["n"].to_numpy(), **clustering)
     pairs, _ = _neighbour_counts(texts, known, np.zeros(0, np.int64))
 
     total, distinct_tokens = words + ends, distinct + (ends > 0)
