@@ -10,17 +10,20 @@ every cast is guarded by a pattern or is a ``try_cast``.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ASCII white space removed around parsed fields, as a Spark SQL literal:
-# space, tab, line feed, vertical tab, form feed, carriage return.
-WS_LITERAL = "'\\u0020\\u0009\\u000A\\u000B\\u000C\\u000D'"
+# Unicode white space removed around parsed fields, as a Spark SQL literal: tab to
+# carriage return, space, next line, no-break space and the other separators.
+WS_LITERAL = "'" + "".join(
+    f"\\u{code:04X}"
+    for code in [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+) + "'"
 
 # Whole integer, optional minus sign.
-INTEGER_PATTERN = "'^-?[0-9]+$'"
+INTEGER_PATTERN = "'^-?[0-9]+\\\\z'"
 # Plain decimal below 10^12 in magnitude: sign, leading zeros, at most twelve
 # significant integer digits, optional fraction.
-EPOCH_PATTERN = "'^-?0*[0-9]{1,12}(\\\\.[0-9]+)?$'"
+EPOCH_PATTERN = "'^-?0*[0-9]{1,12}(\\\\.[0-9]+)?\\\\z'"
 # A star rating is one digit.
-STARS_PATTERN = "'^[0-9]$'"
+STARS_PATTERN = "'^[0-9]\\\\z'"
 
 
 def _name(c: str) -> str:
@@ -59,11 +62,11 @@ def epoch_s_sql(c: str) -> str:
 def stars_sql(c: str) -> str:
     """Star text to INT: exactly one digit 0-9 after stripping white space."""
     s = strip_ws_sql(c)
-    return f"CASE WHEN {s} RLIKE {STARS_PATTERN} THEN CAST({s} AS INT) END"
+    return f"CASE WHEN {s} RLIKE {STARS_PATTERN} THEN try_cast({s} AS INT) END"
 
 
 def strip_ws(c: str) -> Column:
-    """Remove leading and trailing ASCII white space."""
+    """Remove leading and trailing white space."""
     return F.expr(strip_ws_sql(c))
 
 

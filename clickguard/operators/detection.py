@@ -48,14 +48,8 @@ def ip_bucket_counts(views: DataFrame, seconds: int = 1) -> DataFrame:
 
 def offending_ips(bucket_counts: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """IPs with a bucket above ``threshold``: ``ip, peak_amount, n_buckets``."""
-    return (
-        bucket_counts.groupBy("ip")
-        .agg(
-            F.max("amount").alias("peak_amount"),
-            F.count_if(F.col("amount") > threshold).alias("n_buckets"),
-        )
-        .where(F.col("n_buckets") > 0)
-    )
+    over = bucket_counts.where(F.col("amount") > threshold)
+    return over.groupBy("ip").agg(F.max("amount").alias("peak_amount"), F.count(F.lit(1)).alias("n_buckets"))
 
 
 def suspicious_ips(views: DataFrame, threshold: int = DEFAULT_THRESHOLD, seconds: int = 1) -> DataFrame:
@@ -70,11 +64,11 @@ def suspicious_ips_hourly(views: DataFrame, threshold: int = DEFAULT_THRESHOLD)
 
 def ip_activity(views: DataFrame) -> DataFrame:
     """Per IP: ``views``, ``span_s`` (last minus first second, plus one)."""
-    per_second = ip_bucket_counts(views, 1)
-    return per_second.groupBy("ip").agg(
-        F.sum("amount").cast("bigint").alias("views"),
-        (F.max("bucket_start") - F.min("bucket_start") + F.lit(1)).alias("span_s"),
+    p = parse_views(views).where(F.col("ip").isNotNull())
+    per_ip = p.groupBy("ip").agg(
+        F.count("epoch_s").alias("views"), (F.max("epoch_s") - F.min("epoch_s") + F.lit(1)).alias("span_s")
     )
+    return per_ip.where(F.col("views") > 0)
 
 
 def suspicious_ips_average(views: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:

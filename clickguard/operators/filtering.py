@@ -67,13 +67,16 @@ NOT_IN_SQL = "SELECT * FROM {events} WHERE ip NOT IN (SELECT ip FROM {blocklist}
 def filter_audit(events: DataFrame, blocklist: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """One row: ``input_rows, blocklist_rows, kept_rows`` of the view filter.
 
-    The events are scanned once: counted per address (partial aggregation
-    absorbs hot addresses), the listed addresses flagged with one join on
-    those counts, and both totals summed in the same aggregate. The blocklist
-    row count comes from the size check the filter makes anyway.
+    The events are scanned once. A blocklist small enough to broadcast flags
+    them as they are read, and one global aggregate sums both totals; otherwise they are
+    counted per address first. The blocklist row count comes from the size
+    check the filter makes anyway.
     """
     size = blocklist_size(blocklist)
-    per_ip = events.groupBy("ip").agg(F.count(F.lit(1)).alias("_n"))
+    if size.rows <= broadcast_rows:
+        per_ip = events.select("ip", F.lit(1).alias("_n"))
+    else:
+        per_ip = events.groupBy("ip").agg(F.count(F.lit(1)).alias("_n"))
     if size.rows == 0:
         kept = F.lit(True)
     elif size.null_rows > 0:
@@ -153,11 +156,10 @@ def stale_blocklist_entries(
 def blocked_traffic_by_hour(views: DataFrame, blocklist: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Per UTC event hour: ``hour_start, views, blocked_views, blocked_share``.
 
-    A view counts as blocked when its address is listed (exact text). Views
-    are first counted per (address, hour), so a hot address is at most one
-    row per hour before the join; the blocklist is then joined as a set of
-    flags (broadcast when its checked size allows) and the counts summed per
-    hour. Views with no parsable time are left out.
+    A view counts as blocked when its address is listed (exact text). A blocklist
+    small enough to broadcast flags views as they are read; otherwise they are
+    counted per (address, hour) first, so a hot address is at most one row per
+    hour in the join. Views with no parsable time are left out.
     """
     from clickguard.functions.parsing import parse_epoch_s
     from clickguard.functions.time import bucket_start
@@ -167,12 +169,15 @@ def blocked_traffic_by_hour(views: DataFrame, blocklist: DataFrame, broadcast_ro
     listed = blocklist.select("ip").where(F.col("ip").isNotNull()).distinct().withColumn("_listed", F.lit(True))
     listed = F.broadcast(listed) if size.rows <= broadcast_rows else listed
     hours = views.select("ip", bucket_start(parse_epoch_s("date_timestamp"), 3600).alias("hour"))
-    per_ip_hour = hours.groupBy("ip", "hour").agg(F.count(F.lit(1)).alias("n")).where(known_groups("hour", "n"))
-    flagged = per_ip_hour.join(listed, "ip", "left")
+    if size.rows <= broadcast_rows:
+        hours = hours.withColumn("n", F.lit(1))
+    else:
+        hours = hours.groupBy("ip", "hour").agg(F.count(F.lit(1)).alias("n"))
+    flagged = hours.join(listed, "ip", "left")
     counts = flagged.groupBy("hour").agg(
         F.sum("n").cast("bigint").alias("views"),
         F.sum(F.when(F.col("_listed"), F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("blocked_views"),
-    )
+    ).where(known_groups("hour", "views"))
     return counts.select(
         F.timestamp_seconds("hour").alias("hour_start"),
         "views",

@@ -9,6 +9,8 @@ counts (one row per partition) are combined in a single place.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickguard.session import checkpoint_root
+
 
 def _sort_cols(order):
     return [F.col(c) if isinstance(c, str) else c for c in order]
@@ -47,11 +49,15 @@ def number_rows(df: DataFrame, order, name: str = "position", start: int = 1, ca
     so every partition holds a contiguous run of positions. The index inside a
     partition comes from ``monotonically_increasing_id`` (partition id in the
     upper bits, row index in the lower 33), with no further shuffle; the
-    per-partition counts, one row per partition, give the offsets.
+    per-partition counts, one row per partition, give the offsets. The numbered
+    rows are stored once with a reliable checkpoint: range boundaries come from
+    a sample, so rows and counts must be taken from the same partitioning.
     """
     cols = _sort_cols(order)
     ranged = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
     ranged = ranged.withColumn("_part", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    checkpoint_root(df.sparkSession)
+    ranged = ranged.checkpoint()
     local = F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(

@@ -155,7 +155,7 @@ CATALOG_BROADCAST_ROWS = 5_000_000
 
 
 def enrich_views(parsed_views: DataFrame, items: DataFrame, how: str = "inner", broadcast_rows: int = CATALOG_BROADCAST_ROWS) -> DataFrame:
-    """Parsed views with the item's title and category; unknown items drop out of an inner join.
+    """Parsed views with the item's title and category; unknown items drop out of an inner join, a left join keeps every view.
 
     Item popularity is highly skewed, so the catalog side is counted first and
     broadcast when it fits: the views then stream through without a shuffle.
@@ -164,6 +164,8 @@ def enrich_views(parsed_views: DataFrame, items: DataFrame, how: str = "inner",
     side = items.select("item_id", "title", "category")
     if side.count() <= broadcast_rows:
         side = F.broadcast(side)
-    return parsed_views.where(F.col("item_id").isNotNull()).join(side, "item_id", how).select(
+    if how == "inner":
+        parsed_views = parsed_views.where(F.col("item_id").isNotNull())
+    return parsed_views.join(side, "item_id", how).select(
         "record_id", "item_id", "epoch_s", "device_type", "ip", "title", "category"
     )

@@ -28,9 +28,13 @@ def filter_and_write(events: DataFrame, blocklist: DataFrame, path: str, mode: s
     """Filter ``events`` against ``blocklist`` and write the kept rows as JSON.
 
     Input and kept row counts are observed during the write itself, so the
-    events are scanned once.
+    events are scanned once. A blocklist that holds a NULL keeps nothing; the
+    input is then only counted.
     """
     size = filtering.blocklist_size(blocklist)
+    if size.null_rows:
+        (overwrite_json if mode == "overwrite" else append_json)(events.limit(0), path)
+        return FilterReport(events.count(), size.rows, 0)
     seen_in, seen_out = Observation("filter_input"), Observation("filter_kept")
     counted = events.observe(seen_in, F.count(F.lit(1)).alias("rows"))
     kept = filtering.filter_blocked(counted, blocklist, size=size).observe(seen_out, F.count(F.lit(1)).alias("rows"))

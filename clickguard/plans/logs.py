@@ -13,7 +13,7 @@ from clickguard.plans.reference_sql import PARSED_VIEWS
 from clickguard.session import work_folder
 from clickguard.sinks.files import HOUR_PARTS, write_hourly, write_tsv_log
 from clickguard.sources.events import create_external_table, read_arrival_range
-from clickguard.sources.logs import read_tsv_lines, tsv_to_json
+from clickguard.sources.logs import read_tsv_files, read_tsv_lines, tsv_to_json
 from clickguard.sources.tables import read_table
 
 
@@ -29,18 +29,8 @@ def convert_tsv_to_json(spark: SparkSession, root: str) -> DataFrame:
 
 def read_review_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Read review TSV files back: header skipped, every field a string, empty fields as ''."""
-    schema = T.StructType([T.StructField(h, T.StringType(), True) for h in schemas.REVIEW_TSV_HEADER])
-    df = (
-        spark.read.schema(schema)
-        .option("sep", "\t")
-        .option("header", "true")
-        .option("quote", "")
-        .option("escape", "")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
-    return df.select(*[F.coalesce(F.col(h), F.lit("")).alias(h) for h in schemas.REVIEW_TSV_HEADER])
+    rows = read_tsv_files(spark, path, "reviews")
+    return rows.select(*[F.coalesce(F.col(f), F.lit("")).alias(h) for f, h in zip(schemas.REVIEW_FIELDS, schemas.REVIEW_TSV_HEADER)])
 
 
 def write_review_tsv(spark: SparkSession, root: str) -> DataFrame:

@@ -29,7 +29,7 @@ def kind_mark(kind: str) -> str:
 
 def clean_line(c="line") -> Column:
     """The line without one final carriage return."""
-    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, "\\r$", "")
+    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"\r\z", "")
 
 
 def data_lines(lines: DataFrame, kind: str) -> DataFrame:
@@ -92,37 +92,28 @@ def tsv_to_json(lines: DataFrame, kind: str = "reviews") -> DataFrame:
     )
 
 
-# Reader options for the unquoted, tab-separated log files: header skipped,
-# no quote handling, no trimming, wrong-width lines kept in _corrupt_record.
-TSV_OPTIONS = {
-    "sep": "\t",
-    "header": "true",
-    "quote": "",
-    "escape": "",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
-
-def tsv_file_schema(kind: str):
-    from pyspark.sql import types as T
+def _file_lines(lines: DataFrame, kind: str) -> DataFrame:
+    """Fields by position of ``value``, a line of a log file; ``_corrupt_record`` has lines of the wrong width.
 
+    Lines are read as text: a CSV reader would skip those that hold only tabs,
+    which are records with all fields empty. Header and empty lines are left out.
+    """
     fields = kind_fields(kind)
-    return T.StructType(
-        [T.StructField(n, T.StringType(), True) for n in fields] + [T.StructField("_corrupt_record", T.StringType(), True)]
-    )
+    header = "\t".join(schemas.VIEW_TSV_HEADER if kind == "views" else schemas.REVIEW_TSV_HEADER)
+    d = lines.select(clean_line("value").alias("text")).where(~F.col("text").isin("", header))
+    d = d.withColumn("fields", F.split("text", "\t", -1))
+    ok = F.size("fields") == len(fields)
+    return d.select(*[F.when(ok, _field(i)).alias(n) for i, n in enumerate(fields)], F.when(~ok, F.col("text")).alias("_corrupt_record"))
 
 
 def read_tsv_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Read tab-separated log files directly: header skipped, fields by position, malformed lines flagged."""
-    return spark.read.schema(tsv_file_schema(kind)).options(**TSV_OPTIONS).csv(path)
+    return _file_lines(spark.read.text(path, lineSep="\n"), kind)
 
 
 def stream_tsv_files(spark: SparkSession, path: str, kind: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Pick up new tab-separated log files under ``path`` as a stream, with :func:`read_tsv_files`'s rules."""
-    reader = spark.readStream.schema(tsv_file_schema(kind)).options(**TSV_OPTIONS)
+    reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.csv(path)
+    return _file_lines(reader.text(path), kind)

@@ -19,14 +19,14 @@ def stream_suspicious_ips(
     flagged: str,
     checkpoint: str,
     threshold: int = 5,
-    lateness: str = "25 hours",
+    lateness: str = "25 hours 1 second",
     trigger: dict | None = None,
     seconds: int = 1,
 ) -> StreamingQuery:
     """Keep the blocklist current: count views per IP and ``seconds``-wide bucket as they arrive and store bursts.
 
-    The watermark trails the newest event time by ``lateness``; rows behind it
-    are left uncounted and their state is dropped, so state stays bounded to
+    The watermark trails the newest event time by ``lateness``; rows at it or behind it
+    are left uncounted, so the default counts views exactly 25 hours behind, and their state is dropped, so state stays bounded to
     one row per active IP and second within the allowance. In update mode a
     burst is flagged in the micro-batch that completes it; the upsert is
     idempotent, so repeated flags and replayed batches store nothing twice.
