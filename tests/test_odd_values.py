@@ -28,7 +28,7 @@ def test_row_numbers_are_dense_on_a_larger_table(spark, coalesce):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
 
 
-@pytest.mark.parametrize("around", ["\u0085", " ", " ", "\r\n", ""])
+@pytest.mark.parametrize("around", ["\u0085", "\u00a0", "\u2028", "\r\n", ""])
 def test_white_space_around_fields_is_removed(spark, around):
     df = spark.createDataFrame([(f"{around}5{around}", f"{around}17.5{around}")], "a string, b string")
     assert df.select(parse_stars("a"), parse_item_id("a"), parse_epoch_s("b")).first() == (5, 5, 17)
@@ -85,4 +85,4 @@ def test_daily_run(spark, scratch):
         assert sorted((r.item_id, r.views) for r in read("popular_items")) == [(1, 1), (2, 1)]
         assert sorted((r.category, r.views) for r in read("popular_categories")) == [("3", 1), ("4", 1)]
         assert sorted(r.device_type for r in read("device_distribution")) == ["desktop", "mobile"]
-        assert [(r.item_id, r.avg_rating) for r in read("item_ratings")] == [(1, 4.0)]
+        assert [(r.item_id, r.avg_stars) for r in read("item_ratings")] == [(1, 4.0)]

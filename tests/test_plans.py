@@ -38,7 +38,7 @@ def test_time_and_item_parsing_run_once_per_row(spark, sf0001):
     p = plan(detection.suspicious_ips_per_second(spark, sf0001))
     assert p.count("{1,12}") == 1
     p = plan(report_jobs.top_items(spark, sf0001))
-    assert p.count("^-?[0-9]+$") == 1
+    assert p.count("^-?[0-9]+") == 1
 
 
 def test_top_k_per_group_limits_before_the_shuffle(spark, sf0001):
