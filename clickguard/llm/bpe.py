@@ -29,7 +29,7 @@ from clickguard.sources.tables import read_table
 # words, numbers, other signs and white space are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # What a worker remembers is dropped beyond these numbers and built again.
-MOST_STATES, MOST_PIECES = 300_000, 500_000
+MOST_STATES, MOST_PIECES = 250_000, 400_000
 STRETCH = 512  # bytes read between two looks at what is certain
 NONE = 1 << 40
 BYTES = [bytes((i,)) for i in range(256)]
@@ -153,6 +153,15 @@ def decode_stream(chunks: Iterable[Iterable[int]], tokens: dict[int, bytes]) ->
     yield machine.decode(b"", final=True)
 
 
+def _texts(ids: pa.ListArray, tokens: dict[int, bytes]) -> pa.Array:
+    """The text of each list of ids; null stays null."""
+    found = []
+    for x in ids:
+        x = x.values.to_numpy(zero_copy_only=False) if x.is_valid else None
+        found.append(x if x is None else "".join(decode_stream((x[i : i + 4096].tolist() for i in range(0, len(x), 4096)), tokens)))
+    return pa.array(found, pa.string())
+
+
 _encoders: list[tuple[dict[bytes, int], Encoder]] = []  # the last one of this worker process
 
 
@@ -162,34 +171,39 @@ def _encoder(ranks: dict[bytes, int]) -> Encoder:
     return _encoders[0][1]
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], column: str = "text", ids: str = "ids") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], column: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """Add ``ids``, the token ids of the whole ``column``; null and empty texts have none.
 
-    No special tokens are looked for. An existing column ``ids`` is replaced.
+    No special tokens are looked for. ``decoded`` names a further column for the
+    text that the ids give back. Existing columns of these names are replaced.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(ranks)  # a vocabulary, about a megabyte
-    rest = docs.drop(ids)
+    rest = docs.drop(ids, *([decoded] if decoded else []))
     at = rest.columns.index(column)
 
     def encoded(batches):
         encode = _encoder(shared.value)
+        tokens = {i: t for t, i in shared.value.items()} if decoded else None
         gc.disable()  # the states hold no cycles, and each collection would walk all of them
         try:
-            yield from (encoded_part(part, encode) for part in slices(batches, column))
+            yield from (encoded_part(part, encode, tokens) for part in slices(batches, column))
         finally:
             gc.enable()
 
-    def encoded_part(part, encode):
+    def encoded_part(part, encode, tokens):
         flat, ends = array("i"), [0]
         for text in part.column(at).to_pylist():
             if text:
                 flat.extend(encode(text))
             ends.append(len(flat))
         found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32) if flat else [], pa.int32()))
-        return pa.RecordBatch.from_arrays([*part.columns, found], [*part.schema.names, ids])
+        more = {ids: found} | ({decoded: _texts(found, tokens)} if decoded else {})
+        return pa.RecordBatch.from_arrays([*part.columns, *more.values()], [*part.schema.names, *more])
 
-    return rest.mapInArrow(encoded, rest.withColumn(ids, F.lit(None).cast("array<int>")).schema)
+    schema = rest.withColumn(ids, F.lit(None).cast("array<int>"))
+    schema = schema.withColumn(decoded, F.lit(None).cast("string")).schema if decoded else schema.schema
+    return rest.mapInArrow(encoded, schema)
 
 
 def decode_ids(df: DataFrame, ranks: dict[bytes, int], ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -203,11 +217,7 @@ def decode_ids(df: DataFrame, ranks: dict[bytes, int], ids: str = "ids", text: s
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                found = []
-                for x in part.column(at):
-                    x = x.values.to_numpy(zero_copy_only=False) if x.is_valid else None
-                    found.append(x if x is None else "".join(decode_stream((x[i : i + 4096].tolist() for i in range(0, len(x), 4096)), tokens)))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.string())], [*part.schema.names, text])
+                yield pa.RecordBatch.from_arrays([*part.columns, _texts(part.column(at), tokens)], [*part.schema.names, text])
 
     return rest.mapInArrow(decoded, rest.withColumn(text, F.lit(None).cast("string")).schema)
 
@@ -219,7 +229,7 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    both = decode_ids(encode_texts(docs, ranks).drop("text"), ranks)
+    both = encode_texts(docs, ranks, decoded="decoded")
     return both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
