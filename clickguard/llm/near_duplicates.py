@@ -10,7 +10,7 @@ compared only if its prefixes meet under each of three orders:
 
 Only groups are asked for, so pairs within a large group of near copies are not all
 formed: a text that is similar to the plainest text of its prefix group is
-settled, and only pairs across what this leaves apart are compared one by one.
+settled, and only what this leaves apart is compared further.
 """
 
 import hashlib
@@ -36,6 +36,11 @@ def _prefix_length(n: np.ndarray) -> np.ndarray:
     return n - (3 * n + 3) // 4 + 1
 
 
+def _least_common(n):
+    """So many of their first shingles similar sets have in common, if the smaller one has ``n``; prefixes are longer by one less."""
+    return n // 40 + 1
+
+
 def _set_codes(batches):
     for part in slices(batches):
         yield shingle_sets(split_words(part.column("text"), lower=True), SHINGLE)[0]
@@ -80,7 +85,7 @@ def _prefixes(repeated: Repeated):
                 elsewhere = np.sort(code[repeated(code)])
                 shared.append(len(elsewhere))
                 alone = len(code) - len(elsewhere)
-                prefixes.append(elsewhere[: max(0, _prefix_length(len(code)) - alone)].view(np.int64))
+                prefixes.append(elsewhere[: max(0, _prefix_length(len(code)) + _least_common(len(code)) - 1 - alone)].view(np.int64))
             more = [pa.array(shared, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *more], [*batch.schema.names, "shared", "prefix"])
 
@@ -94,26 +99,65 @@ def _common(one: np.ndarray, other: np.ndarray) -> int:
     return int((other[np.minimum(np.searchsorted(other, one), len(other) - 1)] == one).sum())
 
 
+def _prepared(codes: pa.Scalar) -> list[np.ndarray]:
+    """A set's prefixes under the further orders, then all of it, each ascending."""
+    code = codes.values.to_numpy(zero_copy_only=False).view(np.uint64)
+    return [*(np.sort(mix(code + np.uint64(k)))[: _prefix_length(len(code))] for k in range(1, ORDERS)), np.sort(code)]
+
+
+def _alike(one: list[np.ndarray], other: list[np.ndarray]) -> bool:
+    """Whether two sets meet under every further order and then prove similar."""
+    if not all(_common(x, y) for x, y in zip(one[:-1], other[:-1], strict=True)):
+        return False
+    return 7 * _common(one[-1], other[-1]) >= 3 * (len(one[-1]) + len(other[-1]))
+
+
 def _similar(pairs: pa.Table, sets: pa.Table) -> pa.Table:
-    """The pairs of one block that meet under every further order and then prove similar."""
-    known = {}
-    for key, codes in zip(sets["key"].to_pylist(), sets["shingles"].combine_chunks(), strict=True):
-        code = codes.values.to_numpy(zero_copy_only=False).view(np.uint64)
-        known[key] = [*(np.sort(mix(code + np.uint64(k)))[: _prefix_length(len(code))] for k in range(1, ORDERS)), np.sort(code)]
-    kept = []
-    for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist(), strict=True):
-        (*prefixes_a, one), (*prefixes_b, other) = known[a], known[b]
-        meet = all(_common(x, y) for x, y in zip(prefixes_a, prefixes_b, strict=True))
-        kept.append(meet and 7 * _common(one, other) >= 3 * (len(one) + len(other)))
+    """The similar ones of given pairs of two blocks."""
+    known = {key: _prepared(codes) for key, codes in zip(sets["key"].to_pylist(), sets["shingles"].combine_chunks(), strict=True)}
+    kept = [_alike(known[a], known[b]) for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist(), strict=True)]
     return pairs.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
 
-def _blocks(members: DataFrame, size: int = 400) -> DataFrame:
-    """(key, block): classes of one neighbourhood lie in one block, or in several if it has more than ``size``."""
-    homes = members.groupBy("key").agg(F.min("hub").alias("home"))
-    parts = homes.groupBy("home").agg(F.ceil(F.count("*") / size).alias("parts"))
+def _similar_across(sets: pa.Table) -> pa.Table:
+    """Links that join different labels of two blocks, or of one block with itself.
+
+    Only pairs whose prefixes meet often enough under order 0 are looked at. What a link joins
+    has one label from then on, so a few links settle a large group.
+    """
+    within = sets["one"][0] == sets["other"][0]
+    label, block = (sets[c].combine_chunks().dictionary_encode().indices.to_numpy().copy() for c in ("label", "block"))
+    known = [_prepared(codes) for codes in sets["shingles"].combine_chunks()]
+    sizes = np.array([len(x[-1]) for x in known])
+    prefix = sets["prefix"].combine_chunks()
+    tokens, ends = prefix.flatten().to_numpy(), np.cumsum(prefix.value_lengths().to_numpy())
+    order = np.argsort(tokens, kind="stable")
+    owner = np.repeat(np.arange(len(known)), np.diff(ends, prepend=0))[order]
+    low, high = (np.searchsorted(tokens[order], tokens, side) for side in ("left", "right"))
+    links = []
+    for i, end in enumerate(ends):
+        common = np.zeros(len(known), np.int64)
+        for k in range(ends[i - 1] if i else 0, end):
+            common[owner[low[k] : high[k]]] += 1
+        meets = common >= _least_common(np.minimum(sizes, sizes[i]))
+        meets[: i + 1] = False
+        meets &= (label != label[i]) & (4 * np.minimum(sizes, sizes[i]) >= 3 * np.maximum(sizes, sizes[i]))
+        if not within:
+            meets &= block != block[i]
+        for j in np.flatnonzero(meets):
+            if label[j] != label[i] and _alike(known[i], known[j]):
+                links.append((i, j))
+                label[label == label[j]] = label[i]
+    pairs = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": sets["key"].take(pa.array(pairs[:, 0])), "b": sets["key"].take(pa.array(pairs[:, 1]))})
+
+
+def _blocks(near: DataFrame, size: int = 1 << 21) -> DataFrame:
+    """(key, block): sets of one neighbourhood lie in one block, or in several if they have more than ``size`` shingles."""
+    homes = near.groupBy("key").agg(F.max_by("hub", F.struct("common", "hub")).alias("home"), F.min("n_shingles").alias("n"))
+    parts = homes.groupBy("home").agg(F.ceil(F.sum("n") / size).alias("parts"))
     homes = homes.join(parts, "home")
-    shared = F.pmod(F.xxhash64("home"), F.lit(homes.count() // size + 1))
+    shared = F.pmod(F.xxhash64("home"), F.lit((homes.agg(F.sum("n")).first()[0] or 0) // size + 1))
     own = F.xxhash64("home", F.pmod(F.xxhash64("key"), "parts"))
     return homes.select("key", F.when(F.col("parts") > 1, own).otherwise(shared).alias("block"))
 
@@ -154,6 +198,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     classes = classes.mapInArrow(_prefixes(among), columns)
     classes = scratch.keep(classes.where("4 * shared >= 3 * n_shingles"))
 
+    enough = F.floor(F.ceil(0.75 * F.col("n_shingles")) / 40) + 1  # _least_common of the smallest set that can be similar
+
     # Under order 0, group by prefix shingle; leave out who can't be similar to even the smallest of its group.
     members = classes.select("key", "n_shingles", "shared", F.explode("prefix").alias("token"))
     plainest = F.min(F.struct((F.col("n_shingles") - F.col("shared")).alias("alone"), "key"))
@@ -161,34 +207,24 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     groups = groups.where("size > 1").select("token", "least", F.col("hub.key").alias("hub"))
     members = members.join(groups, "token").where("7 * shared >= 3 * (n_shingles + greatest(least, ceil(0.75 * n_shingles)))")
     members = scratch.keep(members.select("token", "key", "n_shingles", "shared", "hub"))
-    blocks = scratch.keep(_blocks(members))
-    nearest = members.where("key <> hub").select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct()
+    near = scratch.keep(members.groupBy("key", "hub").agg(F.count("*").alias("common"), F.min("n_shingles").alias("n_shingles")))
+    blocks = scratch.keep(_blocks(near))
+    nearest = near.where((F.col("key") != F.col("hub")) & (F.col("common") >= enough)).select(F.col("key").alias("a"), F.col("hub").alias("b"))
     settled = scratch.keep(_linked(nearest, classes, blocks, scratch))
 
-    # What links have joined is settled. Compare the rest across: of a set, only shingles
-    # that a set outside its group has too can be common to both.
+    # What links have joined is settled. Sets of different labels that share a prefix shingle
+    # are compared block by block: a set goes to each block where enough of its prefix is, and no pairs are stored.
     label = components(settled, scratch).withColumnRenamed("node", "key")
     rest = members.join(label, "key", "left").select("token", "key", "n_shingles", F.coalesce("root", "key").alias("label"))
     mixed = rest.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("token")
-    rest = scratch.keep(rest.join(mixed, "token"))
-    waiting = rest.select("key", F.xxhash64("label").alias("own")).distinct().join(classes.select("key", "shingles"), "key")
-    waiting = scratch.keep(waiting.select("key", "own", F.explode("shingles").alias("code")))
-    outside = waiting.groupBy("code").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low <> high").select("code")
-    outside = waiting.join(outside, "code").groupBy("key").agg(F.count("*").alias("outside"))
-    rest = rest.join(outside, "key").where("4 * outside >= 3 * n_shingles")
-    least = rest.groupBy("token").agg(F.min("n_shingles").alias("least"))
-    rest = rest.join(least, "token").where("7 * outside >= 3 * (n_shingles + greatest(least, ceil(0.75 * n_shingles)))")
-    rest = scratch.keep(rest.drop("least"))
-    across = rest.alias("x").join(
-        rest.alias("y"),
-        F.expr(
-            "x.token = y.token and x.key < y.key and x.label <> y.label"
-            " and 7 * least(x.outside, y.outside) >= 3 * (x.n_shingles + y.n_shingles)"
-            " and 4 * least(x.n_shingles, y.n_shingles) >= 3 * greatest(x.n_shingles, y.n_shingles)"
-        ),
-    )
-    across = across.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct()
-    roots = components(settled.union(_linked(across, classes, blocks, scratch)), scratch).withColumnRenamed("node", "key")
+    rest = scratch.keep(rest.join(mixed, "token").join(blocks, "key"))
+    places = rest.groupBy("token", F.col("block").alias("place")).agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    visits = rest.join(places, "token").where("low <> label or high <> label")
+    visits = visits.groupBy("key", "n_shingles", "label", "block", "place").agg(F.count("*").alias("common")).where(F.col("common") >= enough)
+    visits = visits.select("key", "label", "block", F.least("block", "place").alias("one"), F.greatest("block", "place").alias("other"))
+    visits = visits.join(classes.select("key", "prefix", "shingles"), "key")
+    across = visits.groupBy("one", "other").applyInArrow(_similar_across, "a binary, b binary")
+    roots = components(settled.union(across), scratch).withColumnRenamed("node", "key")
 
     # Rows without candidates have no key; they are set aside, since a join would send them all to one task.
     rows = sets.where("key is not null").drop("shingles").join(roots, "key", "left")
