@@ -120,7 +120,7 @@ def _similar(pairs: pa.Table, sets: pa.Table) -> pa.Table:
 
 
 def _similar_across(sets: pa.Table) -> pa.Table:
-    """Links that join different labels of two blocks, or of one block with itself.
+    """Links between different labels of two blocks, or of one block with itself.
 
     Only pairs whose prefixes meet often enough under order 0 are looked at. What a link joins
     has one label from then on, so a few links settle a large group.
@@ -149,7 +149,7 @@ def _similar_across(sets: pa.Table) -> pa.Table:
                 links.append((i, j))
                 label[label == label[j]] = label[i]
     pairs = np.array(links, np.int64).reshape(-1, 2)
-    return pa.table({"a": sets["key"].take(pa.array(pairs[:, 0])), "b": sets["key"].take(pa.array(pairs[:, 1]))})
+    return pa.table({"a": sets["label"].take(pa.array(pairs[:, 0])), "b": sets["label"].take(pa.array(pairs[:, 1]))})
 
 
 def _blocks(near: DataFrame, size: int = 1 << 21) -> DataFrame:
@@ -188,6 +188,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     letters = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     repeated = repeated_codes(docs.select("text"), _set_codes, letters // 6)
     sets = scratch.keep(docs.mapInArrow(_sets(repeated), "doc_id bigint, row_key bigint, n_shingles bigint, key binary, shingles array<bigint>"))
+    repeated.free()
 
     # One class for each distinct set: copies meet here and are not compared again.
     classes = sets.where("key is not null").groupBy("key").agg(F.min("shingles").alias("shingles"))
@@ -197,6 +198,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     columns = "key binary, shingles array<bigint>, n_shingles bigint, shared bigint, prefix array<bigint>"
     classes = classes.mapInArrow(_prefixes(among), columns)
     classes = scratch.keep(classes.where("4 * shared >= 3 * n_shingles"))
+    among.free()
 
     enough = F.floor(F.ceil(0.75 * F.col("n_shingles")) / 40) + 1  # _least_common of the smallest set that can be similar
 
@@ -224,7 +226,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     visits = visits.select("key", "label", "block", F.least("block", "place").alias("one"), F.greatest("block", "place").alias("other"))
     visits = visits.join(classes.select("key", "prefix", "shingles"), "key")
     across = visits.groupBy("one", "other").applyInArrow(_similar_across, "a binary, b binary")
-    roots = components(settled.union(across), scratch).withColumnRenamed("node", "key")
+    top = components(across, scratch).toDF("node", "top")
+    roots = label.join(top, F.col("root") == F.col("node"), "left").select("key", F.coalesce("top", "root").alias("root"))
+    roots = roots.union(top.join(label, F.col("node") == F.col("key"), "left_anti"))
 
     # Rows without candidates have no key; they are set aside, since a join would send them all to one task.
     rows = sets.where("key is not null").drop("shingles").join(roots, "key", "left")

@@ -50,6 +50,11 @@ class Repeated:
             found &= (self.bits.value[row][cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8)) & 1 > 0
         return found
 
+    def free(self) -> None:
+        """Drop the sketch everywhere, once what was made with it is stored."""
+        self.bits.destroy()
+        self.bits = None
+
 
 def repeated_codes(
     df: DataFrame, codes: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], expected: int, rows: int = 1
