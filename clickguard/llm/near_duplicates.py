@@ -29,6 +29,8 @@ from clickguard.sources.tables import read_table
 SHINGLE = 5
 # Texts link when 100 * shared >= 75 * union, so 4 * shared >= 3 * union and 7 * shared >= 3 * (sum of sizes).
 ORDERS = 3
+# Up to so many places that want a set are sent to all tasks (about 100 MB), which spares the sets, far larger, a shuffle.
+BROADCAST_PLACES = 1 << 20
 
 
 def _prefix_length(n: np.ndarray) -> np.ndarray:
@@ -41,9 +43,15 @@ def _least_common(n):
     return n // 40 + 1
 
 
+def _whole_codes(code: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One code for each whole set. An empty set gets any."""
+    return mix(np.add.reduceat(np.append(code, np.uint64(0)), np.cumsum(sizes) - sizes) + np.uint64(1))
+
+
 def _set_codes(batches):
     for part in slices(batches):
-        yield shingle_sets(split_words(part.column("text"), lower=True), SHINGLE)[0]
+        code, sizes = shingle_sets(split_words(part.column("text"), lower=True), SHINGLE)
+        yield np.append(code, _whole_codes(code, sizes))
 
 
 def _class_codes(batches):
@@ -52,7 +60,10 @@ def _class_codes(batches):
 
 
 def _sets(repeated: Repeated):
-    """(doc_id, row_key, n_shingles, key, shingles); the last two only where three quarters may also be elsewhere."""
+    """(doc_id, row_key, n_shingles, again, key, shingles); the last two only where three quarters may also be elsewhere.
+
+    Where ``again`` is false, no other text has the same set.
+    """
 
     def found(batches):
         for part in slices(batches):
@@ -66,6 +77,7 @@ def _sets(repeated: Repeated):
                     "doc_id": part.column("doc_id"),
                     "row_key": part.column("row_key"),
                     "n_shingles": pa.array(sizes, pa.int64()),
+                    "again": pa.array(repeated(_whole_codes(code, sizes)), pa.bool_()),
                     "key": pa.array([None if x is None else hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets], pa.binary()),
                     "shingles": pa.array([None if x is None else x.view(np.int64) for x in sets], pa.list_(pa.int64())),
                 }
@@ -162,14 +174,20 @@ def _blocks(near: DataFrame, size: int = 1 << 21) -> DataFrame:
     return homes.select("key", F.when(F.col("parts") > 1, own).otherwise(shared).alias("block"))
 
 
+def _with_sets(places: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """Join ``sets`` to the ``places`` that want them, by key."""
+    places = scratch.keep(places)
+    return sets.join(F.broadcast(places) if places.count() <= BROADCAST_PLACES else places, "key")
+
+
 def _linked(pairs: DataFrame, classes: DataFrame, blocks: DataFrame, scratch: Scratch) -> DataFrame:
     """The similar ones of ``pairs`` (a, b). A set is sent once for each two blocks, not for each pair."""
     for side in "ab":
         pairs = pairs.join(blocks.toDF(side, f"block_{side}"), side)
     pairs = scratch.keep(pairs)
     sides = [pairs.select("block_a", "block_b", F.col(side).alias("key")) for side in "ab"]
-    sets = sides[0].union(sides[1]).distinct().join(classes.select("key", "shingles"), "key")
-    sets = sets.toDF("key", "one", "other", "shingles")
+    places = sides[0].union(sides[1]).distinct().toDF("one", "other", "key")
+    sets = _with_sets(places, classes.select("key", "shingles"), scratch)
     return pairs.groupBy("block_a", "block_b").cogroup(sets.groupBy("one", "other")).applyInArrow(_similar, "a binary, b binary")
 
 
@@ -187,11 +205,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     scratch = Scratch(spark, "near_duplicates")
     letters = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     repeated = repeated_codes(docs.select("text"), _set_codes, letters // 6)
-    sets = scratch.keep(docs.mapInArrow(_sets(repeated), "doc_id bigint, row_key bigint, n_shingles bigint, key binary, shingles array<bigint>"))
+    columns = "doc_id bigint, row_key bigint, n_shingles bigint, again boolean, key binary, shingles array<bigint>"
+    sets = scratch.keep(docs.mapInArrow(_sets(repeated), columns))
     repeated.free()
 
-    # One class for each distinct set: copies meet here and are not compared again.
-    classes = sets.where("key is not null").groupBy("key").agg(F.min("shingles").alias("shingles"))
+    # One class for each distinct set: copies meet here and are not compared again. Only what may have copies is shuffled.
+    copies = sets.where("key is not null and again").groupBy("key").agg(F.min("shingles").alias("shingles"))
+    classes = sets.where("key is not null and not again").select("key", "shingles").union(copies)
     classes = scratch.keep(classes.withColumn("n_shingles", F.size("shingles").cast("bigint")))
     shingles = classes.agg(F.sum("n_shingles")).first()[0] or 0
     among = repeated_codes(classes.select("shingles"), _class_codes, shingles, rows=4)
@@ -224,14 +244,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     visits = rest.join(places, "token").where("low <> label or high <> label")
     visits = visits.groupBy("key", "n_shingles", "label", "block", "place").agg(F.count("*").alias("common")).where(F.col("common") >= enough)
     visits = visits.select("key", "label", "block", F.least("block", "place").alias("one"), F.greatest("block", "place").alias("other"))
-    visits = visits.join(classes.select("key", "prefix", "shingles"), "key")
+    visits = _with_sets(visits, classes.select("key", "prefix", "shingles"), scratch)
     across = visits.groupBy("one", "other").applyInArrow(_similar_across, "a binary, b binary")
     top = components(across, scratch).toDF("node", "top")
     roots = label.join(top, F.col("root") == F.col("node"), "left").select("key", F.coalesce("top", "root").alias("root"))
     roots = roots.union(top.join(label, F.col("node") == F.col("key"), "left_anti"))
 
     # Rows without candidates have no key; they are set aside, since a join would send them all to one task.
-    rows = sets.where("key is not null").drop("shingles").join(roots, "key", "left")
+    rows = sets.where("key is not null").drop("shingles", "again").join(roots, "key", "left")
     rows = scratch.keep(rows.select("doc_id", "n_shingles", "row_key", F.coalesce("root", "key").alias("group")))
     rows = rows.join(rows.groupBy("group").agg(F.min("doc_id").alias("component_id")), "group")
     names = ["doc_id", "n_shingles", "component_id", "row_key", "group"]
