@@ -53,14 +53,17 @@ def _with_checks(items: DataFrame) -> DataFrame:
     ).drop("repeated")
 
 
+def checked_items(items: DataFrame) -> DataFrame:
+    """Catalog rows with ``reasons``, the rules they break; valid ones lose trailing spaces of title and category."""
+    valid = F.size("reasons") == 0
+    trimmed = {c: F.when(valid, F.rtrim(c)).otherwise(F.col(c)) for c in ("title", "category")}
+    return _with_checks(items.select(*ITEM_COLUMNS)).select(*[trimmed.get(c, F.col(c)).alias(c) for c in ITEM_COLUMNS], "reasons")
+
+
 def prepare_items(items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid items, rejected rows with ``reasons``) from one checked pass."""
-    checked = _with_checks(items.select(*ITEM_COLUMNS))
-    valid = checked.where(F.size("reasons") == 0).select(
-        "item_id", F.rtrim("title").alias("title"), "description", F.rtrim("category").alias("category")
-    )
-    rejected = checked.where(F.size("reasons") > 0).select(*ITEM_COLUMNS, "reasons")
-    return valid, rejected
+    """(valid items, rejected rows with ``reasons``)."""
+    checked = checked_items(items)
+    return checked.where(F.size("reasons") == 0).select(*ITEM_COLUMNS), checked.where(F.size("reasons") > 0)
 
 
 def valid_items(items: DataFrame) -> DataFrame:

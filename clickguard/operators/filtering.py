@@ -7,7 +7,7 @@ kept. ``nulls="keep"`` gives a plain anti join instead.
 
 Spark plans ``NOT IN`` as a null-aware anti join that always broadcasts the
 blocklist. Here the blocklist is sized first (one small aggregate): up to
-``broadcast_rows`` distinct addresses it is broadcast; beyond that the join is
+``broadcast_bytes`` in memory it is broadcast; beyond that the join is
 a shuffled anti join on ``ip``, where adaptive execution splits the partition of
 a hot address.
 """
@@ -17,27 +17,32 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest blocklist, in rows, sent whole to every executor (about 100 MB of addresses).
-BROADCAST_ROWS = 2_000_000
+# Largest blocklist, in bytes of memory, sent whole to every executor.
+BROADCAST_BYTES = 128 << 20
+# Memory of a row of a broadcast table besides its text.
+ROW_BYTES = 64
 
 
 @dataclass(frozen=True)
 class BlocklistSize:
     rows: int
     null_rows: int
+    bytes: int
 
 
 def blocklist_size(blocklist: DataFrame) -> BlocklistSize:
-    """Row count and NULL count of a blocklist, from one aggregate."""
-    row = blocklist.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("ip").isNull()).alias("nulls")).first()
-    return BlocklistSize(int(row["n"]), int(row["nulls"]))
+    """Row count, NULL count and size in memory of a blocklist, from one aggregate."""
+    row = blocklist.agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("ip").isNull()).alias("nulls"), F.sum(F.octet_length("ip")).alias("text")
+    ).first()
+    return BlocklistSize(row["n"], row["nulls"], (row["text"] or 0) + ROW_BYTES * row["n"])
 
 
 def filter_blocked(
     events: DataFrame,
     blocklist: DataFrame,
     nulls: str = "not_in",
-    broadcast_rows: int = BROADCAST_ROWS,
+    broadcast_bytes: int = BROADCAST_BYTES,
     size: BlocklistSize | None = None,
 ) -> DataFrame:
     """Rows of ``events`` whose ``ip`` is not in ``blocklist``; columns and repeats unchanged."""
@@ -49,7 +54,7 @@ def filter_blocked(
     if nulls == "not_in" and size.null_rows > 0:
         return events.where(F.lit(False))
     keys = blocklist.select("ip").where(F.col("ip").isNotNull())
-    if size.rows <= broadcast_rows:
+    if size.bytes <= broadcast_bytes:
         keys = F.broadcast(keys)
     # Beyond the broadcast limit both sides are shuffled on ip as they are (a
     # repeated key does not change an anti join), which is the shape adaptive
@@ -64,7 +69,7 @@ def filter_blocked(
 NOT_IN_SQL = "SELECT * FROM {events} WHERE ip NOT IN (SELECT ip FROM {blocklist})"
 
 
-def filter_audit(events: DataFrame, blocklist: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def filter_audit(events: DataFrame, blocklist: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """One row: ``input_rows, blocklist_rows, kept_rows`` of the view filter.
 
     The events are scanned once. A blocklist small enough to broadcast flags
@@ -73,7 +78,7 @@ def filter_audit(events: DataFrame, blocklist: DataFrame, broadcast_rows: int =
     check the filter makes anyway.
     """
     size = blocklist_size(blocklist)
-    if size.rows <= broadcast_rows:
+    if size.bytes <= broadcast_bytes:
         per_ip = events.select("ip", F.lit(1).alias("_n"))
     else:
         per_ip = events.groupBy("ip").agg(F.count(F.lit(1)).alias("_n"))
@@ -83,7 +88,7 @@ def filter_audit(events: DataFrame, blocklist: DataFrame, broadcast_rows: int =
         kept = F.lit(False)
     else:
         listed = blocklist.select("ip").where(F.col("ip").isNotNull()).distinct().withColumn("_listed", F.lit(True))
-        listed = F.broadcast(listed) if size.rows <= broadcast_rows else listed
+        listed = F.broadcast(listed) if size.bytes <= broadcast_bytes else listed
         per_ip = per_ip.join(listed, "ip", "left")
         kept = F.col("_listed").isNull() & F.col("ip").isNotNull()
     return per_ip.agg(
@@ -93,7 +98,7 @@ def filter_audit(events: DataFrame, blocklist: DataFrame, broadcast_rows: int =
     )
 
 
-def blocked_ip_impact(views: DataFrame, reviews: DataFrame, blocklist: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def blocked_ip_impact(views: DataFrame, reviews: DataFrame, blocklist: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Per distinct blocked address: ``ip, views_removed, reviews_removed``.
 
     With a blocklist small enough to broadcast, traffic is cut to listed
@@ -104,7 +109,7 @@ def blocked_ip_impact(views: DataFrame, reviews: DataFrame, blocklist: DataFrame
     """
     ips = blocklist.select("ip").where(F.col("ip").isNotNull()).distinct()
     size = blocklist_size(blocklist)
-    small = size.rows <= broadcast_rows
+    small = size.bytes <= broadcast_bytes
 
     def removed(events: DataFrame, name: str) -> DataFrame:
         rows = events.select("ip").where(F.col("ip").isNotNull())
@@ -136,7 +141,7 @@ def current_blocklist(blocklist: DataFrame) -> DataFrame:
 
 
 def stale_blocklist_entries(
-    blocklist: DataFrame, views: DataFrame, reviews: DataFrame, broadcast_rows: int = BROADCAST_ROWS
+    blocklist: DataFrame, views: DataFrame, reviews: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Stored addresses with no view and no review left in the logs: ``ip, first_listed``.
 
@@ -148,12 +153,12 @@ def stale_blocklist_entries(
     """
     stored = current_blocklist(blocklist)
     traffic = views.select("ip").union(reviews.select("ip")).where(F.col("ip").isNotNull())
-    if blocklist_size(blocklist).rows <= broadcast_rows:
+    if blocklist_size(blocklist).rows <= broadcast_bytes:
         traffic = traffic.join(F.broadcast(stored.select("ip")), "ip", "left_semi")
     return stored.join(traffic.distinct(), "ip", "left_anti")
 
 
-def blocked_traffic_by_hour(views: DataFrame, blocklist: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def blocked_traffic_by_hour(views: DataFrame, blocklist: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Per UTC event hour: ``hour_start, views, blocked_views, blocked_share``.
 
     A view counts as blocked when its address is listed (exact text). A blocklist
@@ -167,9 +172,9 @@ def blocked_traffic_by_hour(views: DataFrame, blocklist: DataFrame, broadcast_ro
 
     size = blocklist_size(blocklist)
     listed = blocklist.select("ip").where(F.col("ip").isNotNull()).distinct().withColumn("_listed", F.lit(True))
-    listed = F.broadcast(listed) if size.rows <= broadcast_rows else listed
+    listed = F.broadcast(listed) if size.bytes <= broadcast_bytes else listed
     hours = views.select("ip", bucket_start(parse_epoch_s("date_timestamp"), 3600).alias("hour"))
-    if size.rows <= broadcast_rows:
+    if size.bytes <= broadcast_bytes:
         hours = hours.withColumn("n", F.lit(1))
     else:
         hours = hours.groupBy("ip", "hour").agg(F.count(F.lit(1)).alias("n"))

@@ -78,16 +78,6 @@ def with_reasons(df: DataFrame, checks: dict) -> DataFrame:
     return df.withColumn("reasons", _reasons(checks))
 
 
-def quarantine_views(views: DataFrame) -> DataFrame:
-    """Landed views failing a check, unchanged, plus ``reasons``."""
-    return with_reasons(views, view_checks()).where(F.size("reasons") > 0)
-
-
-def quarantine_reviews(reviews: DataFrame) -> DataFrame:
-    """Landed reviews failing a check, unchanged, plus ``reasons``."""
-    return with_reasons(reviews, review_checks()).where(F.size("reasons") > 0)
-
-
 def write_checked(df: DataFrame, checks: dict, path: str) -> None:
     """Write rows in one pass into ``status=clean`` and ``status=quarantine`` folders.
 
@@ -101,7 +91,3 @@ def write_checked(df: DataFrame, checks: dict, path: str) -> None:
 def read_quarantine(spark, path: str) -> DataFrame:
     """Quarantined rows with reasons; the status predicate prunes to their folder."""
     return spark.read.parquet(path).where(F.col("status") == "quarantine").drop("status")
-
-
-def read_clean(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("status") == "clean").drop("status", "reasons")

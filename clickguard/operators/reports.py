@@ -150,19 +150,20 @@ def unknown_item_views(views: DataFrame, catalog: DataFrame) -> DataFrame:
     return item_view_counts(views).join(known, "item_id", "left_anti")
 
 
-# Largest catalog, in rows, sent whole to every executor for a row-level join.
-CATALOG_BROADCAST_ROWS = 5_000_000
+# Largest catalog, in bytes of text, sent whole to every executor for a row-level join.
+CATALOG_BROADCAST_BYTES = 128 << 20
 
 
-def enrich_views(parsed_views: DataFrame, items: DataFrame, how: str = "inner", broadcast_rows: int = CATALOG_BROADCAST_ROWS) -> DataFrame:
+def enrich_views(parsed_views: DataFrame, items: DataFrame, how: str = "inner", broadcast_bytes: int = CATALOG_BROADCAST_BYTES) -> DataFrame:
     """Parsed views with the item's title and category; unknown items drop out of an inner join, a left join keeps every view.
 
-    Item popularity is highly skewed, so the catalog side is counted first and
+    Item popularity is highly skewed, so the catalog side is measured first and
     broadcast when it fits: the views then stream through without a shuffle.
     A larger catalog falls back to a shuffled join.
     """
     side = items.select("item_id", "title", "category")
-    if side.count() <= broadcast_rows:
+    text = F.octet_length(F.concat_ws("", "title", "category")) + F.lit(64)  # and what a row takes besides its text
+    if (side.agg(F.sum(text)).first()[0] or 0) <= broadcast_bytes:
         side = F.broadcast(side)
     if how == "inner":
         parsed_views = parsed_views.where(F.col("item_id").isNotNull())

@@ -1,11 +1,8 @@
 """Approximate summaries of the view log: heavy hitters, reach and rate quantiles.
 
-* Heavy hitters use Misra-Gries summaries. Each input partition reduces its
-  item counts to at most ``counters`` entries by subtracting the
-  (counters+1)-th largest count; summed over partitions the estimate of an
-  item undercounts by at most N / (counters + 1), for N counted rows. Only
-  ``counters`` rows per partition are shuffled, however many distinct items
-  there are.
+* Heavy hitters use ``approx_top_k``, a DataSketches frequent-items sketch. Each
+  task keeps a bounded number of counters, however many distinct items there
+  are; with 10,000 tracked items a count is off by less than 0.05 % of all rows.
 * Reach per item is a DataSketches HLL sketch (``hll_sketch_agg``). Small
   groups stay compact coupon lists, exact up to rare hash collisions, and
   large ones switch to a fixed 2^lg_k-register HLL, so the shuffle holds small
@@ -14,8 +11,6 @@
   per-address counts; its rank error is 1 / accuracy.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,40 +18,16 @@ from clickguard.functions.parsing import parse_item_id
 from clickguard.operators.detection import known_groups
 from clickguard.operators.ordering import top_k
 
-# Counters per partition summary; the count error bound is N / (COUNTERS + 1).
-COUNTERS = 2000
+# Items that a sketch keeps counters for.
+TRACKED_ITEMS = 10_000
 
 
-def _misra_gries(counters: int):
-    def summarise(batches):
-        parts = [pdf.loc[pdf["known"], "item_id"].value_counts(sort=False) for pdf in batches]
-        if not parts:
-            return
-        counts = pd.concat(parts).groupby(level=0).sum()
-        keys = counts.index.to_numpy(dtype=np.int64)
-        vals = counts.to_numpy(dtype=np.int64)
-        if len(vals) > counters:
-            cut = np.partition(vals, len(vals) - counters - 1)[len(vals) - counters - 1]
-            vals = vals - cut
-            keep = vals > 0
-            keys, vals = keys[keep], vals[keep]
-        yield pd.DataFrame({"item_id": keys, "views_est": vals})
-
-    return summarise
-
-
-def approx_top_items(views: DataFrame, k: int = 10, counters: int = COUNTERS) -> DataFrame:
-    """Estimated ``k`` most viewed items in one pass: ``rank, item_id, views_est``.
-
-    Each estimate is within N / (counters + 1) below the true count.
-    """
-    # Ids reach Python as non-null 64-bit integers with a flag for unparsable
-    # ones; within one projection the parse is evaluated once for both columns.
-    parsed = parse_item_id("item_id")
-    ids = views.select(F.coalesce(parsed, F.lit(0)).alias("item_id"), parsed.isNotNull().alias("known"))
-    summaries = ids.mapInPandas(_misra_gries(counters), "item_id long, views_est long")
-    merged = summaries.groupBy("item_id").agg(F.sum("views_est").cast("bigint").alias("views_est"))
-    ranked = top_k(merged, [F.desc("views_est"), F.asc("item_id")], k)
+def approx_top_items(views: DataFrame, k: int = 10, tracked: int = TRACKED_ITEMS) -> DataFrame:
+    """Estimated ``k`` most viewed items in one pass: ``rank, item_id, views_est``."""
+    # One entry more is asked for, since unparsable ids may be counted as an item of their own.
+    top = views.select(parse_item_id("item_id").alias("item_id")).agg(F.expr(f"approx_top_k(item_id, {k + 1}, {tracked})").alias("top"))
+    items = top.select(F.inline("top")).where(F.col("item").isNotNull())
+    ranked = top_k(items.select(F.col("item").alias("item_id"), F.col("count").alias("views_est")), [F.desc("views_est"), F.asc("item_id")], k)
     return ranked.select("rank", "item_id", "views_est")
 
 

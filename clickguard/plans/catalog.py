@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickguard import schemas
 from clickguard.operators import catalog
@@ -16,18 +17,16 @@ from clickguard.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
-def load_items(items: DataFrame, table_path: str, rejected_path: str) -> DataFrame:
-    """Write valid items to the item table and rejected rows beside it; returns the table."""
-    valid, rejected = catalog.prepare_items(items)
-    valid.write.mode("overwrite").parquet(table_path)
-    rejected.write.mode("overwrite").parquet(rejected_path)
-    return items.sparkSession.read.parquet(table_path)
+def load_items(items: DataFrame, path: str) -> DataFrame:
+    """Check the rows once and write them to ``status=valid`` and ``status=rejected`` folders; returns the valid items."""
+    status = F.when(F.size("reasons") == 0, "valid").otherwise("rejected")
+    catalog.checked_items(items).withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+    return items.sparkSession.read.parquet(path).where("status = 'valid'").select(*catalog.ITEM_COLUMNS)
 
 
 def load_item_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Validate the catalog file, load the valid items and set rejected rows aside."""
-    base = work_folder(spark, "load_item_catalog")
-    return load_items(read_table(spark, root, "catalog_rows"), f"{base}/items", f"{base}/rejected")
+    return load_items(read_table(spark, root, "catalog_rows"), f"{work_folder(spark, 'load_item_catalog')}/items")
 
 
 def rejected_catalog_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -4,11 +4,11 @@
    into the blocklist store.
 2. Remove every view and review of a stored address and overwrite the
    filtered JSON outputs; input and kept counts are observed during the write.
-3. Build the reports from the written filtered files (which also cuts the
-   lineage back to detection). The views are scanned once into a compact
-   per-item-and-device count table, from which the item, category and device
-   reports are derived; reviews are labelled once and the ratings come from
-   the labelled Parquet output.
+3. Build the reports from the logs and the stored blocklist, reading only the
+   columns they need instead of parsing the written JSON. The views are scanned
+   once into a compact per-item-and-device count table, from which the item,
+   category and device reports are derived; reviews are labelled once and the
+   ratings come from the labelled Parquet output.
 
 Every output is overwritten, so running the day twice gives the same files;
 the blocklist store only grows and a rerun adds nothing to it.
@@ -19,13 +19,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from clickguard import schemas
 from clickguard.operators import catalog, detection, filtering, reports, reviews
 from clickguard.plans.filtering import filter_and_write
 from clickguard.plans.reference_sql import IP_SECONDS, PARSED_VIEWS, top_items_sql
 from clickguard.session import checkpoint_root, work_folder
 from clickguard.sinks.blocklist import read_blocklist, seed_blocklist, upsert_blocklist
-from clickguard.sinks.files import read_json
 from clickguard.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -72,8 +70,8 @@ def run_pipeline(
     r_report = filter_and_write(review_log, blocklist, r_path)
     manifest += [("filtered_views", v_path, v_report.kept_rows), ("filtered_reviews", r_path, r_report.kept_rows)]
 
-    kept_views = read_json(spark, v_path, schemas.VIEW_WIRE)
-    kept_reviews = read_json(spark, r_path, schemas.REVIEW_WIRE)
+    size = filtering.blocklist_size(blocklist)
+    kept_views, kept_reviews = (filtering.filter_blocked(df, blocklist, size=size) for df in (views, review_log))
     items = catalog.valid_items(catalog_rows)
 
     cube_path = f"{out}/view_counts"

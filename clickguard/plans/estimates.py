@@ -8,7 +8,7 @@ from clickguard.sources.tables import read_table
 
 
 def approx_top_items(spark: SparkSession, root: str) -> DataFrame:
-    """Ten most viewed items from one pass of Misra-Gries summaries (error at most N/2001)."""
+    """Ten most viewed items from one pass of frequent-items sketches."""
     return sketches.approx_top_items(read_table(spark, root, "view_log"), 10)
 
 

@@ -76,7 +76,7 @@ def register_landed_views(spark: SparkSession, landed_root: str, name: str = "la
     * ``<name>_files``, an external JSON table of the landed strings (the
       catalog caches its file listing, so other readers see new files after
       ``REFRESH TABLE``);
-    * ``<name>``, a view typing the records as the parsed views. It reads the
+    * ``<name>``, a lasting view typing the records as the parsed views. It reads the
       folder as text and decodes each line with a declared schema, so there is
       no inference pass, and the folder is listed again on every query: files
       landed later appear without re-creating or refreshing anything.
@@ -90,7 +90,7 @@ def register_landed_views(spark: SparkSession, landed_root: str, name: str = "la
     ts_format = schemas.JSON_TIMESTAMP_FORMAT.replace("'", "\\'")
     path = landed_root.replace("`", "``")
     spark.sql(
-        f"""CREATE OR REPLACE TEMP VIEW {name} AS
+        f"""CREATE OR REPLACE VIEW {name} AS
         SELECT record_id, arrival_ts, {item_id_sql('item_id')} AS item_id, {epoch_s_sql('date_timestamp')} AS epoch_s,
                device_type, ip
         FROM (SELECT r.* FROM (SELECT from_json(value, '{ddl}', map('timestampFormat', '{ts_format}')) AS r

@@ -19,10 +19,13 @@ from clickguard.streaming import jobs
 from clickguard.streaming.landing import land_log_stream
 from clickguard.streaming.sinks import read_batches, read_latest, run_to_end
 
+# Most input, in bytes, of one landing batch, which is kept while its two outputs are written.
+LANDING_BYTES = 16 << 30
+
 
 def _land(spark: SparkSession, root: str, kind: str, job: str) -> DataFrame:
     base = work_folder(spark, job)
-    lines = stream_table(spark, root, "log_lines")
+    lines = stream_table(spark, root, "log_lines", LANDING_BYTES)
     run_to_end(land_log_stream(lines, kind, f"{base}/landed", f"{base}/quarantine", f"{base}/_checkpoint", None))
     record = schemas.VIEW_RECORD if kind == "views" else schemas.REVIEW_RECORD
     schema = T.StructType(

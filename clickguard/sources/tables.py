@@ -33,27 +33,17 @@ def register_tables(spark: SparkSession, root: str, *names: str) -> None:
         read_table(spark, root, name).createOrReplaceTempView(name)
 
 
-def read_catalog_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
-    """Load a table registered in the catalog by name (optionally qualified by database)."""
-    return spark.table(f"{database}.{name}" if database else name)
-
-
-def register_frames(**frames: DataFrame) -> None:
-    """Expose DataFrames to SQL under the given names."""
-    for name, df in frames.items():
-        df.createOrReplaceTempView(name)
-
-
-def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, root: str, name: str, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Read a table's files as a stream; new files under the table are picked up as they land.
 
     The table may be one Parquet file or a folder of them. A stream source
     needs a glob or a folder, so the path is written as a glob that matches
     exactly ``<name>.parquet`` (the last letter as a one-character class).
+    ``max_bytes_per_trigger`` bounds a micro-batch, to whole files and at least one.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")
 
 

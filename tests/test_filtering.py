@@ -14,17 +14,17 @@ def abn(spark):
     return views_frame(spark, [("a", 1, "mobile", 1), ("b", 1, "mobile", 1), (None, 1, "mobile", 1)])
 
 
-@pytest.mark.parametrize("broadcast_rows", [filtering.BROADCAST_ROWS, 0])
+@pytest.mark.parametrize("broadcast_bytes", [filtering.BROADCAST_BYTES, 0])
 @pytest.mark.parametrize(
     "blocked,kept_not_in,kept_anti",
     [(["a"], ["b"], ["b", None]), (["a", None], [], ["b", None]), ([], ["a", "b", None], ["a", "b", None])],
 )
-def test_null_semantics(spark, abn, blocked, kept_not_in, kept_anti, broadcast_rows):
+def test_null_semantics(spark, abn, blocked, kept_not_in, kept_anti, broadcast_bytes):
     bl = blocklist_frame(spark, blocked)
     key = lambda v: (v is None, v or "")
-    got = [r.ip for r in filtering.filter_blocked(abn, bl, broadcast_rows=broadcast_rows).collect()]
+    got = [r.ip for r in filtering.filter_blocked(abn, bl, broadcast_bytes=broadcast_bytes).collect()]
     assert sorted(got, key=key) == sorted(kept_not_in, key=key)
-    got = [r.ip for r in filtering.filter_blocked(abn, bl, nulls="keep", broadcast_rows=broadcast_rows).collect()]
+    got = [r.ip for r in filtering.filter_blocked(abn, bl, nulls="keep", broadcast_bytes=broadcast_bytes).collect()]
     assert sorted(got, key=key) == sorted(kept_anti, key=key)
 
 
@@ -69,8 +69,8 @@ def test_missing_blocklist_reads_as_empty(spark, scratch):
     assert current_blocklist(spark, scratch).count() == 0
 
 
-@pytest.mark.parametrize("broadcast_rows", [filtering.BROADCAST_ROWS, 0])
+@pytest.mark.parametrize("broadcast_bytes", [filtering.BROADCAST_BYTES, 0])
 @pytest.mark.parametrize("blocked,kept", [(["a"], 1), (["a", None], 0), ([], 3)])
-def test_filter_audit_counts(spark, abn, blocked, kept, broadcast_rows):
-    row = filtering.filter_audit(abn, blocklist_frame(spark, blocked), broadcast_rows).first()
+def test_filter_audit_counts(spark, abn, blocked, kept, broadcast_bytes):
+    row = filtering.filter_audit(abn, blocklist_frame(spark, blocked), broadcast_bytes).first()
     assert (row.input_rows, row.blocklist_rows, row.kept_rows) == (3, len(blocked), kept)

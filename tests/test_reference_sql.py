@@ -2,7 +2,7 @@
 
 import pytest
 
-from clickguard.plans import catalog, daily, detection, filtering, logs, reports, reviews, streams
+from clickguard.plans import catalog, daily, detection, filtering, logs, reports, reviews, streams, summaries
 from clickguard.testing import diff, duckdb_rows
 
 CASES = [
@@ -67,6 +67,8 @@ CASES = [
     (streams.stream_average_ratings, streams.STREAM_AVERAGE_RATINGS_SQL),
     (streams.stream_spam_labels, streams.STREAM_SPAM_LABELS_SQL),
     (streams.stream_dedupe_views, streams.STREAM_DEDUPE_VIEWS_SQL),
+    (summaries.build_item_summary, summaries.BUILD_ITEM_SUMMARY_SQL),
+    (summaries.landing_quality_report, summaries.LANDING_QUALITY_REPORT_SQL),
 ]
 
 

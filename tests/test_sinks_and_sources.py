@@ -166,6 +166,7 @@ def test_registered_landed_views_see_files_landed_later(spark, scratch):
     land_by_arrival_hour(batch(2, [1, 2]), root)
     register_landed_views(spark, root, "landed_views_test")
     assert spark.table("landed_views_test").count() == 2
+    assert spark.newSession().table("landed_views_test").count() == 2
     land_by_arrival_hour(batch(3, [3]), root)
     land_by_arrival_hour(batch(30, [4]).union(batch(1, [5]).withColumn("arrival_ts", F.lit(dt.datetime(2026, 12, 1)))), root)
     rows = spark.table("landed_views_test").orderBy("record_id").collect()
@@ -211,3 +212,12 @@ def test_blocklist_compaction_keeps_each_address_once(spark, scratch):
     compacted = compact_blocklist(spark, store, f"{scratch}/compacted")
     assert sorted((r.ip, r.listed_at) for r in compacted.collect()) == [("a", first), ("b", first), ("c", later)]
     assert read_blocklist(spark, store).count() == 3
+
+
+def test_concatenated_json_files_are_read_object_by_object(spark, scratch):
+    from clickguard.sources.items import read_concatenated_json
+
+    bodies = ['{"item_id": 1, "title": "a } b"}{"item_id": 2, "title": null}']
+    spark.createDataFrame([(b,) for b in bodies], "value string").coalesce(1).write.text(f"{scratch}/dump")
+    rows = read_concatenated_json(spark, f"{scratch}/dump").collect()
+    assert sorted((r.item_id, r.title) for r in rows) == [(1, "a } b"), (2, None)]

@@ -46,7 +46,7 @@ def skewed_views(spark):
 
 def test_shuffled_filter_with_a_hot_address_is_exact_and_split(spark, skewed_conf, skewed_views):
     blocklist = spark.createDataFrame([("100.64.0.1", None), ("10.0.1.1", None)], schemas.BLOCKLIST)
-    kept = filtering.filter_blocked(skewed_views, blocklist, broadcast_rows=0)
+    kept = filtering.filter_blocked(skewed_views, blocklist, broadcast_bytes=0)
     hot_free = skewed_views.where(~F.col("ip").isin("100.64.0.1", "10.0.1.1"))
     rows = kept.collect()
     assert sorted(r.record_id for r in rows) == sorted(r.record_id for r in hot_free.select("record_id").collect())
@@ -69,10 +69,10 @@ def test_shuffled_branches_match_broadcast_ones(spark, skewed_views):
         return sorted(tuple(r) for r in df.collect())
 
     reviews = skewed_views.limit(100)
-    assert rows(filtering.blocked_ip_impact(skewed_views, reviews, blocklist, broadcast_rows=0)) == rows(
+    assert rows(filtering.blocked_ip_impact(skewed_views, reviews, blocklist, broadcast_bytes=0)) == rows(
         filtering.blocked_ip_impact(skewed_views, reviews, blocklist)
     )
-    assert rows(filtering.blocked_traffic_by_hour(skewed_views, blocklist, broadcast_rows=0)) == rows(
+    assert rows(filtering.blocked_traffic_by_hour(skewed_views, blocklist, broadcast_bytes=0)) == rows(
         filtering.blocked_traffic_by_hour(skewed_views, blocklist)
     )
     impact = {r.ip: r.views_removed for r in filtering.blocked_ip_impact(skewed_views, reviews, blocklist).collect()}
@@ -83,5 +83,5 @@ def test_stale_entries_same_on_both_branches(spark, skewed_views):
     blocklist = spark.createDataFrame([("100.64.0.1", None), ("9.9.9.9", None)], schemas.BLOCKLIST)
     reviews = skewed_views.limit(10)
     a = sorted(r.ip for r in filtering.stale_blocklist_entries(blocklist, skewed_views, reviews).collect())
-    b = sorted(r.ip for r in filtering.stale_blocklist_entries(blocklist, skewed_views, reviews, broadcast_rows=0).collect())
+    b = sorted(r.ip for r in filtering.stale_blocklist_entries(blocklist, skewed_views, reviews, broadcast_bytes=0).collect())
     assert a == b == ["9.9.9.9"]

@@ -68,7 +68,9 @@ def test_lateness_allowance(spark, scratch):
     run()
     feed(views_frame(spark, [("10.0.0.3", 1, "mobile", newest - 26 * 3600)] * 6), src, 1)
     run()
-    assert sorted(r.ip for r in read_blocklist(spark, store).collect()) == ["10.0.0.2"]
+    feed(views_frame(spark, [("10.0.0.4", 1, "mobile", newest - 25 * 3600)] * 6), src, 1)
+    run()
+    assert sorted(r.ip for r in read_blocklist(spark, store).collect()) == ["10.0.0.2", "10.0.0.4"]
 
 
 def test_running_counts_and_ratings_equal_batch(spark, scratch, sf0001):
@@ -214,3 +216,19 @@ def test_stream_table_reads_a_file_or_a_folder_table(spark, scratch, sf0001):
         ).trigger(availableNow=True).start()
         q.awaitTermination()
         assert spark.read.parquet(out).count() == read_table(spark, sf0001, "review_log").count()
+
+
+def test_bounded_landing_batches_land_each_line_once(spark, scratch):
+    from clickguard.sources.tables import stream_table
+
+    def land(numbers):
+        lines = [("logs/views/a.log", i, f"{i}\t1606824000.0\tmobile\t10.0.0.{i}") for i in numbers]
+        feed(spark.createDataFrame(lines, schemas.LOG_LINES), f"{scratch}/log_lines.parquet", 3)
+        stream = stream_table(spark, scratch, "log_lines", max_bytes_per_trigger=1)
+        run_to_end(land_log_stream(stream, "views", f"{scratch}/landed", f"{scratch}/bad", f"{scratch}/ck"))
+
+    land(range(2, 11))
+    land(range(11, 20))
+    landed = spark.read.json(f"{scratch}/landed")
+    assert sorted(r.line_no for r in landed.collect()) == list(range(2, 20))
+    assert landed.select("batch_id").distinct().count() == 6
