@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickguard.llm.scratch import Scratch
-from clickguard.llm.words import slices
+from clickguard.llm.words import LOWER, slices, text_bytes
 from clickguard.sources.tables import read_table
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*[0-9])[A-Za-z0-9+/_.-]{12,512}={0,2}(?![A-Za-z0-9+/_-])")
@@ -37,18 +37,39 @@ class Habits(NamedTuple):
     follows: np.ndarray
 
 
-def learn_habits(docs: DataFrame, most_docs: int = 20_000, most_words: int = 20_000) -> Habits:
-    """Take common words and character transitions from about ``most_docs`` texts picked by a hash."""
+def _letter_pairs(batches):
+    """How often each letter follows each other one, as 128 times the first plus the second."""
+    counts = np.zeros(128 * 128, np.int64)
+    for part in slices(batches):
+        data, begins = text_bytes(part.column("text"))
+        data = LOWER[data]
+        letter = (data >= ord("a")) & (data <= ord("z"))
+        beside = letter[:-1] & letter[1:]
+        edges = begins[1:-1]
+        beside[edges[(edges > 0) & (edges < len(data))] - 1] = False
+        at = np.flatnonzero(beside)
+        counts += np.bincount(data[at].astype(np.int64) * 128 + data[at + 1], minlength=len(counts))
+    pair = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(pair, pa.int32()), pa.array(counts[pair])], ["pair", "n"])
+
+
+def learn_habits(docs: DataFrame, rarest: float = 1e-6) -> Habits:
+    """Count words and letter pairs of all texts.
+
+    A common word stands alone, not inside a longer string, occurs more than once and makes up the
+    share ``rarest`` of all words or more. So there are 1 / ``rarest`` of them at most, however many texts there are.
+    """
     texts = docs.where("text is not null").select("text")
-    share = min(1.0, most_docs / max(1, texts.count()))
-    picked = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{3,}"), F.lit(0))).alias("word")
-    rows = picked.select(word).groupBy("word").count().orderBy(F.desc("count"), "word").limit(most_words).collect()
-    follows = np.full((128, 128), 0.5)
-    for word, n in rows:
-        for a, b in zip(word, word[1:]):
-            follows[ord(a), ord(b)] += n
-    return Habits(frozenset(r[0] for r in rows), np.log(follows / follows.sum(1, keepdims=True)))
+    alone = F.regexp_extract_all(F.lower("text"), F.lit("(?<![a-z0-9+/_.-])[a-z]{3,}+(?![a-z0-9+/_-])"), F.lit(0))
+    counts = texts.select(F.explode(alone).alias("word")).groupBy("word").agg(F.count("*").alias("n")).where("n > 1").persist()
+    least = rarest * (counts.agg(F.sum("n")).first()[0] or 0)
+    words = frozenset(counts.where(F.col("n") >= least).select("word").toArrow()["word"].to_pylist())
+    counts.unpersist()
+    follows = np.full(128 * 128, 0.5)
+    for pair, n in texts.mapInArrow(_letter_pairs, "pair int, n bigint").groupBy("pair").agg(F.sum("n")).collect():
+        follows[pair] += n
+    follows = follows.reshape(128, 128)
+    return Habits(words, np.log(follows / follows.sum(1, keepdims=True)))
 
 
 def features(text: str, start: int, end: int, path: str, habits: Habits) -> list[float]:
