@@ -20,15 +20,24 @@ from clickguard.llm.scratch import Scratch
 from clickguard.llm.words import LOWER, slices, text_bytes
 from clickguard.sources.tables import read_table
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*[0-9])[A-Za-z0-9+/_.-]{12,512}={0,2}(?![A-Za-z0-9+/_-])")
 # Names that credentials are assigned to, and words that mark examples.
-CREDENTIAL_NAMES = ("token", "secret", "password", "passwd", "pwd", "apikey", "api_key", "access_key", "private_key", "auth", "bearer", "credential")
+CREDENTIAL_NAME = "token|secret|password|passwd|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth(?!or(?!i))|bearer|credential"
+NAME_PARTS = ("token", "secret", "passw", "pwd", "key", "auth", "bearer", "credential")  # each name has one of them
 EXAMPLE_WORDS = ("example", "sample", "dummy", "test", "placeholder", "xxxx", "changeme")
 FEATURES = (
     "length", "entropy", "digit_share", "upper_share", "class_changes", "strangeness", "dictionary_share",
     "name_before", "assigned", "quoted", "example_near", "example_path", "code_path",
 )
 
+KINDS = np.array([0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3 for c in map(chr, range(128))])
+LONG_RUN = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{12,}={0,2}(?![A-Za-z0-9+/_-])")
+KEY_BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----(?:(?!-----)[\s\S])*+-----END [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----")
+# A value in quotes after a credential's name, or any that is assigned to one.
+NAMED_VALUE = re.compile(
+    rf"(?i)(?<![\w-])(?=[\w-]*?(?:{CREDENTIAL_NAME}))[\w-]++[\"'`\])]*+\s*+"
+    r"(?:(?:(?::=|=>|[:=])\s*+)?(?:\"([^\"\n]+)\"|'([^'\n]+)'|`([^`\n]+)`)|(?::=|=>|[:=])\s*+(?:(?:bearer|basic)\s++)?([^\s\"'`,;]+))"
+)
+
 
 class Habits(NamedTuple):
     """Common words, and the log probability that one character (of 128) follows another inside words."""
@@ -72,27 +81,42 @@ def learn_habits(docs: DataFrame, rarest: float = 1e-6) -> Habits:
     return Habits(words, np.log(follows / follows.sum(1, keepdims=True)))
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of everything that may be a credential; of those that overlap, the one that starts first, or the longer."""
+    small = text.lower()
+    named = any(part in small for part in NAME_PARTS)  # most texts have none, and the search for them is slow
+    patterns = (KEY_BLOCK, NAMED_VALUE, LONG_RUN) if named else (LONG_RUN,)
+    found = [m.span(m.lastindex or 0) for pattern in patterns for m in pattern.finditer(text)]
+    spans, end = [], 0
+    for a, b in sorted(found, key=lambda x: (x[0], -x[1])):
+        if a >= end:
+            spans.append((a, b))
+            end = b
+    return spans
+
+
 def features(text: str, start: int, end: int, path: str, habits: Habits) -> list[float]:
-    """Numbers for the forest, in the order of ``FEATURES``."""
+    """Numbers for the forest, in the order of ``FEATURES``. The first line of a private-key block names what follows."""
     value, before, after = text[start:end], text[max(0, start - 40) : start], text[end : end + 40]
     codes = np.frombuffer(value.encode(), np.uint8)
     shares = np.bincount(codes) / len(codes)
     shares = shares[shares > 0]
-    kinds = np.array([0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3 for c in value])
-    small = np.frombuffer(value.lower().encode(), np.uint8)
+    kinds = KINDS[np.frombuffer(value.encode("ascii", "replace"), np.uint8)]
+    small = np.frombuffer(value.lower().encode("ascii", "replace"), np.uint8)
+    block = value.startswith("-----BEGIN")
     parts = re.findall("[a-z]{3,}", value.lower())
     near, path = (before + " " + after).lower(), path.lower()
     names = re.findall(r"[\w-]+", before.lower())[-2:]
     return [
         float(len(value)),
         float(-(shares * np.log2(shares)).sum()),
-        float((kinds == 0).mean()),
-        float((kinds == 2).mean()),
-        float((kinds[1:] != kinds[:-1]).mean()),
-        float(-habits.follows[small[:-1], small[1:]].mean()),
+        float(np.count_nonzero(kinds == 0) / len(kinds)),
+        float(np.count_nonzero(kinds == 2) / len(kinds)),
+        float((kinds[1:] != kinds[:-1]).sum() / max(1, len(kinds) - 1)),
+        float(-habits.follows[small[:-1], small[1:]].sum() / max(1, len(small) - 1)),
         sum(len(p) for p in parts if p in habits.words) / len(value),
-        float(any(n in name for name in names for n in CREDENTIAL_NAMES)),
-        float(bool(re.search(r"[=:]\s*[\"'`]?$", before))),
+        float(block or any(re.search(CREDENTIAL_NAME, name) for name in names)),
+        float(block or bool(re.search(r"[=:]\s*[\"'`]?$", before))),
         float(before[-1:] in "\"'`" and before != "" and after[:1] in "\"'`" and after != ""),
         float(any(w in near for w in EXAMPLE_WORDS)),
         float(any(w in path for w in EXAMPLE_WORDS)),
@@ -112,11 +136,11 @@ def find_candidates(docs: DataFrame, habits: Habits) -> DataFrame:
         for part in slices(batches):
             ids, starts, values, numbers = [], [], [], []
             for doc_id, text, path in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "path")), strict=True):
-                for m in CANDIDATE.finditer(text or ""):
+                for start, end in candidate_spans(text or ""):
                     ids.append(doc_id)
-                    starts.append(m.start())
-                    values.append(m[0])
-                    numbers.append(features(text, m.start(), m.end(), path or "", known))
+                    starts.append(start)
+                    values.append(text[start:end])
+                    numbers.append(features(text, start, end, path or "", known))
             columns = [pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(values, pa.string()), pa.array(numbers, pa.list_(pa.float64()))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "value", "features"])
 
@@ -127,12 +151,12 @@ def find_candidates(docs: DataFrame, habits: Habits) -> DataFrame:
 def presumed_labels(candidates: DataFrame) -> DataFrame:
     """Add ``label`` where a finding can be presumed true (1) or false (0) without a reviewer, else null.
 
-    True: a mixed, high-entropy value assigned to a credential's name, with no sign of an example.
+    True: a mixed, high-entropy value assigned to a credential's name, not made of dictionary words and with no sign of an example.
     False: numbers alone, values made of dictionary words, and values near no credential name.
     """
     f = {name: F.get("features", F.lit(i)) for i, name in enumerate(FEATURES)}
     example = f["example_near"] + f["example_path"] > 0
-    true = (f["name_before"] > 0) & (f["assigned"] > 0) & (f["entropy"] >= 3) & (f["digit_share"] < 1) & ~example
+    true = (f["name_before"] > 0) & (f["assigned"] > 0) & (f["entropy"] >= 3) & (f["digit_share"] < 0.9) & (f["dictionary_share"] < 0.5) & ~example
     false = (f["digit_share"] >= 0.9) | (f["dictionary_share"] >= 0.5) | ((f["name_before"] == 0) & (f["assigned"] == 0))
     return candidates.withColumn("label", F.when(true, 1.0).when(false, 0.0))
 
@@ -174,13 +198,22 @@ def scan(docs: DataFrame, scratch: Scratch, labelled: DataFrame | None = None) -
 def redact(docs: DataFrame, path: str = "source", least: float = 0.5, mark: str = "<secret>") -> DataFrame:
     """``docs`` with every confirmed credential in ``text`` replaced by ``mark``; all rows and columns stay.
 
+    Values of 12 characters or more are replaced wherever the text repeats them, shorter ones, which may also be
+    parts of ordinary words, where they were found.
     ``n_chars``, if there is one, is the new length.
     """
     scratch = Scratch(docs.sparkSession, "redact")
     found = scan(docs.select("doc_id", "text", F.col(path).alias("path")), scratch).where(F.col("probability") >= least)
-    values = found.groupBy(F.col("doc_id").alias("_doc")).agg(F.sort_array(F.collect_set("value"), asc=False).alias("_values"))
+    values = found.groupBy(F.col("doc_id").alias("_doc")).agg(F.sort_array(F.collect_set(F.struct("start", "value")), asc=False).alias("_values"))
     rows = docs.join(values, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
-    clean = F.aggregate("_values", F.col("text"), lambda text, value: F.replace(text, value, F.lit(mark)))
+
+    def without(text, x):  # from the last to the first, so that starts stay right
+        size = F.length(x["value"])
+        here = F.substring(text, x["start"] + 1, size) == x["value"]
+        return F.when(here, F.concat(F.substring(text, F.lit(1), x["start"]), F.lit(mark), F.substring(text, x["start"] + size + 1, F.length(text)))).otherwise(text)
+
+    repeated = F.sort_array(F.array_distinct(F.filter(F.col("_values")["value"], lambda v: F.length(v) >= 12)), asc=False)
+    clean = F.aggregate(repeated, F.aggregate("_values", F.col("text"), without), lambda text, value: F.replace(text, value, F.lit(mark)))
     rows = rows.withColumn("text", F.when(F.col("_values").isNotNull(), clean).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.when(F.col("_values").isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
