@@ -18,6 +18,8 @@ from clickguard.sources.tables import read_table
 LETTERS = r"\p{L}[\p{L}\p{M}]*"
 LONGEST = 5
 MOST_REMEMBERED = 200_000
+LONGEST_REMEMBERED = 64  # letters; longer runs hardly come again
+PIECE = 10_000  # n-grams looked up at a time, which bounds memory
 
 
 class LanguageModel(NamedTuple):
@@ -29,11 +31,16 @@ class LanguageModel(NamedTuple):
 
     def backoff(self, word: str) -> np.ndarray:
         """Mean log frequencies of a word's n-grams of the greatest length that has any known one."""
-        marked = f"<{word[:64]}>"
+        marked = f"<{word}>"
         for n in range(LONGEST, 0, -1):
-            found = [x for i in range(len(marked) - n + 1) if (x := self.grams.get(marked[i : i + n])) is not None]
-            if found:
-                return np.mean(found, axis=0)
+            total, seen = 0, 0
+            for start in range(0, len(marked) - n + 1, PIECE):
+                places = range(start, min(start + PIECE, len(marked) - n + 1))
+                found = [x for i in places if (x := self.grams.get(marked[i : i + n])) is not None]
+                if found:
+                    total, seen = total + np.add.reduce(found, dtype=np.float64), seen + len(found)
+            if seen:
+                return (total / seen).astype(np.float32)
         return np.zeros(len(self.languages), np.float32)
 
 
@@ -63,12 +70,9 @@ def fit(labelled: DataFrame, docs_per_language: int = 5_000, known: int = 100_00
     picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")])
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(LETTERS), F.lit(0)))
     counts = picked.select("lang", words.alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n")).persist()
-    marked = counts.select("lang", "n", F.concat(F.lit("<"), F.substring("word", 1, 64), F.lit(">")).alias("word"))
-    grams = [
-        F.transform(F.sequence(F.lit(1), F.length("word") - n + 1), lambda i, n=n: F.col("word").substr(i, F.lit(n)))
-        for n in range(1, LONGEST + 1)
-    ]
-    grams = [F.when(F.length("word") >= n, x).otherwise(F.array().cast("array<string>")) for n, x in enumerate(grams, 1)]
+    marked = counts.select("lang", "n", F.concat(F.lit("<"), "word", F.lit(">")).alias("word"))
+    # A lookahead finds n-grams that overlap in one pass, however long the word is.
+    grams = [F.regexp_extract_all("word", F.lit(rf"(?=([<>\p{{L}}\p{{M}}]{{{n}}}))"), F.lit(1)) for n in range(1, LONGEST + 1)]
     gram_counts = marked.select("lang", "n", F.explode(F.concat(*grams)).alias("gram"))
     model = LanguageModel(languages, _frequencies(counts, "word", languages, known), _frequencies(gram_counts, "gram", languages, known))
     counts.unpersist()
@@ -100,7 +104,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 for word in words[start : start + 10_000]:
                     x = remembered.get(word)
                     if x is None:
-                        x = remembered[word] = model.backoff(word)
+                        x = model.backoff(word)
+                        if len(word) <= LONGEST_REMEMBERED:
+                            remembered[word] = x
                     found.append(x)
                 total += np.add.reduce(found, dtype=np.float64)
                 n += len(found)
