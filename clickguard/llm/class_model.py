@@ -2,9 +2,9 @@
 
 The probability of a word is that of its class after the class before it, times
 that of the word within its class. Exchange clustering finds the classes: all words are
-moved to where they make the corpus likelier, again and again. Words outside
-the ``clustered`` most frequent ones share one class and leave the context as it is;
-their counts are joined, not sent to every task.
+moved to where they make the corpus likelier, again and again. The most frequent
+words and their classes are sent to every task. The classes of all others are in a
+table, which is joined to the places where such words stand beside another one.
 """
 
 from typing import NamedTuple
@@ -12,12 +12,13 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickguard.llm.language import remainder
 from clickguard.llm.scratch import Scratch
-from clickguard.llm.words import Words, slices, split_words
+from clickguard.llm.words import mix, slices, split_words
 from clickguard.sources.tables import read_table
 
 BLOCK = 1024  # words whose class counts are summed together
@@ -25,15 +26,13 @@ DELTA = 0.1
 
 
 class Classes(NamedTuple):
-    """Codes of frequent words, ascending, with counts and classes.
+    """Classes of the frequent words, in the order of their codes, then that of a text's end; and of all ``others`` (code, n, of).
 
-    The last two classes are ``end``, the end of a text, and ``rare``, all other words; words with
-    a known count but no class of their own are in ``rare`` too.
+    The last two of ``classes`` are ``end`` and ``unseen``, the class of words that no text taught.
     """
 
-    code: np.ndarray
-    count: np.ndarray
     of: np.ndarray
+    others: DataFrame
     classes: int
 
     @property
@@ -41,7 +40,7 @@ class Classes(NamedTuple):
         return self.classes - 2
 
     @property
-    def rare(self) -> int:
+    def unseen(self) -> int:
         return self.classes - 1
 
 
@@ -61,156 +60,227 @@ def _word_counts(batches):
         yield summed(parts)
 
 
-def _stream(words: Words, known: Classes) -> tuple[np.ndarray, ...]:
-    """For all tokens, each text's end among them: place in ``known`` (-1: none), class, class before, row."""
-    rows = len(words.first) - 1
-    at = np.searchsorted(known.code, words.code)
-    at[at == len(known.code)] = 0
-    place = np.full(len(words.code) + rows, -1)
-    here = np.arange(len(words.code)) + words.row
-    place[here] = np.where(known.code[at] == words.code, at, -1) if len(known.code) else -1
-    ends = words.first[1:] + np.arange(rows)
-    kind = np.where(place >= 0, known.of[place] if len(known.of) else known.rare, known.rare)
-    kind[ends] = known.end
-    last = np.maximum.accumulate(np.where(kind != known.rare, np.arange(len(kind)), -1))
-    before = np.append(known.end, np.where(last >= 0, kind[last], known.end))[:-1]
-    return place, kind, before, np.repeat(np.arange(rows), np.diff(words.first) + 1)
-
-
-def _neighbour_counts(texts: DataFrame, known: Classes, clustered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Transitions between classes, and per clustered word the classes before (first half) and after it."""
-    shared = texts.sparkSession.sparkContext.broadcast((known, clustered))
-    width = 2 * known.classes
-    n_words = int(clustered.max(initial=-1)) + 1
+def _places(docs: DataFrame, code: np.ndarray) -> DataFrame:
+    """``text`` as ``_places``, the place of each word in ``code`` (-1: none) and last the end's, and ``_others``, the codes of words without one."""
+    shared = docs.sparkSession.sparkContext.broadcast(code)
+    rest = docs.drop("text")
 
-    def counted(batches):
-        known, number = shared.value
-        words_seen = np.zeros(n_words * width, np.int32)
-        pairs = np.zeros(known.classes**2, np.int64)
+    def placed(batches):
+        code = shared.value
         for part in slices(batches):
-            place, kind, before, _ = _stream(split_words(part.column("text"), lower=True), known)
-            pairs += np.bincount(before * known.classes + kind, minlength=len(pairs))
-            if n_words:
-                word = np.where(place >= 0, number[place], -1)
-                mine = np.flatnonzero(word >= 0)
-                np.add.at(words_seen, word[mine] * width + before[mine], 1)
-                mine = mine[mine + 1 < len(kind)]
-                np.add.at(words_seen, word[mine] * width + known.classes + kind[mine + 1], 1)
-        blocks = [words_seen[i : i + BLOCK * width].tobytes() for i in range(0, len(words_seen), BLOCK * width)]
+            words = split_words(part.column("text"), lower=True)
+            at = np.minimum(np.searchsorted(code, words.code), max(0, len(code) - 1))
+            place = np.where(code[at] == words.code, at, -1).astype(np.int32) if len(code) else np.full(len(words.code), -1, np.int32)
+            bounds = list(zip(words.first, words.first[1:]))
+            end = np.int32(len(code)).tobytes()
+            more = [pa.array([place[a:b].tobytes() + end for a, b in bounds], pa.binary())]
+            more.append(pa.array([words.code[a:b][place[a:b] < 0].tobytes() for a, b in bounds], pa.binary()))
+            kept = part.drop_columns(["text"])
+            yield pa.RecordBatch.from_arrays([*kept.columns, *more], [*kept.schema.names, "_places", "_others"])
+
+    empty = F.lit(None).cast("binary")
+    return docs.mapInArrow(placed, rest.withColumns({"_places": empty, "_others": empty}).schema)
+
+
+def _stream(part: pa.RecordBatch, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For all tokens: place, place of the one before, row."""
+    place = np.frombuffer(b"".join(part.column("_places").to_pylist()), np.int32).astype(np.int64)
+    sizes = pc.binary_length(part.column("_places")).to_numpy(zero_copy_only=False) // 4
+    return place, np.append(end, place[:-1]), np.repeat(np.arange(part.num_rows), sizes)
+
+
+def _links(placed: DataFrame, end: int) -> DataFrame:
+    """(_row, _learn, a, b, at_a, at_b): words beside each other of which one or both have no place, by code and place."""
+
+    def found(batches):
+        for part in slices(batches, "_places"):
+            place, before, row = _stream(part, end)
+            code = np.zeros(len(place), np.int64)
+            code[place < 0] = np.frombuffer(b"".join(part.column("_others").to_pylist()), np.int64)
+            at = np.flatnonzero((place < 0) | (before < 0))
+            columns = [part.column(c).take(pa.array(row[at])) for c in ("_row", "_learn")]
+            columns += [pa.array(x[at]) for x in (np.append(0, code[:-1]), code)] + [pa.array(x[at], pa.int32()) for x in (before, place)]
+            yield pa.RecordBatch.from_arrays(columns, ["_row", "_learn", "a", "b", "at_a", "at_b"])
+
+    return placed.select("_row", "_learn", "_places", "_others").mapInArrow(found, "_row bigint, _learn boolean, a bigint, b bigint, at_a int, at_b int")
+
+
+def _with_classes(links: DataFrame, known: Classes) -> DataFrame:
+    """Add ``of_a`` and ``of_b``, and ``n``, the count of ``b`` if it has no place. Only words without a place are shuffled to meet their class."""
+    spark, others = links.sparkSession, known.others
+    placed = F.broadcast(spark.createDataFrame(pd.DataFrame({"at": np.arange(len(known.of)), "listed": known.of}), "at int, listed int"))
+    one = links.where("at_a >= 0 or at_b >= 0").withColumns({"code": F.when(F.col("at_a") < 0, F.col("a")).otherwise(F.col("b")), "at": F.greatest("at_a", "at_b")})
+    one = one.join(others, "code", "left").join(placed, "at", "left")
+    first = F.col("at_a") < 0
+    one = one.select(*links.columns, F.when(first, F.col("of")).otherwise(F.col("listed")).alias("of_a"), F.when(first, F.col("listed")).otherwise(F.col("of")).alias("of_b"), "n")
+    both = links.where("at_a < 0 and at_b < 0").join(others.select(F.col("code").alias("a"), F.col("of").alias("of_a")), "a", "left")
+    both = both.join(others.select(F.col("code").alias("b"), F.col("of").alias("of_b"), "n"), "b", "left")
+    unseen = F.lit(known.unseen)
+    return one.unionByName(both).withColumns({"of_a": F.coalesce("of_a", unseen), "of_b": F.coalesce("of_b", unseen)})
+
+
+def _neighbour_counts(placed: DataFrame, known: Classes) -> tuple[np.ndarray, np.ndarray]:
+    """Among words with a place: transitions between classes, and per word the classes before (first half) and after it."""
+    shared = placed.sparkSession.sparkContext.broadcast((known.of, known.classes))
+    width, n_words = 2 * known.classes, len(known.of) - 1
+
+    def counted(batches):
+        of, classes = shared.value
+        seen, pairs = np.zeros((n_words + 1) * width, np.int32), np.zeros(classes**2, np.int64)
+        for part in slices(batches, "_places"):
+            place, before, _ = _stream(part, n_words)
+            both = (place >= 0) & (before >= 0)
+            place, before = place[both], before[both]
+            pairs += np.bincount(of[before] * classes + of[place], minlength=len(pairs))
+            np.add.at(seen, place * width + of[before], 1)
+            np.add.at(seen, before * width + classes + of[place], 1)
+        blocks = [seen[i : i + BLOCK * width].tobytes() for i in range(0, n_words * width, BLOCK * width)]
         data = [pairs.tobytes(), *(pa.compress(b, "zstd", asbytes=True) for b in blocks)]
         yield pa.RecordBatch.from_arrays([pa.array(range(-1, len(blocks)), pa.int32()), pa.array(data, pa.binary())], ["block", "counts"])
 
     def summed(parts: pd.DataFrame) -> pd.DataFrame:
         block = int(parts["block"].iloc[0])
-        size = 4 * width * min(BLOCK, n_words - block * BLOCK)
+        size = 4 * width * min(BLOCK, n_words + 1 - block * BLOCK)
         total = 0
         for data in parts["counts"]:
             total = total + (np.frombuffer(data, np.int64) if block < 0 else np.frombuffer(pa.decompress(data, size, "zstd", asbytes=True), np.int32).astype(np.int64))
         return pd.DataFrame({"block": [block], "counts": [total.tobytes()]})
 
     # The sums have a size that the numbers of words and classes set, whatever the corpus.
-    found = {r["block"]: np.frombuffer(r["counts"], np.int64) for r in texts.mapInArrow(counted, "block int, counts binary").groupBy("block").applyInPandas(summed, "block int, counts binary").collect()}
+    rows = placed.select("_places").mapInArrow(counted, "block int, counts binary").groupBy("block").applyInPandas(summed, "block int, counts binary").collect()
+    found = {r["block"]: np.frombuffer(r["counts"], np.int64) for r in rows}
     pairs = found.pop(-1, np.zeros(known.classes**2, np.int64)).reshape(known.classes, -1)
     seen = np.concatenate([found[b] for b in sorted(found)]) if found else np.zeros(0, np.int64)
-    return pairs, seen.reshape(-1, width)
-
-
-def cluster(texts: DataFrame, code: np.ndarray, count: np.ndarray, classes: int = 32, clustered: int = 1 << 16, passes: int = 4) -> Classes:
-    """Exchange clustering of the ``clustered`` most frequent of the words ``code``; one pass reads all texts."""
-    frequent = np.lexsort((code, -count))[:clustered]
-    order = np.argsort(code)
-    rank = np.full(len(code), -1)
-    rank[frequent] = np.arange(len(frequent))
-    number = rank[order]
-    own = np.arange(len(frequent)) % (classes - 2)
-    place = lambda own: np.where(number >= 0, own[number] if len(own) else 0, classes - 1)
-    known = Classes(code[order], count[order], place(own), classes)
-    for step in range(passes if len(frequent) else 0):
-        pairs, seen = _neighbour_counts(texts, known, number)
-        for _ in range(3):  # with the neighbours' classes as they were counted
-            member = np.eye(classes)[own]
-            before, after = member.T @ seen[:, :classes], member.T @ seen[:, classes:]
-            size = member.T @ count[frequent]
-            gain = seen[:, :classes] @ np.log((before + DELTA) / (before.sum(0) + 1)).T
-            gain += seen[:, classes:] @ np.log((after + DELTA) / (after.sum(1, keepdims=True) + 1)).T
-            gain -= count[frequent][:, None] * np.log(size + 1)
-            best = gain[:, : classes - 2].argmax(1)
-            moving = np.random.default_rng(step).random(len(own)) < 0.7  # not all at once, or they would change places for ever
-            own = np.where(moving, best, own)
-        known = known._replace(of=place(own))
-    return known
-
-
-def score_texts(docs: DataFrame, learn: Column, known_words: int = 1 << 18, **clustering) -> DataFrame:
+    return pairs.copy(), seen[: n_words * width].reshape(-1, width).copy()
+
+
+def _transitions(links: DataFrame, pairs: np.ndarray) -> np.ndarray:
+    """``pairs`` and those of the classed ``links``."""
+    for a, b, n in links.groupBy("of_a", "of_b").count().collect():
+        pairs[a, b] += n
+    return pairs
+
+
+def _choose(links: DataFrame, others: DataFrame, gains: np.ndarray, step: int) -> DataFrame:
+    """``others`` with the class that fits the classes beside each word best."""
+    classes = len(gains) // 2
+    before = links.where("at_b < 0").select(F.col("b").alias("code"), F.col("of_a").alias("beside"))
+    after = links.where("at_a < 0").select(F.col("a").alias("code"), (F.col("of_b") + classes).alias("beside"))
+    beside = before.union(after).groupBy("code", "beside").count().groupBy("code").agg(F.collect_list(F.struct("beside", "count")).alias("beside"))
+
+    def chosen(batches):
+        for part in batches:
+            lists = part.column("beside")
+            row, flat = pc.list_parent_indices(lists).to_numpy(), lists.flatten()
+            seen = np.zeros((part.num_rows, 2 * classes))
+            seen[row, flat.field("beside").to_numpy()] = flat.field("count").to_numpy()
+            of = part.column("of").to_numpy()
+            best = (seen @ gains).argmax(1)
+            moving = mix(part.column("code").to_numpy().view(np.uint64) + np.uint64(step)) % np.uint64(10) < 7
+            yield pa.RecordBatch.from_arrays([part.column("code"), part.column("n"), pa.array(np.where(moving, best, of), pa.int32())], ["code", "n", "of"])
+
+    return others.join(beside, "code").select("code", "n", "of", "beside").mapInArrow(chosen, "code bigint, n bigint, of int")
+
+
+def cluster(placed: DataFrame, links: DataFrame, count: np.ndarray, others: DataFrame, scratch: Scratch, classes: int = 32, passes: int = 4) -> tuple[Classes, np.ndarray]:
+    """Exchange clustering of all words, and the transitions between their classes.
+
+    ``count`` has the counts of words with a place, ``others`` (code, n) those of the rest. A pass reads all texts once.
+    """
+    rank = np.empty(len(count), np.int64)
+    rank[np.argsort(-count, kind="stable")] = np.arange(len(count))
+    own = rank % (classes - 2)
+    others = scratch.keep(others.withColumn("of", F.pmod("code", F.lit(classes - 2)).cast("int")))
+    for step in range(passes):
+        known = Classes(np.append(own, classes - 2), others, classes)
+        classed = scratch.keep(_with_classes(links, known))
+        pairs, seen = _neighbour_counts(placed, known)
+        pairs = _transitions(classed, pairs)
+        for at, of, shift in (("at_b", "of_a", 0), ("at_a", "of_b", classes)):
+            more = classed.where(F.col(at).between(0, len(count) - 1)).groupBy(at, of).count().toArrow()
+            np.add.at(seen, (more[at].to_numpy(), more[of].to_numpy() + shift), more["count"].to_numpy())
+        # How much likelier than by chance classes follow each other.
+        steps = np.log((pairs + DELTA) / ((pairs.sum(0) + 1) * (pairs.sum(1, keepdims=True) + 1)) * (pairs.sum() + 1))
+        gains = np.concatenate([steps, steps.T])[:, : classes - 2]
+        best = (seen @ gains).argmax(1) if len(own) else own
+        own = np.where(np.random.default_rng(step).random(len(own)) < 0.7, best, own)  # not all at once, or they would change places for ever
+        others = scratch.keep(_choose(classed, others, gains, step))
+    known = Classes(np.append(own, classes - 2), others, classes)
+    return known, _transitions(_with_classes(links, known), _neighbour_counts(placed, known)[0])
+
+
+def score_texts(docs: DataFrame, learn: Column, frequent: int = 1 << 17, **clustering) -> DataFrame:
     """Add counts and log10 probabilities of each ``text``, learnt from the rows where ``learn`` holds.
 
     New columns: n_tokens (words and one end), n_known (seen in learning), train_tokens, base_score (smoothed
     word frequencies), score (the class model) and perplexity. Null texts count as empty. If
-    nothing is learnt from, every word is unknown.
+    nothing is learnt from, every word is unknown. The ``frequent`` most frequent words are sent to the tasks, the others are joined.
     """
     scratch = Scratch(docs.sparkSession, "class_model")
     texts = docs.where(learn).select("text")
     counts = scratch.keep(texts.mapInArrow(_word_counts, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n")))
     ends = texts.count()
     words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    rows = counts.orderBy(F.desc("n"), "code").limit(known_words).toArrow()
-    known = cluster(texts, rows["code"].to_numpy().view(np.uint64), rows["n"].to_numpy(), **clustering)
-    pairs, _ = _neighbour_counts(texts, known, np.zeros(0, np.int64))
+    rows = counts.orderBy(F.desc("n"), "code").limit(frequent).toArrow()
+    code, count = rows["code"].to_numpy().view(np.uint64), rows["n"].to_numpy()
+    last = (int(count[-1]), int(code.view(np.int64)[-1])) if len(count) else (0, 0)
+    others = counts.where((F.col("n") < last[0]) | (F.col("n") == last[0]) & (F.col("code") > last[1]))
+    code, count = code[order := np.argsort(code)], count[order]
+
+    names = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"]
+    docs = docs.withColumns({"_row": F.monotonically_increasing_id(), "_learn": F.coalesce(learn, F.lit(False))}).drop(*names)
+    placed = scratch.keep(_places(docs, code))
+    links = scratch.keep(_links(placed, len(code)))
+    known, pairs = cluster(placed.where("_learn"), links.where("_learn"), count, others, scratch, **clustering)
 
-    total, distinct_tokens = words + ends, distinct + (ends > 0)
-    base_all = total + DELTA * (distinct_tokens + 1)
-    listed = known.of != known.rare
-    rare_all = words - int(known.count[listed].sum()) + DELTA * (distinct - int(listed.sum()) + 1)
-    shared = docs.sparkSession.sparkContext.broadcast((known, pairs))  # bounded by known_words
+    base_all = words + ends + DELTA * (distinct + (ends > 0) + 1)
+    pairs[known.unseen] = pairs.sum(0)  # after an unseen word, classes are as likely as anywhere
+    steps = np.log10((pairs + DELTA) / (pairs.sum(1, keepdims=True) + DELTA * len(pairs)))
+    size = np.bincount(known.of[:-1], count, known.classes)
+    for of, n in known.others.groupBy("of").agg(F.sum("n")).collect():
+        size[of] += n
+    within = np.append(np.log10(count / size[known.of[:-1]]), 0.0)
+    base = np.log10((np.append(count, ends) + DELTA) / base_all)
+    shared = docs.sparkSession.sparkContext.broadcast((known.of, steps, within, base))  # bounded by the number of frequent words
 
     def scored(batches):
-        known, pairs = shared.value
-        steps = np.log10((pairs + DELTA) / (pairs.sum(1, keepdims=True) + DELTA * len(pairs)))
-        in_class = np.bincount(known.of, known.count, known.classes)
-        within = np.log10(np.where(known.of == known.rare, (known.count + DELTA) / rare_all, known.count / np.maximum(in_class[known.of], 1)))
-        base = np.log10((known.count + DELTA) / base_all)
-        end = np.log10((ends + DELTA) / base_all)
-        for part in slices(batches):
-            found = split_words(part.column("text"), lower=True)
-            place, kind, before, row = _stream(found, known)
-            listed, is_end = place >= 0, kind == known.end
-            n = part.num_rows
-            score = steps[before, kind]
-            score[listed] += within[place[listed]]
-            plain = np.where(is_end, end, 0.0)
-            plain[listed] = base[place[listed]]
-            other = ~listed & ~is_end
-            codes = np.zeros(len(place), np.uint64)
-            codes[~is_end] = found.code
-            offsets = np.append(0, np.cumsum(np.bincount(row[other], minlength=n))).astype(np.int32)
+        of, steps, within, base = shared.value
+        for part in slices(batches, "_places"):
+            place, before, row = _stream(part, len(of) - 1)
+            n, listed = part.num_rows, place >= 0
+            both = listed & (before >= 0)
+            score = np.where(listed, within[place], 0.0)
+            score[both] += steps[of[before[both]], of[place[both]]]
             more = {
-                "n_tokens": pa.array(np.diff(found.first) + 1),
-                "n_known": pa.array(np.bincount(row[listed | (is_end & (ends > 0))], minlength=n).astype(np.int64)),
-                "base_score": pa.array(np.bincount(row, plain, n)),
+                "n_tokens": pa.array(np.bincount(row, minlength=n)),
+                "n_known": pa.array(np.bincount(row[listed & ((place < len(of) - 1) | (ends > 0))], minlength=n)),
+                "base_score": pa.array(np.bincount(row, np.where(listed, base[place], 0.0), n)),
                 "score": pa.array(np.bincount(row, score, n)),
-                "others": pa.ListArray.from_arrays(offsets, codes[other].view(np.int64)),
             }
-            rest = part.drop_columns(["text"])
+            rest = part.drop_columns(["_places", "_others"])
             yield pa.RecordBatch.from_arrays([*rest.columns, *more.values()], [*rest.schema.names, *more])
 
-    names = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"]
-    docs = docs.drop(*names).withColumn("_row", F.monotonically_increasing_id())
-    types = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double", "others": "array<bigint>"}
-    schema = docs.drop("text").withColumns({c: F.lit(None).cast(t) for c, t in types.items()}).schema
-    found = scratch.keep(docs.mapInArrow(scored, schema))
-    others = found.select("_row", F.explode("others").alias("code")).join(counts, "code", "left")
-    n = F.coalesce("n", F.lit(0)) + DELTA
-    others = others.groupBy("_row").agg(F.count("n").alias("_known"), F.sum(F.log10(n / base_all)).alias("_base"), F.sum(F.log10(n / float(rare_all))).alias("_score"))
-    found = found.join(others, "_row", "left").withColumns(
+    types = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
+    found = placed.mapInArrow(scored, placed.drop("_places", "_others").withColumns({c: F.lit(None).cast(t) for c, t in types.items()}).schema)
+    a, b = np.divmod(np.arange(steps.size), len(steps))
+    table = pd.DataFrame({"of_a": a, "of_b": b, "step": steps.ravel(), "size": np.log10(np.maximum(size, 1))[b]})
+    table = F.broadcast(docs.sparkSession.createDataFrame(table, "of_a int, of_b int, step double, size double"))
+    other = F.col("at_b") < 0
+    more = _with_classes(links, known).join(table, ["of_a", "of_b"]).groupBy("_row").agg(
+        F.count(F.when(other, F.col("n"))).alias("_known"),
+        F.sum(F.when(other, F.log10((F.coalesce("n", F.lit(0)) + DELTA) / base_all)).otherwise(0.0)).alias("_base"),
+        F.sum(F.col("step") + F.when(other & F.col("n").isNotNull(), F.log10("n") - F.col("size")).otherwise(0.0)).alias("_score"),
+    )
+    found = found.join(more, "_row", "left").withColumns(
         {
             "n_known": F.col("n_known") + F.coalesce("_known", F.lit(0)),
-            "train_tokens": F.lit(total).cast("bigint"),
+            "train_tokens": F.lit(words + ends).cast("bigint"),
             "base_score": F.col("base_score") + F.coalesce("_base", F.lit(0.0)),
             "score": F.col("score") + F.coalesce("_score", F.lit(0.0)),
         }
     )
     found = found.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
-    return scratch.result(found.select(*(c for c in docs.columns if c not in ("text", "_row")), *names))
+    return scratch.result(found.select(*(c for c in docs.columns if c not in ("text", "_row", "_learn")), *names))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
