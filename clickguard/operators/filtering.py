@@ -153,7 +153,7 @@ def stale_blocklist_entries(
     """
     stored = current_blocklist(blocklist)
     traffic = views.select("ip").union(reviews.select("ip")).where(F.col("ip").isNotNull())
-    if blocklist_size(blocklist).rows <= broadcast_bytes:
+    if blocklist_size(blocklist).bytes <= broadcast_bytes:
         traffic = traffic.join(F.broadcast(stored.select("ip")), "ip", "left_semi")
     return stored.join(traffic.distinct(), "ip", "left_anti")
 

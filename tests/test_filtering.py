@@ -74,3 +74,11 @@ def test_missing_blocklist_reads_as_empty(spark, scratch):
 def test_filter_audit_counts(spark, abn, blocked, kept, broadcast_bytes):
     row = filtering.filter_audit(abn, blocklist_frame(spark, blocked), broadcast_bytes).first()
     assert (row.input_rows, row.blocklist_rows, row.kept_rows) == (3, len(blocked), kept)
+
+
+def test_stale_entries_go_by_the_bytes_of_the_blocklist(spark, abn):
+    blocklist = blocklist_frame(spark, ["a" * 50, "b"])
+    reviews = abn.limit(0)
+    plan = lambda limit: filtering.stale_blocklist_entries(blocklist, abn, reviews, limit)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan(1000) and "LeftSemi" not in plan(10)
+    assert [r.ip for r in filtering.stale_blocklist_entries(blocklist, abn, reviews, 10).collect()] == ["a" * 50]
