@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickguard.llm.words import runs, slices, split_words
+from clickguard.llm.words import Words, runs, slices, split_words
 from clickguard.sources.tables import read_table
 
 BASE = 0x9E3779B97F4A7C15
@@ -21,23 +21,33 @@ LEAK = "array<struct<item_id: bigint, covered: double, tiles: int>>"
 
 
 class TestItems(NamedTuple):
-    """Ids and word codes of test items, and their seeds in ascending order with the items that have them."""
+    """Ids and word codes of test items, their seeds in ascending order with the items that have them, and the seeds' lengths."""
 
     ids: list[int]
     words: list[np.ndarray]
     seeds: np.ndarray
     owners: np.ndarray
+    lengths: list[int]
 
     __test__ = False
 
 
+def _seeds(words: Words, lengths: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes of all runs of these lengths, with their rows and lengths."""
+    found = [runs(words, n) for n in lengths]
+    return np.concatenate([x[0] for x in found]), words.row[np.concatenate([x[1] for x in found])], np.repeat(lengths, [len(x[0]) for x in found])
+
+
 def index_items(rows: list, seed: int) -> TestItems:
-    """Index (item_id, text) rows; an item with fewer than ``seed`` words can't be told from chance and is left out."""
+    """Index (item_id, text) rows; the seed of an item with fewer than ``seed`` words is the whole item."""
     words = split_words(pa.array([r[1] for r in rows], pa.string()), lower=True)
-    codes, at = runs(words, seed)
-    pairs = np.unique(np.rec.fromarrays([codes, words.row[at]], names="seed,owner"))
+    sizes = np.minimum(np.diff(words.first), seed)
+    lengths = sorted({seed, *sizes[sizes > 0].tolist()})
+    codes, row, length = _seeds(words, lengths)
+    own = length == sizes[row]
+    pairs = np.unique(np.rec.fromarrays([codes[own], row[own]], names="seed,owner"))
     lists = [words.code[a:b] for a, b in zip(words.first, words.first[1:])]
-    return TestItems([r[0] for r in rows], lists, pairs["seed"], pairs["owner"])
+    return TestItems([r[0] for r in rows], lists, pairs["seed"], pairs["owner"], lengths)
 
 
 def _unmarked_runs(words: np.ndarray, free: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +98,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.5, seed: int
     """Add ``leaks``: the test items of which each text has at least the share ``least`` of the words.
 
     ``docs`` needs ``text``, ``items`` has (item_id, text). Letter case A-Z doesn't count; tiles have ``seed``
-    words or more. Items are indexed and sent to the tasks in blocks of about
+    words or more. One such run is no leak yet: a short item must be covered by more than that, or
+    wholly if it has no more words. Items are indexed and sent to the tasks in blocks of about
     ``block_bytes`` of text, so that any number of them can be used. Null and
     empty texts have no leaks, repeated items are reported once each.
     """
@@ -106,18 +117,18 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.5, seed: int
             known = shared.value
             for part in slices(batches):
                 words = split_words(part.column(at), lower=True)
-                codes, starts = runs(words, seed)
+                codes, rows, _ = _seeds(words, known.lengths)
                 low = np.searchsorted(known.seeds, codes)
                 hits = np.flatnonzero(known.seeds[np.minimum(low, len(known.seeds) - 1)] == codes) if len(known.seeds) else []
                 pairs = set()
                 for h in hits:
                     high = np.searchsorted(known.seeds, codes[h], "right")
-                    pairs.update((int(words.row[starts[h]]), int(o)) for o in known.owners[low[h] : high])
+                    pairs.update((int(rows[h]), int(o)) for o in known.owners[low[h] : high])
                 leaks = part.column(part.num_columns - 1).to_pylist()
                 for row, owner in sorted(pairs):
                     item = known.words[owner]
-                    covered, tiles = tile(item, words.code[words.first[row] : words.first[row + 1]], seed)
-                    if covered >= least * len(item):
+                    covered, tiles = tile(item, words.code[words.first[row] : words.first[row + 1]], min(seed, len(item)))
+                    if covered >= max(least * len(item), min(len(item), seed + 1)):
                         leaks[row].append({"item_id": known.ids[owner], "covered": covered / len(item), "tiles": tiles})
                 last = pa.array(leaks, part.schema.field(part.num_columns - 1).type)
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], last], part.schema.names)
