@@ -37,9 +37,11 @@ def no_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document, and whether they give back its text."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return bpe.encode_texts(docs.select("doc_id", "text"), ranks).select("doc_id", F.size("ids").alias("n_tokens"), "ids")
+    both = bpe.encode_texts(docs.select("doc_id", "text"), ranks, decoded="decoded")
+    same = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return both.select("doc_id", F.size("ids").alias("n_tokens"), "ids", same.alias("decodes_to_text"))
 
 
 STAGES = [
