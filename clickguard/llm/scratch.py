@@ -25,9 +25,16 @@ class Scratch:
         """Write the result and remove the tables written before it."""
         before = self.made
         out = self.keep(df)
+        self._remove(range(1, before + 1))
+        return out
+
+    def clear(self) -> None:
+        """Remove all tables of the run, once nothing reads them any more."""
+        self._remove(range(1, self.made + 1))
+
+    def _remove(self, numbers: range) -> None:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        for k in range(1, before + 1):
+        for k in numbers:
             path = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{k}")
             path.getFileSystem(conf).delete(path, True)
-        return out

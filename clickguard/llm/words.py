@@ -3,7 +3,8 @@
 A word is a longest run of bytes other than space and the control characters
 tab to carriage return. Those bytes never occur inside a multi-byte UTF-8
 character, so texts are cut without being decoded. Every word gets a 64-bit code;
-sequences of words get codes made from those of their words.
+sequences of words get codes made from those of their words. Where punctuation must not
+stick to words, texts are cut at all of ASCII but letters and digits (``NO_TERM``) instead.
 """
 
 from collections.abc import Iterator
@@ -14,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
+NO_TERM = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _powers = np.ones(1, np.uint64)
@@ -54,15 +56,27 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             at = stop
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """The words of each text in order; ``lower`` makes A-Z small first."""
-    global _powers
-    data, begins = text_bytes(texts)
-    inside = ~SPACE[data]
+def _starts(data: np.ndarray, begins: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes are inside words, and where words start."""
+    inside = ~between[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     edges = begins[:-1][begins[:-1] < len(data)]
     starts[edges] = inside[edges]
+    return inside, starts
+
+
+def count_words(texts: pa.Array, between: np.ndarray = SPACE) -> np.ndarray:
+    """The number of words of each text."""
+    data, begins = text_bytes(texts)
+    return np.diff(np.append(0, np.cumsum(_starts(data, begins, between)[1]))[begins])
+
+
+def split_words(texts: pa.Array, lower: bool = False, between: np.ndarray = SPACE) -> Words:
+    """The words of each text in order; ``lower`` makes A-Z small first, ``between`` marks the bytes that part words."""
+    global _powers
+    data, begins = text_bytes(texts)
+    inside, starts = _starts(data, begins, between)
     start = np.flatnonzero(starts)
     if not len(start):
         return Words(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(texts) + 1, np.int64))
