@@ -23,7 +23,7 @@ from clickguard.sources.tables import read_table
 
 INDEX = "m bigint, docs array<bigint>, terms array<bigint>, tfs array<int>, sizes array<int>, places array<int>"
 NO_ID = np.iinfo(np.int64).max  # stands for a null doc_id, which comes last among equal scores
-PIECE_TERMS = 1 << 18  # a stratum with more terms than that is stored in several rows
+PIECE_TERMS = 1 << 15  # a stratum with more terms than that is stored in several rows
 STRATA = 256  # rows of the index whose bounds are computed together
 
 
