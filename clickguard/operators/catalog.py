@@ -74,6 +74,27 @@ def rejected_items(items: DataFrame) -> DataFrame:
     return prepare_items(items)[1]
 
 
+def merge_items(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The stored item table brought up to date by ``new`` valid items, with ``action``, what happened to each item.
+
+    Items that ``new`` lacks are ``kept``; the others are ``inserted``, ``updated`` or
+    ``unchanged``. Trailing spaces of title and category don't count. NULL equals NULL only.
+    """
+
+    def side(items, name):
+        fields = [F.rtrim(c).alias(c) if c in ("title", "category") else F.col(c) for c in ITEM_COLUMNS]
+        return items.select(F.struct(*fields).alias(name))
+
+    both = side(stored, "old").join(side(new, "new"), F.col("old.item_id").eqNullSafe(F.col("new.item_id")), "full")
+    action = (
+        F.when(F.col("new").isNull(), "kept")
+        .when(F.col("old").isNull(), "inserted")
+        .when(F.col("old").eqNullSafe(F.col("new")), "unchanged")
+        .otherwise("updated")
+    )
+    return both.select(F.coalesce("new", "old").alias("item"), action.alias("action")).select("item.*", "action")
+
+
 def renumber_items(valid: DataFrame) -> DataFrame:
     """Dense new ids from 1 in ascending order of the old id: ``new_id, old_id, ...``."""
     numbered = number_rows(valid, ["item_id"], "new_id")

@@ -6,7 +6,7 @@ the catalog. Top-k uses ``orderBy().limit()``, which Spark plans as a per-partit
 top-k with a small merge.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickguard.functions.parsing import parse_item_id, parse_stars
@@ -92,9 +92,13 @@ def device_distribution(views: DataFrame) -> DataFrame:
 
 
 def device_shares(device_counts: DataFrame) -> DataFrame:
-    """Add each device value's share of all views to ``device_type, views``."""
-    total = F.sum("views").over(Window.partitionBy())
-    return device_counts.select("device_type", "views", (F.col("views") / total).alias("share"))
+    """Add each device value's share of all views to ``device_type, views``.
+
+    Device types are free text, so there may be very many: their total is one row that is sent to all of them.
+    """
+    total = device_counts.agg(F.sum("views").alias("_total"))
+    joined = device_counts.join(F.broadcast(total))
+    return joined.select("device_type", "views", (F.col("views") / F.col("_total")).alias("share"))
 
 
 def rated_reviews(reviews: DataFrame, rules: SpamRules = DEFAULT_RULES) -> DataFrame:
@@ -154,6 +158,13 @@ def unknown_item_views(views: DataFrame, catalog: DataFrame) -> DataFrame:
 CATALOG_BROADCAST_BYTES = 128 << 20
 
 
+def broadcast_if_small(side: DataFrame, broadcast_bytes: int = CATALOG_BROADCAST_BYTES) -> DataFrame:
+    """Mark a catalog side of a join for broadcast if its measured size allows it."""
+    strings = [c for c, kind in side.dtypes if kind == "string"]
+    text = F.octet_length(F.concat_ws("", *strings)) + F.lit(64)  # and what a row takes besides its text
+    return F.broadcast(side) if (side.agg(F.sum(text)).first()[0] or 0) <= broadcast_bytes else side
+
+
 def enrich_views(parsed_views: DataFrame, items: DataFrame, how: str = "inner", broadcast_bytes: int = CATALOG_BROADCAST_BYTES) -> DataFrame:
     """Parsed views with the item's title and category; unknown items drop out of an inner join, a left join keeps every view.
 
@@ -161,10 +172,7 @@ def enrich_views(parsed_views: DataFrame, items: DataFrame, how: str = "inner",
     broadcast when it fits: the views then stream through without a shuffle.
     A larger catalog falls back to a shuffled join.
     """
-    side = items.select("item_id", "title", "category")
-    text = F.octet_length(F.concat_ws("", "title", "category")) + F.lit(64)  # and what a row takes besides its text
-    if (side.agg(F.sum(text)).first()[0] or 0) <= broadcast_bytes:
-        side = F.broadcast(side)
+    side = broadcast_if_small(items.select("item_id", "title", "category"), broadcast_bytes)
     if how == "inner":
         parsed_views = parsed_views.where(F.col("item_id").isNotNull())
     return parsed_views.join(side, "item_id", how).select(

@@ -11,6 +11,7 @@ from clickguard.plans.reference_sql import VALID_ITEMS
 from clickguard.session import work_folder
 from clickguard.sinks.files import load_or_create, read_items_csv, read_json, write_items_csv
 from clickguard.sinks.jdbc import export_items_json
+from clickguard.sinks.versions import read_version, write_version
 from clickguard.sources.items import split_concatenated_json
 from clickguard.sources.tables import read_table
 
@@ -71,6 +72,20 @@ def split_item_dump(spark: SparkSession, root: str) -> DataFrame:
     return split_concatenated_json(read_table(spark, root, "item_dump"))
 
 
+def refresh_items(spark: SparkSession, catalog_rows: DataFrame, path: str) -> DataFrame:
+    """Merge a new catalog file into the item table at ``path``, whose next version it becomes, with each item's ``action``."""
+    stored = read_version(spark, path)
+    new = catalog.valid_items(catalog_rows)
+    return write_version(catalog.merge_items(new.limit(0) if stored is None else stored, new), path)
+
+
+def refresh_item_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the exported item table up to date from the catalog file; items that the file lacks or has wrong are kept."""
+    path = f"{work_folder(spark, 'refresh_item_catalog')}/items"
+    write_version(split_item_dump(spark, root).select(*catalog.ITEM_COLUMNS), path)
+    return refresh_items(spark, read_table(spark, root, "catalog_rows"), path)
+
+
 def sample_item_ids(spark: SparkSession, root: str) -> DataFrame:
     """A seeded sample of 100 distinct valid item ids in random order."""
     return catalog.sample_item_ids(catalog.valid_items(read_table(spark, root, "catalog_rows")), 100, 7)
@@ -103,3 +118,13 @@ SELECT file_name, CAST(json_extract(obj, '$.item_id') AS BIGINT) AS item_id,
        json_extract_string(obj, '$.description') AS description,
        json_extract_string(obj, '$.category') AS category
 FROM objects"""
+
+REFRESH_ITEM_CATALOG_SQL = f"""WITH {VALID_ITEMS},
+stored AS (SELECT item_id, rtrim(title) AS title, description, rtrim(category) AS category FROM ({SPLIT_ITEM_DUMP_SQL}))
+SELECT item_id, CASE WHEN n.item_id IS NULL THEN s.title ELSE n.title END AS title,
+       CASE WHEN n.item_id IS NULL THEN s.description ELSE n.description END AS description,
+       CASE WHEN n.item_id IS NULL THEN s.category ELSE n.category END AS category,
+       CASE WHEN n.item_id IS NULL THEN 'kept' WHEN s.item_id IS NULL THEN 'inserted'
+            WHEN n.title IS DISTINCT FROM s.title OR n.description IS DISTINCT FROM s.description OR n.category IS DISTINCT FROM s.category
+            THEN 'updated' ELSE 'unchanged' END AS action
+FROM stored s FULL JOIN valid_items n USING (item_id)"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickguard import schemas
-from clickguard.operators import filtering
+from clickguard.operators import filtering, networks
 from clickguard.plans.reference_sql import PARSED_VIEWS
 from clickguard.session import work_folder
 from clickguard.sinks.files import append_json, overwrite_json, read_json
@@ -104,6 +104,11 @@ def blocked_traffic_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return filtering.blocked_traffic_by_hour(read_table(spark, root, "view_log"), read_table(spark, root, "ip_blocklist"))
 
 
+def blocked_networks(spark: SparkSession, root: str) -> DataFrame:
+    """Address ranges in which most active addresses are blocked, with the traffic they still send."""
+    return networks.blocked_networks(read_table(spark, root, "view_log"), read_table(spark, root, "ip_blocklist"))
+
+
 # Reference SQL of the jobs above, over the tables by name.
 FILTER_BLOCKED_VIEWS_SQL = "SELECT * FROM view_log WHERE ip NOT IN (SELECT ip FROM ip_blocklist)"
 
@@ -135,3 +140,19 @@ h AS (SELECT v.ip, v.epoch_s - ((v.epoch_s % 3600) + 3600) % 3600 AS hour, l.ip
 SELECT to_timestamp(hour) AS hour_start, count(*) AS views, count(*) FILTER (WHERE blocked) AS blocked_views,
        count(*) FILTER (WHERE blocked) / count(*) AS blocked_share
 FROM h GROUP BY hour"""
+
+_PART = "(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+BLOCKED_NETWORKS_SQL = f"""WITH active AS (
+  SELECT ip, count(*) AS views, ip IN (SELECT ip FROM ip_blocklist WHERE ip IS NOT NULL) AS blocked,
+         list_reduce(list_transform(string_split(ip, '.'), lambda x: CAST(x AS BIGINT)), lambda a, b: a * 256 + b) AS address
+  FROM view_log WHERE regexp_full_match(ip, '{_PART}([.]{_PART}){{3}}') GROUP BY ip),
+networks AS (
+  SELECT bits, address // (1 << (32 - bits)) AS net, count(*) AS active_ips, count(*) FILTER (WHERE blocked) AS blocked_ips,
+         CAST(coalesce(sum(views) FILTER (WHERE NOT blocked), 0) AS BIGINT) AS views_left
+  FROM active, range(16, 29) r(bits) GROUP BY ALL HAVING count(*) >= 4 AND 2 * blocked_ips > active_ips),
+largest AS (
+  SELECT *, net * (1 << (32 - bits)) AS lowest FROM networks n
+  WHERE NOT EXISTS (SELECT 1 FROM networks m WHERE m.bits < n.bits AND m.net = n.net // (1 << (n.bits - m.bits))))
+SELECT (lowest // 16777216) || '.' || (lowest // 65536 % 256) || '.' || (lowest // 256 % 256) || '.' || (lowest % 256) || '/' || bits AS network,
+       active_ips, blocked_ips, views_left
+FROM largest"""

@@ -71,7 +71,7 @@ def read_arrival_window(spark: SparkSession, landed_root: str, start: dt.datetim
 def register_landed_views(spark: SparkSession, landed_root: str, name: str = "landed_views") -> DataFrame:
     """Name the landed view files as a typed table, in place.
 
-    Two names are made over ``landed_root``, neither copying a file:
+    Three names are made over ``landed_root``, none copying a file:
 
     * ``<name>_files``, an external JSON table of the landed strings (the
       catalog caches its file listing, so other readers see new files after
@@ -79,7 +79,9 @@ def register_landed_views(spark: SparkSession, landed_root: str, name: str = "la
     * ``<name>``, a lasting view typing the records as the parsed views. It reads the
       folder as text and decodes each line with a declared schema, so there is
       no inference pass, and the folder is listed again on every query: files
-      landed later appear without re-creating or refreshing anything.
+      landed later appear without re-creating or refreshing anything;
+    * ``<name>_by_hour``, the same with the folders' ``year, month, day, hour`` of
+      arrival. A query that asks for some of them reads only their folders.
     """
     files = f"{name}_files"
     schema = T.StructType(list(schemas.VIEW_WIRE.fields) + [T.StructField(p, T.IntegerType()) for p in HOUR_PARTS])
@@ -89,13 +91,15 @@ def register_landed_views(spark: SparkSession, landed_root: str, name: str = "la
     ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.VIEW_WIRE.fields)
     ts_format = schemas.JSON_TIMESTAMP_FORMAT.replace("'", "\\'")
     path = landed_root.replace("`", "``")
+    hours = ", ".join(HOUR_PARTS)
     spark.sql(
-        f"""CREATE OR REPLACE VIEW {name} AS
+        f"""CREATE OR REPLACE VIEW {name}_by_hour AS
         SELECT record_id, arrival_ts, {item_id_sql('item_id')} AS item_id, {epoch_s_sql('date_timestamp')} AS epoch_s,
-               device_type, ip
-        FROM (SELECT r.* FROM (SELECT from_json(value, '{ddl}', map('timestampFormat', '{ts_format}')) AS r
-                               FROM text.`{path}` WHERE value <> ''))"""
+               device_type, ip, {hours}
+        FROM (SELECT r.*, {hours} FROM (SELECT from_json(value, '{ddl}', map('timestampFormat', '{ts_format}')) AS r, {hours}
+                                        FROM text.`{path}` WHERE value <> ''))"""
     )
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(PARSED_VIEW_COLUMNS)} FROM {name}_by_hour")
     return spark.table(name)
 
 

@@ -1,6 +1,7 @@
 """File sinks: JSON lines, unquoted TSV logs, the item CSV and hourly layouts."""
 
-from collections.abc import Callable
+import datetime as dt
+from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -108,6 +109,25 @@ def write_hourly(df: DataFrame, path: str, epoch_col: str = "epoch_s", fmt: str
     out.write.mode(mode).partitionBy(*HOUR_PARTS).format(fmt).save(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in whatever store it lies."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def replace_days(df: DataFrame, path: str, day: str, empty: Iterable[dt.date] = ()) -> None:
+    """Write ``df`` into one folder per value of its date column ``day``; other days' folders stay as they are.
+
+    A day that is written again replaces its earlier output. Days that have been worked on but gave
+    no rows are named in ``empty``, so that nothing of an earlier run is left there.
+    """
+    writer = df.hint("rebalance", day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(day).parquet(path)
+    for folder in (f"{path}/{day}={date.isoformat()}" for date in empty):
+        if path_exists(df.sparkSession, folder):
+            df.drop(day).limit(0).write.mode("overwrite").parquet(folder)
+
+
 def try_read(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame | None:
     """The table stored at ``path``, or None when nothing is stored there."""
     reader = spark.read.format(fmt)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickguard import schemas
-from clickguard.functions.time import utc_hour_parts
+from clickguard.functions.time import SECONDS_PER_DAY, utc_hour_parts
 
 ARRIVAL_PARTS = schemas.HOUR_PARTS
 
@@ -19,6 +19,11 @@ def arrival_seconds(c="arrival_ts") -> Column:
     return F.floor(micros / F.lit(1_000_000)).cast("bigint")
 
 
+def arrival_date(c="arrival_ts") -> Column:
+    """The UTC date of an arrival time, whatever the session zone."""
+    return F.date_from_unix_date(F.floor(arrival_seconds(c) / F.lit(SECONDS_PER_DAY)).cast("int"))
+
+
 def with_arrival_hour(df: DataFrame, arrival_col: str = "arrival_ts") -> DataFrame:
     parts = utc_hour_parts(arrival_seconds(arrival_col))
     return df.select("*", *[parts[p].alias(p) for p in ARRIVAL_PARTS])

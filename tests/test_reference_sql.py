@@ -2,7 +2,7 @@
 
 import pytest
 
-from clickguard.plans import catalog, daily, detection, filtering, logs, reports, reviews, streams, summaries
+from clickguard.plans import backfill, catalog, daily, demand, detection, filtering, logs, reports, reviews, streams, summaries
 from clickguard.testing import diff, duckdb_rows
 
 CASES = [
@@ -19,6 +19,11 @@ CASES = [
     (detection.late_view_records, detection.LATE_VIEW_RECORDS_SQL),
     (detection.detect_and_block_ips, detection.DETECT_AND_BLOCK_IPS_SQL),
     (detection.ip_sessions, detection.IP_SESSIONS_SQL),
+    (backfill.backfill_daily_runs, backfill.BACKFILL_DAILY_RUNS_SQL),
+    (demand.viewed_next_items, demand.VIEWED_NEXT_ITEMS_SQL),
+    (demand.item_view_surges, demand.ITEM_VIEW_SURGES_SQL),
+    (catalog.refresh_item_catalog, catalog.REFRESH_ITEM_CATALOG_SQL),
+    (filtering.blocked_networks, filtering.BLOCKED_NETWORKS_SQL),
     (filtering.current_blocklist, filtering.CURRENT_BLOCKLIST_SQL),
     (filtering.filter_blocked_views, filtering.FILTER_BLOCKED_VIEWS_SQL),
     (filtering.filter_blocked_reviews, filtering.FILTER_BLOCKED_REVIEWS_SQL),
