@@ -94,12 +94,13 @@ def tile(item: np.ndarray, text: np.ndarray, shortest: int) -> tuple[int, int]:
     return int(len(item) - free_item.sum()), tiles
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.5, seed: int = 5, block_bytes: int = 32 << 20) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.5, seed: int = 5, fewest: int = 1, block_bytes: int = 32 << 20) -> DataFrame:
     """Add ``leaks``: the test items of which each text has at least the share ``least`` of the words.
 
     ``docs`` needs ``text``, ``items`` has (item_id, text). Letter case A-Z doesn't count; tiles have ``seed``
     words or more. One such run is no leak yet: a short item must be covered by more than that, or
-    wholly if it has no more words. Items are indexed and sent to the tasks in blocks of about
+    wholly if it has no more words. ``fewest`` is the least number of covered words; an item of one common word is
+    in very many texts, so ask for more than common phrases have before dropping any. Items are indexed and sent to the tasks in blocks of about
     ``block_bytes`` of text, so that any number of them can be used. Null and
     empty texts have no leaks, repeated items are reported once each.
     """
@@ -128,7 +129,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.5, seed: int
                 for row, owner in sorted(pairs):
                     item = known.words[owner]
                     covered, tiles = tile(item, words.code[words.first[row] : words.first[row + 1]], min(seed, len(item)))
-                    if covered >= max(least * len(item), min(len(item), seed + 1)):
+                    if covered >= max(fewest, least * len(item), min(len(item), seed + 1)):
                         leaks[row].append({"item_id": known.ids[owner], "covered": covered / len(item), "tiles": tiles})
                 last = pa.array(leaks, part.schema.field(part.num_columns - 1).type)
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], last], part.schema.names)

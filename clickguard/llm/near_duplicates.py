@@ -29,8 +29,9 @@ from clickguard.sources.tables import read_table
 SHINGLE = 5
 # Texts link when 100 * shared >= 75 * union, so 4 * shared >= 3 * union and 7 * shared >= 3 * (sum of sizes).
 ORDERS = 3
-# Up to so many places that want a set are sent to all tasks (about 100 MB), which spares the sets, far larger, a shuffle.
-BROADCAST_PLACES = 1 << 20
+# Places that want a set are sent to all tasks up to this size, which spares the sets, far larger, a shuffle.
+BROADCAST_BYTES = 100 << 20
+PLACE_BYTES = 100  # of memory for a place, which has only numbers and keys of one length
 
 
 def _prefix_length(n: np.ndarray) -> np.ndarray:
@@ -176,8 +177,11 @@ def _blocks(near: DataFrame, size: int = 1 << 21) -> DataFrame:
 
 def _with_sets(places: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
     """Join ``sets`` to the ``places`` that want them, by key."""
-    places = scratch.keep(places)
-    return sets.join(F.broadcast(places) if places.count() <= BROADCAST_PLACES else places, "key")
+    return sets.join(_sent_if_small(scratch.keep(places)), "key")
+
+
+def _sent_if_small(places: DataFrame) -> DataFrame:
+    return F.broadcast(places) if places.count() * PLACE_BYTES <= BROADCAST_BYTES else places
 
 
 def _linked(pairs: DataFrame, classes: DataFrame, blocks: DataFrame, scratch: Scratch) -> DataFrame:
@@ -206,12 +210,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     letters = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     repeated = repeated_codes(docs.select("text"), _set_codes, letters // 6)
     columns = "doc_id bigint, row_key bigint, n_shingles bigint, again boolean, key binary, shingles array<bigint>"
-    sets = scratch.keep(docs.mapInArrow(_sets(repeated), columns))
+    sets = scratch.keep(docs.mapInArrow(_sets(repeated), columns).withColumn("place", F.monotonically_increasing_id()))
     repeated.free()
 
-    # One class for each distinct set: copies meet here and are not compared again. Only what may have copies is shuffled.
-    copies = sets.where("key is not null and again").groupBy("key").agg(F.min("shingles").alias("shingles"))
-    classes = sets.where("key is not null and not again").select("key", "shingles").union(copies)
+    # One class for each distinct set: copies meet here, by their keys alone, and are not compared again.
+    first = scratch.keep(sets.where("key is not null and again").groupBy("key").agg(F.min("place").alias("place")).select("place"))
+    copies = sets.where("key is not null and again").join(_sent_if_small(first), "place", "left_semi")
+    classes = sets.where("key is not null and not again").select("key", "shingles").union(copies.select("key", "shingles"))
     classes = scratch.keep(classes.withColumn("n_shingles", F.size("shingles").cast("bigint")))
     shingles = classes.agg(F.sum("n_shingles")).first()[0] or 0
     among = repeated_codes(classes.select("shingles"), _class_codes, shingles, rows=4)
@@ -251,12 +256,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     roots = roots.union(top.join(label, F.col("node") == F.col("key"), "left_anti"))
 
     # Rows without candidates have no key; they are set aside, since a join would send them all to one task.
-    rows = sets.where("key is not null").drop("shingles", "again").join(roots, "key", "left")
+    rows = sets.where("key is not null").drop("shingles", "again", "place").join(roots, "key", "left")
     rows = scratch.keep(rows.select("doc_id", "n_shingles", "row_key", F.coalesce("root", "key").alias("group")))
-    rows = rows.join(rows.groupBy("group").agg(F.min("doc_id").alias("component_id")), "group")
-    names = ["doc_id", "n_shingles", "component_id", "row_key", "group"]
+    # The names of groups are stored first: a join of two stored tables can split a group that holds very many rows.
+    names = rows.groupBy("group").agg(F.min("doc_id").alias("lowest"), F.count("*").alias("size")).where("size > 1").drop("size")
+    rows = rows.join(scratch.keep(names), "group", "left").withColumn("component_id", F.coalesce("lowest", "doc_id"))
+    columns = ["doc_id", "n_shingles", "component_id", "row_key", "group"]
     alone = sets.where("key is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "row_key", F.col("key").alias("group"))
-    return scratch.result(rows.select(*names).union(alone.select(*names)))
+    return scratch.result(rows.select(*columns).union(alone.select(*columns)))
 
 
 def first_of_groups(docs: DataFrame) -> DataFrame:
@@ -264,9 +271,10 @@ def first_of_groups(docs: DataFrame) -> DataFrame:
 
     Rows that repeat id and text go too. Texts without words are in no group and stay.
     """
+    scratch = Scratch(docs.sparkSession, "first_of_groups")
     groups = near_duplicate_groups(docs).where("group is not null")
     first = groups.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
-    others = groups.join(first, "group").where(F.col("row_key") != F.col("first.row_key")).select(F.col("row_key").alias("_row"))
+    others = groups.join(scratch.keep(first), "group").where(F.col("row_key") != F.col("first.row_key")).select(F.col("row_key").alias("_row"))
     keyed = docs.withColumn("_row", F.xxhash64(F.col("doc_id").cast("bigint"), "text"))
     return keyed.join(others, "_row", "left_anti").dropDuplicates(["_row"]).select(*docs.columns)
 

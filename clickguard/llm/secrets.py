@@ -3,9 +3,11 @@
 Most long strings with digits are harmless: card numbers, ids, checksums, odd
 words. The forest judges a candidate by its length, how unlike ordinary words
 its characters follow each other, how much of it dictionary words cover, where
-the text comes from, and the words beside it.
+the text comes from, and the words beside it. What is stored between steps are places in
+texts, never the credentials themselves.
 """
 
+import hashlib
 import re
 from typing import NamedTuple
 
@@ -16,6 +18,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickguard.llm.finding_examples import Example, made_up_findings
 from clickguard.llm.scratch import Scratch
 from clickguard.llm.words import LOWER, slices, text_bytes
 from clickguard.sources.tables import read_table
@@ -124,75 +127,71 @@ def features(text: str, start: int, end: int, path: str, habits: Habits) -> list
     ]
 
 
-def find_candidates(docs: DataFrame, habits: Habits) -> DataFrame:
-    """(doc_id, start, value, features) for each candidate in ``text``; ``start`` counts characters from 0.
+CANDIDATES = "doc_id bigint, text_key bigint, start int, length int, features array<double>"
 
-    ``path``, where a text comes from, is null if unknown.
+
+def find_candidates(docs: DataFrame, habits: Habits, digests: bool = False) -> DataFrame:
+    """(doc_id, text_key, start, length, features) for each candidate in ``text``; ``start`` and ``length`` count characters.
+
+    ``path``, where a text comes from, is null if unknown. ``text_key`` is a hash of the text, which tells rows with the same doc_id apart.
+    ``digests`` adds ``value_sha256``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(habits)
+    schema = CANDIDATES + ", value_sha256 string" * digests
 
     def found(batches):
         known = shared.value
         for part in slices(batches):
-            ids, starts, values, numbers = [], [], [], []
-            for doc_id, text, path in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "path")), strict=True):
+            rows = []
+            for doc_id, key, text, path in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text_key", "text", "path")), strict=True):
                 for start, end in candidate_spans(text or ""):
-                    ids.append(doc_id)
-                    starts.append(start)
-                    values.append(text[start:end])
-                    numbers.append(features(text, start, end, path or "", known))
-            columns = [pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(values, pa.string()), pa.array(numbers, pa.list_(pa.float64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "value", "features"])
-
-    docs = docs.select(F.col("doc_id").cast("bigint"), "text", F.col("path").cast("string"))
-    return docs.mapInArrow(found, "doc_id bigint, start int, value string, features array<double>")
+                    digest = [hashlib.sha256(text[start:end].encode()).hexdigest()] if digests else []
+                    rows.append((doc_id, key, start, end - start, features(text, start, end, path or "", known), *digest))
+            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.float64()), pa.string()][: 5 + digests]
+            columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "start", "length", "features", "value_sha256"][: 5 + digests])
 
+    docs = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_key"), "text", F.col("path").cast("string"))
+    return docs.mapInArrow(found, schema)
 
-def presumed_labels(candidates: DataFrame) -> DataFrame:
-    """Add ``label`` where a finding can be presumed true (1) or false (0) without a reviewer, else null.
-
-    True: a mixed, high-entropy value assigned to a credential's name, not made of dictionary words and with no sign of an example.
-    False: numbers alone, values made of dictionary words, and values near no credential name.
-    """
-    f = {name: F.get("features", F.lit(i)) for i, name in enumerate(FEATURES)}
-    example = f["example_near"] + f["example_path"] > 0
-    true = (f["name_before"] > 0) & (f["assigned"] > 0) & (f["entropy"] >= 3) & (f["digit_share"] < 0.9) & (f["dictionary_share"] < 0.5) & ~example
-    false = (f["digit_share"] >= 0.9) | (f["dictionary_share"] >= 0.5) | ((f["name_before"] == 0) & (f["assigned"] == 0))
-    return candidates.withColumn("label", F.when(true, 1.0).when(false, 0.0))
 
+def label_examples(spark: SparkSession, examples: list[Example], habits: Habits) -> DataFrame:
+    """(features, label) of the candidates that a scan finds where the examples' values stand."""
+    rows = [(i, x.text, x.path, x.start, x.end, float(x.label)) for i, x in enumerate(examples)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, path string, first int, last int, label double")
+    places = docs.select("doc_id", "first", "last", "label")
+    found = find_candidates(docs.repartition(8), habits).join(F.broadcast(places), "doc_id")
+    return found.where("start < last and start + length > first").select("features", "label")
 
-def train_forest(labelled: DataFrame, most: int = 50_000, trees: int = 30, seed: int = 7) -> RandomForestClassificationModel | None:
-    """Fit on findings with ``features`` and ``label``, at most about ``most`` of each label, picked by a hash.
 
-    Without findings of both labels there is nothing to tell apart, and the result is None.
-    """
+def train_forest(labelled: DataFrame, most: int = 50_000, trees: int = 30, seed: int = 7) -> RandomForestClassificationModel:
+    """Fit on findings with ``features`` and ``label`` (1 or 0, both must occur), at most about ``most`` of each label, picked by a hash."""
     labelled = labelled.where("label is not null")
     sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
-    if len(sizes) < 2:
-        return None
     share = F.when(F.col("label") == 1, most / sizes[1.0]).otherwise(most / sizes[0.0])
-    picked = labelled.where(F.pmod(F.xxhash64("value", "start", "doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    picked = labelled.where(F.pmod(F.xxhash64("features"), F.lit(1_000_000)) < share * 1_000_000)
     rows = picked.select(array_to_vector("features").alias("vector"), "label")
-    forest = RandomForestClassifier(featuresCol="vector", labelCol="label", numTrees=trees, maxDepth=6, seed=seed)
+    forest = RandomForestClassifier(featuresCol="vector", labelCol="label", numTrees=trees, maxDepth=8, seed=seed)
     return forest.fit(rows)
 
 
-def judge(candidates: DataFrame, forest: RandomForestClassificationModel | None) -> DataFrame:
-    """Add ``probability`` of a real credential; without a forest, 1 where the presumed label is 1, else 0."""
-    if forest is None:
-        return presumed_labels(candidates).withColumn("probability", F.coalesce("label", F.lit(0.0))).drop("label")
+def judge(candidates: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:
+    """Add ``probability`` of a real credential."""
     judged = forest.transform(candidates.drop("probability").withColumn("vector", array_to_vector("features")))
     return judged.select(*(c for c in candidates.columns if c != "probability"), vector_to_array("probability")[1].alias("probability"))
 
 
-def scan(docs: DataFrame, scratch: Scratch, labelled: DataFrame | None = None) -> DataFrame:
+def scan(docs: DataFrame, scratch: Scratch, labelled: DataFrame | None = None, digests: bool = False) -> DataFrame:
     """All candidates of ``docs`` (doc_id, text, path) with ``probability``.
 
-    ``labelled`` are findings with reviewers' labels; without them, presumed labels of the
-    texts' own findings are used. Null and empty texts have no candidates; repeated rows repeat theirs.
+    The forest learns from made-up findings, and from ``labelled`` ones (features, label) if reviewers have
+    any. Null and empty texts have no candidates; repeated rows repeat theirs.
     """
-    candidates = scratch.keep(find_candidates(docs, learn_habits(docs)))
-    return judge(candidates, train_forest(presumed_labels(candidates) if labelled is None else labelled))
+    habits = learn_habits(docs)
+    examples = label_examples(docs.sparkSession, made_up_findings(sorted(habits.words)), habits)
+    if labelled is not None:
+        examples = examples.union(labelled.select("features", F.col("label").cast("double")))
+    return judge(scratch.keep(find_candidates(docs, habits, digests)), train_forest(examples))
 
 
 def redact(docs: DataFrame, path: str = "source", least: float = 0.5, mark: str = "<secret>") -> DataFrame:
@@ -204,19 +203,19 @@ def redact(docs: DataFrame, path: str = "source", least: float = 0.5, mark: str
     """
     scratch = Scratch(docs.sparkSession, "redact")
     found = scan(docs.select("doc_id", "text", F.col(path).alias("path")), scratch).where(F.col("probability") >= least)
-    values = found.groupBy(F.col("doc_id").alias("_doc")).agg(F.sort_array(F.collect_set(F.struct("start", "value")), asc=False).alias("_values"))
-    rows = docs.join(values, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
+    places = found.groupBy(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")).agg(F.collect_set(F.struct("start", "length")).alias("_places"))
+    same = F.col("doc_id").cast("bigint").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_key"))
+    rows = docs.join(places, same, "left")
 
     def without(text, x):  # from the last to the first, so that starts stay right
-        size = F.length(x["value"])
-        here = F.substring(text, x["start"] + 1, size) == x["value"]
-        return F.when(here, F.concat(F.substring(text, F.lit(1), x["start"]), F.lit(mark), F.substring(text, x["start"] + size + 1, F.length(text)))).otherwise(text)
+        return F.concat(F.substring(text, F.lit(1), x["start"]), F.lit(mark), F.substring(text, x["start"] + x["length"] + 1, F.length(text)))
 
-    repeated = F.sort_array(F.array_distinct(F.filter(F.col("_values")["value"], lambda v: F.length(v) >= 12)), asc=False)
-    clean = F.aggregate(repeated, F.aggregate("_values", F.col("text"), without), lambda text, value: F.replace(text, value, F.lit(mark)))
-    rows = rows.withColumn("text", F.when(F.col("_values").isNotNull(), clean).otherwise(F.col("text")))
+    values = F.transform(F.filter("_places", lambda x: x["length"] >= 12), lambda x: F.substring(F.col("text"), x["start"] + 1, x["length"]))
+    once = F.aggregate(F.sort_array("_places", asc=False), F.col("text"), without)
+    clean = F.aggregate(F.sort_array(F.array_distinct(values), asc=False), once, lambda text, value: F.replace(text, value, F.lit(mark)))
+    rows = rows.withColumn("text", F.when(F.col("_places").isNotNull(), clean).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(F.col("_values").isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+        rows = rows.withColumn("n_chars", F.when(F.col("_places").isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return rows.select(*docs.columns)
 
 
@@ -224,10 +223,9 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Every candidate credential in the documents, judged; the value itself is given as a digest only."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", F.col("source").alias("path"))
     scratch = Scratch(spark, "secrets")
-    found = scan(docs, scratch)
+    found = scan(docs, scratch, digests=True)
     return scratch.result(
         found.select(
-            "doc_id", "start", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"), "probability",
-            (F.col("probability") >= 0.5).alias("is_secret"),
+            "doc_id", "start", "length", "value_sha256", "probability", (F.col("probability") >= 0.5).alias("is_secret")
         )
     )

@@ -22,22 +22,25 @@ def assign_shards(rows: DataFrame, key: str, size: str, limit: int) -> DataFrame
     """
     scratch = Scratch(rows.sparkSession, "shards")
     hashes = [F.xxhash64(key), F.xxhash64(*rows.columns), F.xxhash64(F.monotonically_increasing_id())]
-    rows = scratch.keep(rows.drop("shard", "shard_bytes").withColumns({f"_hash{i}": h for i, h in enumerate(hashes)}))
-    bits = F.concat(*(F.lpad(F.bin(f"_hash{i}"), 64, "0") for i in range(len(hashes))))
+    named = [h.alias(f"hash{i}") for i, h in enumerate(hashes)]
+    # The caller's columns travel in one, so that none has the name of another here.
+    own = F.struct(*(F.col(f"`{c}`") for c in rows.columns if c not in ("shard", "shard_bytes"))).alias("row")
+    rows = scratch.keep(rows.select(own, F.coalesce(F.col(size), F.lit(0)).alias("size"), *named))
+    bits = F.concat(*(F.lpad(F.bin(f"hash{i}"), 64, "0") for i in range(len(hashes))))
     prefix = lambda text, n: F.substring(text, F.lit(1), n if isinstance(n, Column) else F.lit(n))
 
-    waiting, assigned, depth = rows.withColumn("_bits", bits), None, 0
+    waiting, assigned, depth = rows.select("row", "size", bits.alias("bits")), None, 0
     while True:
-        cells = waiting.groupBy(prefix("_bits", depth + STEP).alias("cell"))
-        cells = scratch.keep(cells.agg(F.sum(F.coalesce(size, F.lit(0))).alias("bytes"), F.count("*").alias("n")))
+        cells = waiting.groupBy(prefix("bits", depth + STEP).alias("cell"))
+        cells = scratch.keep(cells.agg(F.sum("size").alias("bytes"), F.count("*").alias("n")))
         levels = F.explode(F.sequence(F.lit(depth and depth + 1), F.lit(depth + STEP))).alias("depth")
         buckets = cells.select("*", levels).withColumn("shard", prefix("cell", F.col("depth")))
         full = buckets.groupBy("shard").agg(F.sum("bytes").alias("shard_bytes"), F.sum("n").alias("n"))
         fitting = full.where((F.col("shard_bytes") <= limit) | (F.col("n") == 1)).select("shard", "shard_bytes")
         largest = F.min(F.struct("depth", "shard", "shard_bytes")).alias("s")
         directory = scratch.keep(buckets.join(fitting, "shard").groupBy("cell").agg(largest).select("cell", "s.shard", "s.shard_bytes"))
-        looked_up = waiting.withColumn("cell", prefix("_bits", depth + STEP)).join(directory, "cell", "left").drop("cell")
-        done = looked_up.where("shard is not null").drop("_bits", *(f"_hash{i}" for i in range(len(hashes))))
+        looked_up = waiting.withColumn("cell", prefix("bits", depth + STEP)).join(directory, "cell", "left").drop("cell")
+        done = looked_up.where("shard is not null").select("row.*", "shard", "shard_bytes")
         assigned = done if assigned is None else assigned.union(done)
         if cells.join(directory, "cell", "left_anti").isEmpty():
             return scratch.result(assigned)

@@ -50,13 +50,18 @@ class CountTree:
     def of(cls, text: str, count: Counter) -> "CountTree":
         pieces = count.split.findall(text)
         leaves = [pieces[i : i + LEAF] for i in range(0, len(pieces), LEAF)]
+        tree = cls([], [])
+        tree._build([(sum(map(len, leaf)), sum(map(count, leaf))) for leaf in leaves])
+        return tree
+
+    def _build(self, leaves: list[tuple[int, int]]) -> None:
+        """Make the tree anew from the characters and tokens of its leaves."""
         width = 1 << max(0, len(leaves) - 1).bit_length()
-        tree = cls([0] * (2 * width), [0] * (2 * width))
-        for i, leaf in enumerate(leaves, width):
-            tree.chars[i], tree.tokens[i] = sum(map(len, leaf)), sum(map(count, leaf))
+        self.chars, self.tokens = [0] * (2 * width), [0] * (2 * width)
+        for i, (chars, tokens) in enumerate(leaves, width):
+            self.chars[i], self.tokens[i] = chars, tokens
         for i in range(width - 1, 0, -1):
-            tree._add_up(i)
-        return tree
+            self._add_up(i)
 
     def _add_up(self, i: int) -> None:
         self.chars[i] = self.chars[2 * i] + self.chars[2 * i + 1]
@@ -73,16 +78,20 @@ class CountTree:
         return node, begin
 
     def edit(self, text: str, start: int, length: int, replacement: str, count: Counter) -> tuple[str, int]:
-        """Replace ``length`` characters from ``start``; return the new text and how many characters were encoded."""
+        """Replace ``length`` characters from ``start``; return the new text and how many characters were encoded.
+
+        What is encoded is cut into leaves of the usual size. If there are more of them than before, the tree grows.
+        """
         start = min(max(start, 0), len(text))
         length = min(max(length, 0), len(text) - start)
         new = text[:start] + replacement + text[start + length :]
         leaf, begin = self.leaf_at(max(0, start - CONTEXT))
         last, old_end = leaf, begin + self.chars[leaf]  # old text before old_end is covered by the leaves up to last
-        grown, edited_to, at, tokens = len(new) - len(text), start + len(replacement), begin, 0
-        for piece in count.split.finditer(new, begin):
+        grown, edited_to, at, made = len(new) - len(text), start + len(replacement), begin, []
+        for i, piece in enumerate(count.split.finditer(new, begin)):
             at = piece.end()
-            tokens += count(piece[0])
+            chars, tokens = made.pop() if i % LEAF else (0, 0)
+            made.append((chars + len(piece[0]), tokens + count(piece[0])))
             while old_end + grown < at and last + 1 < len(self.chars):
                 last += 1
                 old_end += self.chars[last]
@@ -90,9 +99,13 @@ class CountTree:
                 break
         else:
             last = len(self.chars) - 1
+        if len(made) > last + 1 - leaf:
+            width = len(self.chars) // 2
+            old = list(zip(self.chars, self.tokens))
+            self._build([x for x in [*old[width:leaf], *made, *old[last + 1 :]] if x[0]])
+            return new, at - begin
         for i in range(leaf, last + 1):
-            self.chars[i] = self.tokens[i] = 0
-        self.chars[leaf], self.tokens[leaf] = at - begin, tokens
+            self.chars[i], self.tokens[i] = made[i - leaf] if i - leaf < len(made) else (0, 0)
         low, high = leaf // 2, last // 2
         while low:
             for i in range(low, high + 1):
