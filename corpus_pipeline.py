@@ -15,8 +15,11 @@ from clickguard.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts in no language that the labelled ones teach; fill in missing labels."""
-    found = language.identify(docs, language.fit(docs)).where("lang_pred <> 'und' and score >= 0.3")
+    """Drop texts in no language that the labelled ones teach; fill in missing labels.
+
+    Nearly all words of a text in a learnt language are familiar; of other languages, a third to a half is.
+    """
+    found = language.identify(docs, language.fit(docs)).where("lang_pred <> 'und' and familiar >= 0.6")
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
@@ -26,8 +29,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def no_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have half of a benchmark item or more."""
-    found = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop documents that have half of a benchmark item or more, and at least eight words of it, as common phrases are shorter."""
+    found = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark"), fewest=8)
     return found.where(F.size("leaks") == 0).select(*docs.columns)
 
 
