@@ -13,7 +13,7 @@ def approx_top_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_ips_per_item(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct viewing IPs per item, estimated with HyperLogLog++."""
+    """Distinct viewing IPs per item, estimated with DataSketches HLL sketches."""
     return sketches.approx_distinct_ips_per_item(read_table(spark, root, "view_log"))
 
 
