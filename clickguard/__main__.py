@@ -12,7 +12,7 @@ import argparse
 import importlib
 import sys
 
-PLAN_MODULES = ["detection", "filtering", "reports", "reviews", "catalog", "logs", "streams", "estimates", "daily", "summaries"]
+PLAN_MODULES = ["detection", "filtering", "reports", "reviews", "catalog", "logs", "streams", "estimates", "daily", "summaries", "backfill", "demand", "sharing"]
 
 
 def find_job(name: str):

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickguard.operators import dedupe, parse, reviews
-from clickguard.plans.reference_sql import epoch_sql, item_id_sql, non_blank_sql, spam_any_sql, spam_flags_sql, spam_reasons_sql, stars_sql, strip_ws
+from clickguard.operators import dedupe, parse, reviewers, reviews
+from clickguard.operators.reports import broadcast_if_small
+from clickguard.plans.reference_sql import PARSED_REVIEWS, PARSED_VIEWS, epoch_sql, item_id_sql, non_blank_sql, spam_any_sql, spam_flags_sql, spam_reasons_sql, stars_sql, strip_ws
 from clickguard.session import work_folder
 from clickguard.sources.tables import read_table
 
@@ -56,6 +57,16 @@ def dedupe_review_records(spark: SparkSession, root: str) -> DataFrame:
     return dedupe.dedupe_records(read_table(spark, root, "review_log"))
 
 
+def mark_unviewed_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Each review with whether its address had viewed the item in the week before."""
+    landed = read_table(spark, root, "review_log")
+    parsed = parse.parse_reviews(landed)
+    # Few views are of an item that the address reviews; the others go before anything is sorted.
+    pairs = broadcast_if_small(parsed.select(*reviewers.PAIR).distinct())
+    views = parse.parse_views(read_table(spark, root, "view_log")).join(pairs, reviewers.PAIR, "left_semi")
+    return reviewers.mark_viewed(parse.parse_reviews(dedupe.dedupe_records(landed)), reviewers.activity(parsed, views))
+
+
 # Reference SQL of the jobs above, over the tables by name.
 COMPLETE_REVIEWS_SQL = f"""SELECT * FROM review_log
 WHERE {non_blank_sql('review_title')} AND {non_blank_sql('review_text')}"""
@@ -109,3 +120,13 @@ QUARANTINE_BAD_REVIEWS_SQL = _quarantine_sql("review_log", True)
 
 DEDUPE_VIEW_RECORDS_SQL = "SELECT DISTINCT ON (record_id) * FROM view_log ORDER BY record_id, arrival_ts"
 DEDUPE_REVIEW_RECORDS_SQL = "SELECT DISTINCT ON (record_id) * FROM review_log ORDER BY record_id, arrival_ts"
+
+MARK_UNVIEWED_REVIEWS_SQL = f"""WITH {PARSED_VIEWS}, {PARSED_REVIEWS},
+once AS (SELECT DISTINCT ON (record_id) record_id, ip, item_id, epoch_s FROM parsed_reviews),
+found AS (
+  SELECT r.record_id, max(v.epoch_s) AS last_view_s
+  FROM once r JOIN parsed_views v ON v.ip = r.ip AND v.item_id = r.item_id AND v.epoch_s BETWEEN r.epoch_s - 604800 AND r.epoch_s
+  GROUP BY r.record_id)
+SELECT record_id, ip, item_id, epoch_s, last_view_s,
+       CASE WHEN ip IS NOT NULL AND item_id IS NOT NULL AND epoch_s IS NOT NULL THEN last_view_s IS NOT NULL END AS viewed
+FROM once LEFT JOIN found USING (record_id)"""

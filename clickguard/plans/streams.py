@@ -105,6 +105,13 @@ def stream_dedupe_views(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.VIEW_WIRE).parquet(f"{base}/deduped")
 
 
+def stream_viewed_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Mark arriving reviews by whether the address had viewed the item, whichever of review and view arrives first."""
+    base = work_folder(spark, "stream_viewed_reviews")
+    run_to_end(*jobs.stream_viewed_reviews(stream_table(spark, root, "review_log"), stream_table(spark, root, "view_log"), base, f"{base}/_checkpoint"))
+    return jobs.read_viewed_reviews(spark, base)
+
+
 # Reference SQL: once caught up, each stream's output equals its batch job.
 LAND_VIEW_STREAM_SQL = logs.LAND_VIEW_STREAM_SQL
 LAND_REVIEW_STREAM_SQL = logs.LAND_REVIEW_STREAM_SQL
@@ -117,3 +124,4 @@ FROM parsed_views WHERE item_id IS NOT NULL AND epoch_s IS NOT NULL GROUP BY ALL
 STREAM_AVERAGE_RATINGS_SQL = reports.ITEM_RATING_REPORT_SQL
 STREAM_SPAM_LABELS_SQL = reviews.SPAM_LABELLING_JOB_SQL
 STREAM_DEDUPE_VIEWS_SQL = reviews.DEDUPE_VIEW_RECORDS_SQL
+STREAM_VIEWED_REVIEWS_SQL = reviews.MARK_UNVIEWED_REVIEWS_SQL

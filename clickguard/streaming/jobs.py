@@ -2,15 +2,15 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickguard import schemas
 from clickguard.functions.time import bucket_start
-from clickguard.operators import filtering, parse, reports, reviews
+from clickguard.operators import filtering, parse, reports, reviewers, reviews
 from clickguard.sinks.blocklist import upsert_blocklist
-from clickguard.streaming.sinks import batch_folder, start_batches, start_update_log, write_batch
+from clickguard.streaming.sinks import batch_folder, read_latest, start_batches, start_update_log, write_batch
 
 
 def stream_suspicious_ips(
@@ -152,3 +152,27 @@ def stream_dedupe(
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
+
+
+def stream_viewed_reviews(
+    review_stream: DataFrame, view_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
+) -> list[StreamingQuery]:
+    """Follow both logs to tell which reviews come from addresses that had viewed the item; read with :func:`read_viewed_reviews`.
+
+    One query logs the seconds in which an address viewed or reviewed an item, the other passes each review on once. A view
+    may arrive days after the review that it belongs to and still counts, so there is no watermark: the state
+    grows with the logs, by at most two rows per view and one per review.
+    """
+    parsed = parse.parse_reviews(review_stream)
+    seconds = reviewers.activity(parsed, parse.parse_views(view_stream))
+    once = parsed.select("record_id", "arrival_ts", *reviewers.PAIR, "epoch_s")
+    return [
+        start_update_log(seconds, f"{out}/seconds", f"{checkpoint}/seconds", trigger),
+        stream_dedupe(once, f"{out}/reviews", f"{checkpoint}/reviews", trigger=trigger),
+    ]
+
+
+def read_viewed_reviews(spark: SparkSession, out: str) -> DataFrame:
+    """The reviews that have arrived, judged by the views that have."""
+    seconds = read_latest(spark, f"{out}/seconds", [*reviewers.PAIR, "epoch_s"])
+    return reviewers.mark_viewed(spark.read.parquet(f"{out}/reviews"), seconds)

@@ -59,6 +59,7 @@ CASES = [
     (reviews.quarantine_bad_reviews, reviews.QUARANTINE_BAD_REVIEWS_SQL),
     (reviews.dedupe_view_records, reviews.DEDUPE_VIEW_RECORDS_SQL),
     (reviews.dedupe_review_records, reviews.DEDUPE_REVIEW_RECORDS_SQL),
+    (reviews.mark_unviewed_reviews, reviews.MARK_UNVIEWED_REVIEWS_SQL),
     (logs.read_tsv_logs, logs.READ_TSV_LOGS_SQL),
     (logs.convert_tsv_to_json, logs.CONVERT_TSV_TO_JSON_SQL),
     (logs.write_review_tsv, logs.WRITE_REVIEW_TSV_SQL),
@@ -72,6 +73,7 @@ CASES = [
     (streams.stream_average_ratings, streams.STREAM_AVERAGE_RATINGS_SQL),
     (streams.stream_spam_labels, streams.STREAM_SPAM_LABELS_SQL),
     (streams.stream_dedupe_views, streams.STREAM_DEDUPE_VIEWS_SQL),
+    (streams.stream_viewed_reviews, streams.STREAM_VIEWED_REVIEWS_SQL),
     (summaries.build_item_summary, summaries.BUILD_ITEM_SUMMARY_SQL),
     (summaries.landing_quality_report, summaries.LANDING_QUALITY_REPORT_SQL),
 ]
