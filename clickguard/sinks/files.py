@@ -11,8 +11,14 @@ from clickguard import schemas
 from clickguard.functions.time import utc_hour_parts
 
 
+# A compressed file is read by one task, so a file gets at most so many rows.
+JSON_FILE_ROWS = 1_000_000
+
+
 def _json_writer(df: DataFrame):
-    return df.write.option("timestampFormat", schemas.JSON_TIMESTAMP_FORMAT).option("ignoreNullFields", "true")
+    """JSON lines repeat every field name, which gzip takes out again."""
+    writer = df.write.option("timestampFormat", schemas.JSON_TIMESTAMP_FORMAT).option("ignoreNullFields", "true")
+    return writer.option("compression", "gzip").option("maxRecordsPerFile", JSON_FILE_ROWS)
 
 
 def overwrite_json(df: DataFrame, path: str) -> None:

@@ -1,6 +1,9 @@
 """The blocklist filter follows NOT IN for NULL addresses, broadcast or shuffled."""
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from clickguard.operators import filtering
 from clickguard.plans.filtering import filter_and_write
@@ -36,6 +39,16 @@ def test_not_in_matches_spark_sql(spark, abn):
     assert sorted(map(tuple, filtering.filter_blocked(abn, bl).collect())) == sorted(map(tuple, expected))
 
 
+def test_appended_views_take_less_room_than_their_text(spark, scratch):
+    views = views_frame(spark, [(f"10.0.{i % 7}.{i % 251}", i, "mobile", i) for i in range(5000)])
+    for _ in range(2):
+        filter_and_write(views, blocklist_frame(spark, ["10.0.0.0"]), f"{scratch}/out", mode="append")
+    kept = read_json(spark, f"{scratch}/out", schemas.VIEW_WIRE)
+    assert kept.count() == 2 * views.where("ip <> '10.0.0.0'").count()
+    text = spark.read.text(f"{scratch}/out").agg(F.sum(F.length("value") + 1)).first()[0]
+    assert 3 * sum(f.stat().st_size for f in Path(scratch, "out").glob("part-*")) < text
+
+
 def test_overwrite_twice_holds_once(spark, abn, scratch):
     bl = blocklist_frame(spark, ["a"])
     out = f"{scratch}/filtered"
