@@ -17,7 +17,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickguard.llm.components import components
@@ -127,7 +127,7 @@ def _alike(one: list[np.ndarray], other: list[np.ndarray]) -> bool:
 
 def _similar(pairs: pa.Table, sets: pa.Table) -> pa.Table:
     """The similar ones of given pairs of two blocks."""
-    known = {key: _prepared(codes) for key, codes in zip(sets["key"].to_pylist(), sets["shingles"].combine_chunks(), strict=True)}
+    known = {number: _prepared(codes) for number, codes in zip(sets["number"].to_pylist(), sets["shingles"].combine_chunks(), strict=True)}
     kept = [_alike(known[a], known[b]) for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist(), strict=True)]
     return pairs.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
@@ -165,19 +165,34 @@ def _similar_across(sets: pa.Table) -> pa.Table:
     return pa.table({"a": sets["label"].take(pa.array(pairs[:, 0])), "b": sets["label"].take(pa.array(pairs[:, 1]))})
 
 
+def _members(classes: DataFrame) -> DataFrame:
+    """(token, number, n_shingles, hub): sets by the shingles that their prefixes under order 0 share with others.
+
+    ``hub`` is the plainest set with that shingle. Who can't be similar to even the smallest of them is left out.
+    A window sends each row once; an aggregate that is joined back would send it twice.
+    """
+    same_token = Window.partitionBy("token")
+    members = classes.select("number", "n_shingles", "shared", F.explode("prefix").alias("token"))
+    plainest = F.min(F.struct((F.col("n_shingles") - F.col("shared")).alias("alone"), "number")).over(same_token)
+    size, least = F.count("*").over(same_token), F.min("n_shingles").over(same_token)
+    members = members.select("*", size.alias("size"), least.alias("least"), plainest["number"].alias("hub"))
+    members = members.where("size > 1 and 7 * shared >= 3 * (n_shingles + greatest(least, ceil(0.75 * n_shingles)))")
+    return members.select("token", "number", "n_shingles", "hub")
+
+
 def _blocks(near: DataFrame, size: int = 1 << 21) -> DataFrame:
-    """(key, block): sets of one neighbourhood lie in one block, or in several if they have more than ``size`` shingles."""
-    homes = near.groupBy("key").agg(F.max_by("hub", F.struct("common", "hub")).alias("home"), F.min("n_shingles").alias("n"))
+    """(number, block): sets of one neighbourhood lie in one block, or in several if they have more than ``size`` shingles."""
+    homes = near.groupBy("number").agg(F.max_by("hub", F.struct("common", "hub")).alias("home"), F.min("n_shingles").alias("n"))
     parts = homes.groupBy("home").agg(F.ceil(F.sum("n") / size).alias("parts"))
     homes = homes.join(parts, "home")
     shared = F.pmod(F.xxhash64("home"), F.lit((homes.agg(F.sum("n")).first()[0] or 0) // size + 1))
-    own = F.xxhash64("home", F.pmod(F.xxhash64("key"), "parts"))
-    return homes.select("key", F.when(F.col("parts") > 1, own).otherwise(shared).alias("block"))
+    own = F.xxhash64("home", F.pmod(F.xxhash64("number"), "parts"))
+    return homes.select("number", F.when(F.col("parts") > 1, own).otherwise(shared).alias("block"))
 
 
 def _with_sets(places: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
-    """Join ``sets`` to the ``places`` that want them, by key."""
-    return sets.join(_sent_if_small(scratch.keep(places)), "key")
+    """Join ``sets`` to the ``places`` that want them, by number."""
+    return sets.join(_sent_if_small(scratch.keep(places)), "number")
 
 
 def _sent_if_small(places: DataFrame) -> DataFrame:
@@ -189,10 +204,10 @@ def _linked(pairs: DataFrame, classes: DataFrame, blocks: DataFrame, scratch: Sc
     for side in "ab":
         pairs = pairs.join(blocks.toDF(side, f"block_{side}"), side)
     pairs = scratch.keep(pairs)
-    sides = [pairs.select("block_a", "block_b", F.col(side).alias("key")) for side in "ab"]
-    places = sides[0].union(sides[1]).distinct().toDF("one", "other", "key")
-    sets = _with_sets(places, classes.select("key", "shingles"), scratch)
-    return pairs.groupBy("block_a", "block_b").cogroup(sets.groupBy("one", "other")).applyInArrow(_similar, "a binary, b binary")
+    sides = [pairs.select("block_a", "block_b", F.col(side).alias("number")) for side in "ab"]
+    places = sides[0].union(sides[1]).distinct().toDF("one", "other", "number")
+    sets = _with_sets(places, classes.select("number", "shingles"), scratch)
+    return pairs.groupBy("block_a", "block_b").cogroup(sets.groupBy("one", "other")).applyInArrow(_similar, "a bigint, b bigint")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -221,39 +236,37 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     shingles = classes.agg(F.sum("n_shingles")).first()[0] or 0
     among = repeated_codes(classes.select("shingles"), _class_codes, shingles, rows=4)
     columns = "key binary, shingles array<bigint>, n_shingles bigint, shared bigint, prefix array<bigint>"
-    classes = classes.mapInArrow(_prefixes(among), columns)
-    classes = scratch.keep(classes.where("4 * shared >= 3 * n_shingles"))
+    classes = classes.mapInArrow(_prefixes(among), columns).where("4 * shared >= 3 * n_shingles")
+    # From here on a class goes by a number, which takes a fraction of its key's room in a shuffle.
+    classes = scratch.keep(classes.withColumn("number", F.monotonically_increasing_id()))
     among.free()
 
     enough = F.floor(F.ceil(0.75 * F.col("n_shingles")) / 40) + 1  # _least_common of the smallest set that can be similar
 
-    # Under order 0, group by prefix shingle; leave out who can't be similar to even the smallest of its group.
-    members = classes.select("key", "n_shingles", "shared", F.explode("prefix").alias("token"))
-    plainest = F.min(F.struct((F.col("n_shingles") - F.col("shared")).alias("alone"), "key"))
-    groups = members.groupBy("token").agg(F.count("*").alias("size"), F.min("n_shingles").alias("least"), plainest.alias("hub"))
-    groups = groups.where("size > 1").select("token", "least", F.col("hub.key").alias("hub"))
-    members = members.join(groups, "token").where("7 * shared >= 3 * (n_shingles + greatest(least, ceil(0.75 * n_shingles)))")
-    members = scratch.keep(members.select("token", "key", "n_shingles", "shared", "hub"))
-    near = scratch.keep(members.groupBy("key", "hub").agg(F.count("*").alias("common"), F.min("n_shingles").alias("n_shingles")))
+    members = scratch.keep(_members(classes))
+    near = scratch.keep(members.groupBy("number", "hub").agg(F.count("*").alias("common"), F.min("n_shingles").alias("n_shingles")))
     blocks = scratch.keep(_blocks(near))
-    nearest = near.where((F.col("key") != F.col("hub")) & (F.col("common") >= enough)).select(F.col("key").alias("a"), F.col("hub").alias("b"))
+    nearest = near.where((F.col("number") != F.col("hub")) & (F.col("common") >= enough)).select(F.col("number").alias("a"), F.col("hub").alias("b"))
     settled = scratch.keep(_linked(nearest, classes, blocks, scratch))
 
     # What links have joined is settled. Sets of different labels that share a prefix shingle
     # are compared block by block: a set goes to each block where enough of its prefix is, and no pairs are stored.
-    label = components(settled, scratch).withColumnRenamed("node", "key")
-    rest = members.join(label, "key", "left").select("token", "key", "n_shingles", F.coalesce("root", "key").alias("label"))
-    mixed = rest.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("token")
-    rest = scratch.keep(rest.join(mixed, "token").join(blocks, "key"))
+    label = components(settled, scratch).withColumnRenamed("node", "number")
+    labelled = scratch.keep(blocks.join(label, "number", "left").select("number", "block", F.coalesce("root", "number").alias("label")))
+    same_token = Window.partitionBy("token")
+    rest = members.drop("hub").join(_sent_if_small(labelled), "number")
+    rest = rest.select("*", F.min("label").over(same_token).alias("low"), F.max("label").over(same_token).alias("high"))
+    rest = scratch.keep(rest.where("low <> high").drop("low", "high"))
     places = rest.groupBy("token", F.col("block").alias("place")).agg(F.min("label").alias("low"), F.max("label").alias("high"))
     visits = rest.join(places, "token").where("low <> label or high <> label")
-    visits = visits.groupBy("key", "n_shingles", "label", "block", "place").agg(F.count("*").alias("common")).where(F.col("common") >= enough)
-    visits = visits.select("key", "label", "block", F.least("block", "place").alias("one"), F.greatest("block", "place").alias("other"))
-    visits = _with_sets(visits, classes.select("key", "prefix", "shingles"), scratch)
-    across = visits.groupBy("one", "other").applyInArrow(_similar_across, "a binary, b binary")
+    visits = visits.groupBy("number", "n_shingles", "label", "block", "place").agg(F.count("*").alias("common")).where(F.col("common") >= enough)
+    visits = visits.select("number", "label", "block", F.least("block", "place").alias("one"), F.greatest("block", "place").alias("other"))
+    visits = _with_sets(visits, classes.select("number", "prefix", "shingles"), scratch)
+    across = visits.groupBy("one", "other").applyInArrow(_similar_across, "a bigint, b bigint")
     top = components(across, scratch).toDF("node", "top")
-    roots = label.join(top, F.col("root") == F.col("node"), "left").select("key", F.coalesce("top", "root").alias("root"))
-    roots = roots.union(top.join(label, F.col("node") == F.col("key"), "left_anti"))
+    roots = label.join(top, F.col("root") == F.col("node"), "left").select("number", F.coalesce("top", "root").alias("root"))
+    roots = roots.union(top.join(label, F.col("node") == F.col("number"), "left_anti"))
+    roots = classes.select("key", "number").join(roots, "number").select("key", F.col("root").cast("string").cast("binary").alias("root"))
 
     # Rows without candidates have no key; they are set aside, since a join would send them all to one task.
     rows = sets.where("key is not null").drop("shingles", "again", "place").join(roots, "key", "left")
