@@ -14,6 +14,7 @@ import gc
 import os
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -162,13 +163,15 @@ def _texts(ids: pa.ListArray, tokens: dict[int, bytes]) -> pa.Array:
     return pa.array(found, pa.string())
 
 
-_encoders: list[tuple[dict[bytes, int], Encoder]] = []  # the last one of this worker process
+class Vocabulary:
+    """Ranks to send to all tasks. A worker process keeps the encoder with them: from task to task, and no longer than one of them needs it."""
 
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
 
-def _encoder(ranks: dict[bytes, int]) -> Encoder:
-    if not _encoders or _encoders[0][0] != ranks:
-        _encoders[:] = [(ranks, Encoder(ranks))]
-    return _encoders[0][1]
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(self.ranks)
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], column: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
@@ -178,13 +181,13 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], column: str = "text",
     text that the ids give back. Existing columns of these names are replaced.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(ranks)  # a vocabulary, about a megabyte
+    shared = spark.sparkContext.broadcast(Vocabulary(ranks))  # about a megabyte
     rest = docs.drop(ids, *([decoded] if decoded else []))
     at = rest.columns.index(column)
 
     def encoded(batches):
-        encode = _encoder(shared.value)
-        tokens = {i: t for t, i in shared.value.items()} if decoded else None
+        encode = shared.value.encoder
+        tokens = {i: t for t, i in shared.value.ranks.items()} if decoded else None
         gc.disable()  # the states hold no cycles, and each collection would walk all of them
         try:
             yield from (encoded_part(part, encode, tokens) for part in slices(batches, column))
